@@ -1,0 +1,69 @@
+"""Spark queries against the DuckDB SQL that states what they return, on the sf0.01 tables."""
+
+import duckdb
+import pytest
+
+from tagsight.plans import analytics, associations, duckdb_sql, scoring, vocabulary
+
+CASES = {
+    "tag_counts": (vocabulary.tag_counts, duckdb_sql.TAG_COUNTS),
+    "tag_vocabulary": (vocabulary.tag_vocabulary, duckdb_sql.TAG_VOCABULARY),
+    "explode_tags": (vocabulary.explode_tags, duckdb_sql.EXPLODE_TAGS),
+    "encode_tags": (vocabulary.encode_tags, duckdb_sql.ENCODE_TAGS),
+    "tag_rank_frequency": (vocabulary.tag_rank_frequency, duckdb_sql.TAG_RANK_FREQUENCY),
+    "item_id_from_path": (vocabulary.item_id_from_path, duckdb_sql.ITEM_ID_FROM_PATH),
+    "explode_predictions": (scoring.explode_predictions, duckdb_sql.EXPLODE_PREDICTIONS),
+    "latest_scores": (scoring.latest_scores, duckdb_sql.LATEST_SCORES),
+    "tag_category_pairs": (associations.tag_category_pairs, duckdb_sql.TAG_CATEGORY_PAIRS),
+    "confident_pairs": (associations.confident_pairs, duckdb_sql.CONFIDENT_PAIRS),
+    "frequent_categories": (associations.frequent_categories, duckdb_sql.FREQUENT_CATEGORIES),
+    "tag_cooccurrence": (analytics.tag_cooccurrence, duckdb_sql.TAG_COOCCURRENCE),
+    "photo_volume_daily": (analytics.photo_volume_daily, duckdb_sql.PHOTO_VOLUME_DAILY),
+    "category_score_histogram": (analytics.category_score_histogram, duckdb_sql.CATEGORY_SCORE_HISTOGRAM),
+    "synset_names": (scoring.synset_names, duckdb_sql.SYNSET_NAMES),
+    "class_synsets": (scoring.class_synsets, duckdb_sql.CLASS_SYNSETS),
+    "class_names": (scoring.class_names, duckdb_sql.CLASS_NAMES),
+    "orphan_report": (analytics.orphan_report, duckdb_sql.ORPHAN_REPORT),
+}
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "isoformat"):
+        return str(v)[:26]
+    return v
+
+
+@pytest.fixture(scope="module")
+def duck(sf01):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ["photo_files", "tag_files", "class_scores", "synset_lines", "class_map_lines"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf01}/{t}.parquet'")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, sf01, duck, name):
+    fn, sql = CASES[name]
+    expected = sorted(tuple(_norm(x) for x in r) for r in duck.execute(sql).fetchall())
+    got = sorted(tuple(_norm(x) for x in r) for r in fn(spark, sf01).collect())
+    assert got == expected
+
+
+def test_category_tag_lists_match_pair_counts(spark, sf01, duck):
+    lists = associations.category_tags(spark, sf01).collect()
+    expected = dict(duck.execute(duckdb_sql.CATEGORY_TAGS_COUNTS).fetchall())
+    assert {r.category_id: r.n_pairs for r in lists} == expected
+    for r in lists:
+        keys = [(p.tag_id, p.score) for p in r.pairs]
+        assert keys == sorted(keys) and len(keys) == r.n_pairs
+
+
+def test_tag_category_lists_match_pair_counts(spark, sf01, duck):
+    lists = associations.tag_categories(spark, sf01).collect()
+    expected = dict(duck.execute(duckdb_sql.TAG_CATEGORIES_COUNTS).fetchall())
+    assert {r.tag_id: r.n_pairs for r in lists} == expected
