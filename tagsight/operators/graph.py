@@ -61,11 +61,14 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iterations: int = 300, check_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iterations: int = 300, check_every: int = 10) -> DataFrame:
     """(tag_id, rank): weighted PageRank of an undirected graph given as (tag_a, tag_b, n_items).
 
-    r = (1 - d) / V + d * sum_u r_u * w(u, v) / W(u); ranks sum to 1. Iterates until the largest
-    relative change is below ``tol``.
+    r = (1 - d) / V + d * sum_u r_u * w(u, v) / W(u); ranks sum to 1. Every node has a neighbour, so a
+    round is one join of the ranks with the transition weights and one aggregation by target. Every
+    ``check_every`` rounds the ranks are checkpointed and compared with the previous checkpoint; the
+    loop stops when the largest relative change per round is below ``tol`` (distance to the fixed
+    point is then below tol * d / (1 - d)).
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -76,22 +79,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_ite
     n = nodes.count()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("r")).checkpoint(eager=True)
     base = (1.0 - damping) / n
-    for i in range(1, max_iterations + 1):
-        contrib = trans.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("r") * F.col("p")).alias("s")
-        )
-        new = ranks.join(contrib, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("r"), F.col("r").alias("_old")
-        )
-        if i % check_every == 0:
-            new = new.checkpoint(eager=True)
-            delta = new.select(F.max(F.abs(F.col("r") - F.col("_old")) / F.col("r"))).first()[0]
-            ranks = new.select("node", "r")
-            if delta < tol:
-                break
-        else:
-            ranks = new.select("node", "r")
-    total = ranks.agg(F.sum("r")).scalar()
+    done = 0
+    while done < max_iterations:
+        previous = ranks
+        for _ in range(check_every):
+            contrib = trans.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+                F.sum(F.col("r") * F.col("p")).alias("s")
+            )
+            ranks = contrib.select("node", (F.lit(base) + F.lit(damping) * F.col("s")).alias("r"))
+        done += check_every
+        ranks = ranks.checkpoint(eager=True)
+        # change per round, from the change over the last check_every rounds (a geometric series)
+        change = ranks.join(previous.withColumnRenamed("r", "_old"), "node").select(
+            F.max(F.abs(F.col("r") - F.col("_old")) / F.col("r"))
+        ).first()[0]
+        if change * (1 - damping) / (1 - damping**check_every) < tol:
+            break
+    total = ranks.agg(F.sum("r")).first()[0]
     return ranks.select(F.col("node").alias("tag_id"), (F.col("r") / total).alias("rank"))
 
 

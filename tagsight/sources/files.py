@@ -47,7 +47,10 @@ def latest_versions(
     cols = list(dict.fromkeys(["modification_time", *columns]))
     keys = ["path"]
     if prefix_len is not None:
-        df = df.withColumn("item_id", item_id_from_path("path", prefix_len)).repartition("item_id")
+        # explicit non-null filter: every branch reading these versions carries the same filter, so
+        # Spark can reuse one shuffle of the files for all of them
+        item_id = item_id_from_path("path", prefix_len)
+        df = df.withColumn("item_id", item_id).where(F.col("item_id").isNotNull()).repartition("item_id")
         keys = ["item_id", "path"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), "modification_time").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
