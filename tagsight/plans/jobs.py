@@ -29,15 +29,14 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def scored_items_table(cat: Catalog, out_dir: str) -> DataFrame:
-    """Write the scored-items table (no image bytes; each item scored once) and return it."""
-    names = F.broadcast(cat.class_names.select("category_id", "name"))
-    flat = cat.scored.select("item_id", "tag_ids", "top", F.posexplode("top").alias("_pos", "_c"))
-    named = flat.join(names, flat["_c.category_id"] == names["category_id"], "left")
-    entry = F.struct("_pos", F.coalesce("name", F.lit("")).alias("name"))
-    grouped = named.groupBy("item_id").agg(
-        F.first("tag_ids").alias("tag_ids"), F.first("top").alias("top"), F.array_sort(F.collect_list(entry)).alias("_n")
-    )
-    out = grouped.select("item_id", "tag_ids", "top", F.transform("_n", lambda e: e["name"]).alias("top_names"))
+    """Write the scored-items table (no image bytes; each item scored once) and return it.
+
+    Category names come from the fixed-size label map, looked up per row (no shuffle).
+    """
+    names = cat.class_names.agg(F.map_from_entries(F.collect_list(F.struct("category_id", "name")))).scalar()
+    lookups = [F.coalesce(F.try_element_at(names, F.col("top")[i]["category_id"]), F.lit("")) for i in range(cat.k)]
+    top_names = F.slice(F.array(*lookups), 1, F.size("top"))
+    out = cat.scored.select("item_id", "tag_ids", "top", top_names.alias("top_names"))
     return write_table(out, f"{out_dir}/scored_items")
 
 
