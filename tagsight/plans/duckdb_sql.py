@@ -195,3 +195,192 @@ SELECT ids.item_id,
 FROM ids
 WHERE NOT (has_photo AND has_tags AND has_score)
 """
+
+# Tag text for display: valid UTF-8 as is; invalid bytes shown as U+FFFD, as Spark's strings show them.
+_SHOW = "coalesce(try(decode({0})), replace(decode({0}, 'replace'), '?', chr(65533)))"
+
+# Encoded tag lists per latest tag file, latest photos, scored items and their observations.
+ITEMS_CTE = r"""
+enc AS (
+  SELECT tl.item_id, tl.path,
+         coalesce((SELECT list(v.tag_id ORDER BY t.pos) FROM tags t JOIN vocab v ON t.tag = v.tag
+                   WHERE t.path = tl.path), []::INTEGER[]) AS tag_ids
+  FROM tl
+),
+photo_versions AS (
+  SELECT path, modification_time, length, content,
+         substr(split_part(regexp_extract(path, '[^/]*$'), '.', 1), 3) AS item_id
+  FROM photo_files WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '^im.*\.jpg$')
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY modification_time DESC) = 1
+),
+joined AS (
+  SELECT p.item_id, p.path, p.length, p.modification_time, e.tag_ids
+  FROM photo_versions p JOIN enc e ON p.item_id = e.item_id
+),
+scored AS (
+  SELECT j.item_id, j.path, j.modification_time, j.tag_ids FROM joined j
+  WHERE len(j.tag_ids) > 0 AND j.item_id IN (SELECT item_id FROM cs)
+),
+obs AS (
+  SELECT s.item_id, t.category_id, t.score, t.rank,
+         list_sort(list_distinct(s.tag_ids)) AS indices
+  FROM scored s JOIN top5 t ON s.item_id = t.item_id
+)
+"""
+
+_ALL = "WITH" + TAG_LINES_CTE + "," + TOP5_CTE + "," + ITEMS_CTE
+
+NAME_PREDICTIONS = "WITH" + TOP5_CTE + ", cn AS (" + CLASS_NAMES + r""")
+SELECT t.item_id, t.rank, t.category_id, t.score, coalesce(cn.name, '') AS name
+FROM top5 t LEFT JOIN cn ON t.category_id = cn.category_id
+"""
+
+JOIN_IMAGES_TAGS = _ALL + "SELECT item_id, path, length, tag_ids FROM joined"
+
+FILTER_TAGGED = _ALL + "SELECT item_id, path, length, tag_ids FROM joined WHERE len(tag_ids) > 0"
+
+SPARSE_OBSERVATIONS = _ALL + r"""
+SELECT item_id, category_id, score, 1000 AS size, indices, list_transform(indices, lambda x: score) AS "values" FROM obs
+"""
+
+ONE_VS_REST_LABELS = _ALL + r"""
+SELECT g.target, o.item_id, o.category_id, (o.category_id = g.target)::DOUBLE AS label
+FROM obs o CROSS JOIN (VALUES (330), (364)) g(target)
+"""
+
+TRAIN_TEST_SPLIT = _ALL + r"""
+, u AS (
+  SELECT item_id, category_id,
+         ('0x' || substr(md5('42:' || item_id || ':' || category_id::VARCHAR), 1, 8))::UBIGINT / 4294967296.0 AS u
+  FROM obs
+)
+SELECT item_id, category_id, u, CASE WHEN u < 0.7 THEN 'train' ELSE 'test' END AS part FROM u
+"""
+
+LEAK_FREE_SPLIT = _ALL + r"""
+, n AS (SELECT item_id, count(*) AS n_rows FROM obs GROUP BY item_id)
+SELECT item_id,
+       CASE WHEN ('0x' || substr(md5('42:' || item_id), 1, 8))::UBIGINT / 4294967296.0 < 0.7 THEN 'train' ELSE 'test' END AS part,
+       n_rows
+FROM n
+"""
+
+# Areas of the observations' scores per target, from cumulative counts over distinct scores.
+_AREAS = _ALL + r"""
+, lab AS (SELECT g.target, o.score, (o.category_id = g.target)::INTEGER AS y FROM obs o CROSS JOIN (VALUES (330), (364)) g(target)),
+cnt AS (SELECT target, score, sum(y) AS pos, sum(1 - y) AS neg FROM lab GROUP BY 1, 2),
+cum AS (
+  SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp FROM cnt
+  WINDOW w AS (PARTITION BY target ORDER BY score DESC ROWS UNBOUNDED PRECEDING)
+),
+agg AS (
+  SELECT target, sum(pos)::BIGINT AS n_pos, sum(neg)::BIGINT AS n_neg,
+         sum(neg * (tp - pos / 2.0)) AS roc,
+         sum(pos * (tp / (tp + fp) + CASE WHEN tp - pos + fp - neg = 0 THEN tp / (tp + fp)
+                                          ELSE (tp - pos) / (tp - pos + fp - neg) END) / 2.0) AS pr
+  FROM cum GROUP BY 1
+)
+"""
+
+AREA_UNDER_ROC = _AREAS + r"""
+SELECT target, n_pos, n_neg, CASE WHEN n_pos = 0 OR n_neg = 0 THEN 0.0 ELSE roc / (n_pos * n_neg) END AS area_under_roc FROM agg
+"""
+
+AREA_UNDER_PR = _AREAS + r"""
+SELECT target, n_pos, n_neg, CASE WHEN n_pos = 0 THEN 0.0 WHEN n_neg = 0 THEN 1.0 ELSE pr / n_pos END AS area_under_pr FROM agg
+"""
+
+TAGS_PER_PHOTO_STATS = "WITH" + TAG_LINES_CTE + r"""
+, per_file AS (
+  SELECT tl.path, len(tl.lines) AS n_tags,
+         (SELECT count(*) FROM tags t JOIN vocab v ON t.tag = v.tag WHERE t.path = tl.path) AS n_known
+  FROM tl
+)
+SELECT n_tags::INTEGER AS n_tags, count(*) AS n_files, avg(n_known) AS avg_known FROM per_file GROUP BY 1
+"""
+
+TOP_TAGS_PER_CATEGORY = "WITH" + TAG_LINES_CTE + "," + TOP5_CTE + "," + SCORED_CTE + r"""
+, c AS (SELECT category_id, tag_id, count(*) AS n_pairs FROM pairs WHERE score > 0.5 GROUP BY 1, 2),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY n_pairs DESC, tag_id)::INTEGER AS rank FROM c
+  QUALIFY rank <= 10
+)
+SELECT r.category_id, r.rank, r.tag_id, """ + _SHOW.format("v.tag") + r""" AS tag, r.n_pairs
+FROM r JOIN vocab v ON r.tag_id = v.tag_id
+"""
+
+TAG_SPECIFICITY = "WITH" + TAG_LINES_CTE + "," + TOP5_CTE + "," + SCORED_CTE + r"""
+, c AS (SELECT tag_id, category_id, count(*) AS c FROM pairs WHERE score > 0.2 GROUP BY 1, 2),
+t AS (SELECT tag_id, sum(c) AS total FROM c GROUP BY 1)
+SELECT c.tag_id, max(t.total)::BIGINT AS n_pairs, count(*) AS n_categories,
+       CASE WHEN count(*) = 1 THEN 0.0 ELSE -sum(c.c / t.total * ln(c.c / t.total)) END AS entropy,
+       arg_max(c.category_id, c.c * 10000 - c.category_id)::INTEGER AS top_category
+FROM c JOIN t ON c.tag_id = t.tag_id GROUP BY c.tag_id
+"""
+
+CATEGORY_COOCCURRENCE = "WITH" + TOP5_CTE + r"""
+SELECT a.category_id AS category_a, b.category_id AS category_b, count(*) AS n_items,
+       sum((a.score > 0.2 AND b.score > 0.2)::BIGINT) AS both_confident
+FROM top5 a JOIN top5 b ON a.item_id = b.item_id AND a.category_id < b.category_id
+GROUP BY 1, 2
+"""
+
+TAG_CATEGORY_LIFT = _ALL + r"""
+, it AS (SELECT DISTINCT item_id, unnest(tag_ids) AS tag_id FROM scored),
+ic AS (SELECT DISTINCT item_id, category_id FROM obs WHERE score > 0.5),
+n AS (SELECT count(*) AS n FROM scored),
+nt AS (SELECT tag_id, count(*) AS n_t FROM it GROUP BY 1),
+nc AS (SELECT category_id, count(*) AS n_c FROM ic GROUP BY 1),
+ntc AS (SELECT it.tag_id, ic.category_id, count(*) AS n_tc FROM it JOIN ic ON it.item_id = ic.item_id GROUP BY 1, 2)
+SELECT ntc.tag_id, ntc.category_id, n_tc, n_t, n_c, n_tc / n_t AS confidence, n_tc * n.n / (n_t * n_c) AS lift
+FROM ntc JOIN nt ON ntc.tag_id = nt.tag_id JOIN nc ON ntc.category_id = nc.category_id CROSS JOIN n
+WHERE n_tc >= 2
+"""
+
+PHOTOS_PER_CATEGORY_DAILY = _ALL + r"""
+SELECT (s.modification_time AT TIME ZONE 'UTC')::DATE AS day, t.category_id, count(*) AS n
+FROM scored s JOIN top5 t ON s.item_id = t.item_id AND t.rank = 1 GROUP BY 1, 2
+"""
+
+DUPLICATE_PHOTO_CONTENT = r"""
+WITH p AS (
+  SELECT path, length, content FROM photo_files WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '^im.*\.jpg$')
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY modification_time DESC) = 1
+)
+SELECT sha256(content) AS sha256, length, count(*) AS n_paths, min(path) AS first_path, max(path) AS last_path
+FROM p WHERE length > 0 GROUP BY content, length HAVING count(*) >= 2
+"""
+
+SCORE_VALIDATION = r"""
+SELECT item_id, model, scored_at, any_value(len(probabilities))::INTEGER AS n_values,
+       any_value(CASE WHEN probabilities IS NULL THEN 'null_array'
+                      WHEN len(probabilities) <> 1008 THEN 'wrong_length'
+                      WHEN list_bool_or(list_transform(probabilities, lambda x: x IS NULL)) THEN 'null_value'
+                      WHEN list_bool_or(list_transform(probabilities, lambda x: isnan(x))) THEN 'nan_value' END) AS reason,
+       any_value(CASE WHEN probabilities IS NOT NULL AND len(probabilities) = 1008
+                       AND list_bool_and(list_transform(probabilities, lambda x: x IS NOT NULL AND NOT isnan(x)))
+                      THEN list_sum(list_transform(probabilities, lambda x: x::DOUBLE)) END) AS total,
+       count(*) AS duplicate_rows
+FROM class_scores GROUP BY 1, 2, 3
+"""
+
+SCORE_UPSERT = "WITH" + TOP5_CTE + r"""
+SELECT cs.item_id, cs.model, cs.scored_at, t.category_id AS top1, t.score AS top1_score
+FROM cs JOIN top5 t ON cs.item_id = t.item_id AND t.rank = 1
+"""
+
+TAG_ZIPF_FIT = "WITH" + TAG_LINES_CTE + r"""
+SELECT -regr_slope(ln(n), ln(tag_id + 1)) AS exponent, regr_intercept(ln(n), ln(tag_id + 1)) AS intercept,
+       regr_r2(ln(n), ln(tag_id + 1)) AS r2, count(*) AS n_points
+FROM vocab
+"""
+
+STRATIFIED_SAMPLE_BY_CATEGORY = _ALL + r"""
+, s AS (
+  SELECT o.item_id, o.category_id, ('0x' || substr(md5('42:' || o.item_id), 1, 8))::UBIGINT / 4294967296.0 AS u
+  FROM obs o WHERE o.rank = 1
+),
+lowest AS (SELECT category_id, min(u) AS mu FROM s GROUP BY 1)
+SELECT s.item_id, s.category_id, s.u FROM s JOIN lowest l ON s.category_id = l.category_id
+WHERE s.u < 0.1 OR (l.mu >= 0.1 AND s.u = l.mu)
+"""

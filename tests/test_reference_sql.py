@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from tagsight.plans import analytics, associations, duckdb_sql, scoring, vocabulary
+from tagsight.plans import analytics, associations, duckdb_sql, jobs, scoring, training, vocabulary
 
 CASES = {
     "tag_counts": (vocabulary.tag_counts, duckdb_sql.TAG_COUNTS),
@@ -24,6 +24,26 @@ CASES = {
     "class_synsets": (scoring.class_synsets, duckdb_sql.CLASS_SYNSETS),
     "class_names": (scoring.class_names, duckdb_sql.CLASS_NAMES),
     "orphan_report": (analytics.orphan_report, duckdb_sql.ORPHAN_REPORT),
+    "name_predictions": (scoring.name_predictions, duckdb_sql.NAME_PREDICTIONS),
+    "join_images_tags": (scoring.join_images_tags, duckdb_sql.JOIN_IMAGES_TAGS),
+    "filter_tagged": (scoring.filter_tagged, duckdb_sql.FILTER_TAGGED),
+    "sparse_observations": (training.sparse_observations, duckdb_sql.SPARSE_OBSERVATIONS),
+    "one_vs_rest_labels": (training.one_vs_rest_labels, duckdb_sql.ONE_VS_REST_LABELS),
+    "train_test_split": (training.train_test_split, duckdb_sql.TRAIN_TEST_SPLIT),
+    "leak_free_split": (training.leak_free_split, duckdb_sql.LEAK_FREE_SPLIT),
+    "area_under_roc": (training.area_under_roc, duckdb_sql.AREA_UNDER_ROC),
+    "area_under_pr": (training.area_under_pr, duckdb_sql.AREA_UNDER_PR),
+    "tags_per_photo_stats": (vocabulary.tags_per_photo_stats, duckdb_sql.TAGS_PER_PHOTO_STATS),
+    "top_tags_per_category": (associations.top_tags_per_category, duckdb_sql.TOP_TAGS_PER_CATEGORY),
+    "tag_specificity": (associations.tag_specificity, duckdb_sql.TAG_SPECIFICITY),
+    "category_cooccurrence": (associations.category_cooccurrence, duckdb_sql.CATEGORY_COOCCURRENCE),
+    "tag_category_lift": (associations.tag_category_lift, duckdb_sql.TAG_CATEGORY_LIFT),
+    "photos_per_category_daily": (analytics.photos_per_category_daily, duckdb_sql.PHOTOS_PER_CATEGORY_DAILY),
+    "duplicate_photo_content": (analytics.duplicate_photo_content, duckdb_sql.DUPLICATE_PHOTO_CONTENT),
+    "score_validation": (jobs.score_validation, duckdb_sql.SCORE_VALIDATION),
+    "score_upsert": (jobs.score_upsert, duckdb_sql.SCORE_UPSERT),
+    "tag_zipf_fit": (analytics.tag_zipf_fit, duckdb_sql.TAG_ZIPF_FIT),
+    "stratified_sample_by_category": (analytics.stratified_sample_by_category, duckdb_sql.STRATIFIED_SAMPLE_BY_CATEGORY),
 }
 
 
