@@ -384,3 +384,15 @@ lowest AS (SELECT category_id, min(u) AS mu FROM s GROUP BY 1)
 SELECT s.item_id, s.category_id, s.u FROM s JOIN lowest l ON s.category_id = l.category_id
 WHERE s.u < 0.1 OR (l.mu >= 0.1 AND s.u = l.mu)
 """
+
+MONTHLY_VOCABULARY_DRIFT = "WITH" + TAG_LINES_CTE + r"""
+, lines AS (
+  SELECT date_trunc('month', tf.modification_time AT TIME ZONE 'UTC')::DATE AS month, t.tag
+  FROM tags t JOIN tf ON t.path = tf.path
+),
+c AS (SELECT month, tag, count(*) AS n FROM lines GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY n DESC, tag)::INTEGER AS rank FROM c)
+SELECT a.month, """ + _SHOW.format("a.tag") + r""" AS tag, a.rank, a.n, b.rank AS prev_rank
+FROM r a LEFT JOIN r b ON b.month = a.month - INTERVAL 1 MONTH AND b.tag = a.tag
+WHERE a.rank <= 100
+"""

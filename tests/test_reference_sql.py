@@ -44,6 +44,7 @@ CASES = {
     "score_upsert": (jobs.score_upsert, duckdb_sql.SCORE_UPSERT),
     "tag_zipf_fit": (analytics.tag_zipf_fit, duckdb_sql.TAG_ZIPF_FIT),
     "stratified_sample_by_category": (analytics.stratified_sample_by_category, duckdb_sql.STRATIFIED_SAMPLE_BY_CATEGORY),
+    "monthly_vocabulary_drift": (analytics.monthly_vocabulary_drift, duckdb_sql.MONTHLY_VOCABULARY_DRIFT),
 }
 
 
