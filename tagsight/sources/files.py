@@ -22,7 +22,11 @@ from tagsight.functions.text import from_latin1
 
 
 def read_file_listing(spark: SparkSession, glob: str, recursive: bool = False) -> DataFrame:
-    """Read the files selected by ``glob`` whole, one row per file (zero-length files are kept)."""
+    """Read the files selected by ``glob`` whole, one row per file.
+
+    Spark's ``binaryFile`` reader does not list zero-length files; an empty tag file read this way
+    behaves like a missing one (tables already in the listing layout keep such rows).
+    """
     reader = spark.read.format("binaryFile")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
