@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from tagsight.functions.hashing import unit_hash
 from tagsight.operators.tags import VOCABULARY_SIZE
 
-# Categories the reference workload trains models for, and the train share of the split.
+# Default target categories of the per-category models, the train share of the split and its seed.
 DEFAULT_TARGETS = (330, 364)
 TRAIN_WEIGHT = 0.7
 SPLIT_SEED = 42

@@ -127,7 +127,7 @@ def model_report(run: ForestRun) -> DataFrame:
 
 
 def category_model_report(spark: SparkSession, data_dir: str, targets: Sequence[int] | None = feat.DEFAULT_TARGETS) -> DataFrame:
-    """Train, test and score one forest per target; targets default to the reference pair, or pass None
+    """Train, test and score one forest per target; targets default to categories 330 and 364, or pass None
     to train every frequent category."""
     cat = Catalog(spark, data_dir)
     if targets is None:

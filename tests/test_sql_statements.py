@@ -68,7 +68,7 @@ def duck(sf01):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf01, duck, name):
+def test_matches_sql_statement(spark, sf01, duck, name):
     fn, sql = CASES[name]
     expected = sorted(tuple(_norm(x) for x in r) for r in duck.execute(sql).fetchall())
     got = sorted(tuple(_norm(x) for x in r) for r in fn(spark, sf01).collect())
