@@ -72,3 +72,28 @@ def upsert(table: VersionedTable, updates: DataFrame, key: list[str], order: lis
     merged = updates if current is None else current.unionByName(updates.select(*current.columns))
     table.commit(latest_by_key(merged, key, order), batch_id)
     return table.current()
+
+
+class BatchLog:
+    """Append-only table with one folder per micro-batch, ``<root>/batch_id=<n>``.
+
+    A batch writes only its own rows, and writing a batch again (a replay after a failure or restart)
+    overwrites that batch's folder, so the log stays exact. Readers take all batches, or those before a
+    given id, which is how a replayed batch sees the same state as its first attempt.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = f"{schema}, batch_id bigint"
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/batch_id={int(batch_id)}")
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """Rows of every batch with id <= ``upto`` (all batches when None)."""
+        try:
+            df = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(self.root)
+        except Exception:  # nothing written yet
+            return self.spark.createDataFrame([], self.schema)
+        return df if upto is None else df.where(F.col("batch_id") <= int(upto))

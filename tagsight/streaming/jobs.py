@@ -1,10 +1,12 @@
 """Streaming jobs over arriving photo files, tag files and classifier output.
 
 Every job reads streaming DataFrames the caller opens (any file or message source with the listing
-or score layout), processes each micro-batch with ``foreachBatch`` and keeps its results in versioned
-tables (``tagsight.plans.tables.VersionedTable``). A micro-batch replayed after a failure or restart
-commits under the same batch id and is skipped, and the stream's checkpoint records progress, so a
-restart neither repeats nor loses rows. Late rows are merged into their own day, hour or item.
+or score layout) and processes each micro-batch with ``foreachBatch``. Results and state live in
+append-only batch logs (``tagsight.plans.tables.BatchLog``): a micro-batch writes only its own rows,
+so the cost of a batch grows with the batch, not with the history. A micro-batch replayed after a
+failure or restart overwrites its own folder and reads state as of its own batch id, and the
+stream's checkpoint records progress, so a restart neither repeats nor loses rows. Current tables
+are read by merging the log (latest row per key); late rows land in their own day, hour or item.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from tagsight.functions.text import from_latin1, latin1_lines
 from tagsight.functions.time import utc_day, utc_hour
 from tagsight.operators import associations as assoc
 from tagsight.operators.tags import encode_tags, explode_tags
-from tagsight.plans.tables import VersionedTable, latest_by_key, upsert
+from tagsight.plans.tables import BatchLog, latest_by_key
 
 
 def run_available(stream: DataFrame, process, checkpoint: str, name: str | None = None) -> None:
@@ -46,18 +48,21 @@ def _tag_lines(files: DataFrame) -> DataFrame:
 
 # tag ingest -------------------------------------------------------------------------------------
 
+_TAG_FILE = "item_id string, modification_time timestamp, content binary"
+
+
 def tag_ingest(spark: SparkSession, tag_files: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Keep each item's latest tag file; returns the long table (item_id, pos, tag) of current tags."""
-    table = VersionedTable(spark, f"{out_dir}/current_tag_files")
+    log = BatchLog(spark, f"{out_dir}/tag_file_log", _TAG_FILE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         files = batch.where(base_name_matches("path", TAGS_PATTERN)).select(
             item_id_from_path("path", TAGS_PREFIX_LEN).alias("item_id"), "modification_time", "content"
         )
-        upsert(table, files, ["item_id"], ["modification_time"], batch_id)
+        log.write(files, batch_id)
 
     run_available(tag_files, process, checkpoint)
-    current = table.current()
+    current = latest_by_key(log.read().drop("batch_id"), ["item_id"], ["modification_time"])
     rows = current.select("item_id", F.posexplode(latin1_lines("content")).alias("pos", "piece"))
     return rows.select("item_id", F.col("pos").cast("int").alias("pos"), from_latin1("piece").alias("tag"))
 
@@ -65,21 +70,21 @@ def tag_ingest(spark: SparkSession, tag_files: DataFrame, out_dir: str, checkpoi
 # counts of new deliveries -----------------------------------------------------------------------
 
 def _count_new(
-    spark: SparkSession, out_dir: str, keys: list[str], groups: list[str], batch_id: int, rows: DataFrame
+    spark: SparkSession, out_dir: str, keys: list[str], key_schema: str, groups: list[str], group_schema: str,
+    batch_id: int, rows: DataFrame,
 ) -> None:
-    """Add the rows of deliveries not seen before (by ``keys``) to the counts per ``groups``."""
-    seen = VersionedTable(spark, f"{out_dir}/seen")
-    counts = VersionedTable(spark, f"{out_dir}/counts")
-    old_seen = seen.current()
-    new = rows if old_seen is None else rows.join(old_seen, keys, "left_anti")
-    _, done = counts.head()
-    if batch_id not in done:
-        delta = new.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-        old = counts.current()
-        merged = delta if old is None else old.unionByName(delta)
-        counts.commit(merged.groupBy(*groups).agg(F.sum("n").alias("n")), batch_id)
-    keys_df = new.select(*keys).distinct()
-    seen.commit(keys_df if old_seen is None else old_seen.unionByName(keys_df).distinct(), batch_id)
+    """Log the counts per ``groups`` of deliveries not seen in earlier batches (by ``keys``)."""
+    seen = BatchLog(spark, f"{out_dir}/seen", key_schema)
+    deltas = BatchLog(spark, f"{out_dir}/deltas", f"{group_schema}, n bigint")
+    earlier = seen.read(batch_id - 1).select(*keys)
+    new = rows.join(earlier, keys, "left_anti")
+    seen.write(new.select(*keys).distinct(), batch_id)
+    deltas.write(new.groupBy(*groups).agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+
+def _counts(spark: SparkSession, out_dir: str, groups: list[str], group_schema: str) -> DataFrame:
+    deltas = BatchLog(spark, f"{out_dir}/deltas", f"{group_schema}, n bigint").read()
+    return deltas.groupBy(*groups).agg(F.sum("n").alias("n"))
 
 
 def daily_tag_counts(spark: SparkSession, tag_files: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
@@ -88,10 +93,11 @@ def daily_tag_counts(spark: SparkSession, tag_files: DataFrame, out_dir: str, ch
     def process(batch: DataFrame, batch_id: int) -> None:
         files = batch.where(base_name_matches("path", TAGS_PATTERN)).dropDuplicates(["path", "modification_time"])
         lines = _tag_lines(files).withColumn("day", utc_day("modification_time"))
-        _count_new(spark, out_dir, ["path", "modification_time"], ["day", "tag"], batch_id, lines)
+        _count_new(spark, out_dir, ["path", "modification_time"], "path string, modification_time timestamp",
+                   ["day", "tag"], "day date, tag string", batch_id, lines)
 
     run_available(tag_files, process, checkpoint)
-    return VersionedTable(spark, f"{out_dir}/counts").current()
+    return _counts(spark, out_dir, ["day", "tag"], "day date, tag string")
 
 
 def hourly_category_counts(spark: SparkSession, class_scores: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
@@ -106,10 +112,11 @@ def hourly_category_counts(spark: SparkSession, class_scores: DataFrame, out_dir
             utc_hour("scored_at").alias("hour"),
             argmax_struct("probabilities")["category_id"].alias("top1"),
         )
-        _count_new(spark, out_dir, ["item_id", "model", "scored_at"], ["hour", "model", "top1"], batch_id, rows)
+        _count_new(spark, out_dir, ["item_id", "model", "scored_at"], "item_id string, model string, scored_at timestamp",
+                   ["hour", "model", "top1"], "hour timestamp, model string, top1 int", batch_id, rows)
 
     run_available(class_scores, process, checkpoint)
-    return VersionedTable(spark, f"{out_dir}/counts").current()
+    return _counts(spark, out_dir, ["hour", "model", "top1"], "hour timestamp, model string, top1 int")
 
 
 # scored items -----------------------------------------------------------------------------------
@@ -143,19 +150,24 @@ def item_events(photo_files: DataFrame | None, tag_files: DataFrame | None, clas
     return out
 
 
+_TOP = "array<struct<category_id:int,score:double>>"
+
+
 class ItemState:
-    """Latest photo and tag file per path and current score per item, kept as versioned tables."""
+    """Logs of photo versions, encoded tag-file versions and valid scores, merged on read per item."""
 
     def __init__(self, spark: SparkSession, out_dir: str, vocabulary: DataFrame, static_top: DataFrame | None = None):
         self.spark = spark
-        self.photos = VersionedTable(spark, f"{out_dir}/state_photos")
-        self.tags = VersionedTable(spark, f"{out_dir}/state_tags")
-        self.scores = VersionedTable(spark, f"{out_dir}/state_scores")
+        self.photos = BatchLog(spark, f"{out_dir}/state_photos", "item_id string, path string, modification_time timestamp")
+        self.tags = BatchLog(
+            spark, f"{out_dir}/state_tags", "item_id string, path string, modification_time timestamp, tag_ids array<int>"
+        )
+        self.scores = BatchLog(spark, f"{out_dir}/state_scores", f"item_id string, model string, scored_at timestamp, top {_TOP}")
         self.vocabulary = vocabulary
         self.static_top = static_top
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Merge a micro-batch of events; returns the ids of the items it touched."""
+        """Log a micro-batch of events; returns the ids of the items it touched."""
         photos = batch.where(F.col("kind") == "photo").select("item_id", "path", "modification_time")
         files = latest_by_key(
             batch.where(F.col("kind") == "tags").select("path", "item_id", "modification_time", "content"),
@@ -165,29 +177,45 @@ class ItemState:
         encoded = encode_tags(explode_tags(files, keep_empty=True), self.vocabulary).join(
             files.select("path", "modification_time"), "path"
         )
-        scores = batch.where(F.col("kind") == "score").select("item_id", "model", F.col("modification_time").alias("scored_at"), "top")
-        upsert(self.photos, photos, ["path"], ["modification_time"], batch_id)
-        upsert(self.tags, encoded.select("path", "item_id", "modification_time", "tag_ids"), ["path"], ["modification_time"], batch_id)
-        upsert(self.scores, scores, ["item_id"], ["scored_at", "model"], batch_id)
+        scores = batch.where(F.col("kind") == "score").select(
+            "item_id", "model", F.col("modification_time").alias("scored_at"), "top"
+        )
+        self.photos.write(photos, batch_id)
+        self.tags.write(encoded.select("item_id", "path", "modification_time", "tag_ids"), batch_id)
+        self.scores.write(scores, batch_id)
         return batch.select("item_id").distinct()
 
-    def scored(self, items: DataFrame | None = None) -> DataFrame:
-        """(item_id, tag_ids, top) of scored items, optionally only those in ``items``."""
-        photos, tags, scores = self.photos.current(), self.tags.current(), self.scores.current()
+    def scored(self, items: DataFrame, batch_id: int) -> DataFrame:
+        """(item_id, tag_ids, top) of the scored items among ``items``, as of ``batch_id``."""
+
+        def current(log: BatchLog, key: list[str], order: list[str]) -> DataFrame:
+            rows = log.read(batch_id).drop("batch_id").join(items, "item_id", "left_semi")
+            return latest_by_key(rows, key, order)
+
+        photos = current(self.photos, ["path"], ["modification_time"])
+        tags = current(self.tags, ["path"], ["modification_time"])
         if self.static_top is not None:
-            scores = self.static_top
-        if photos is None or tags is None or scores is None:
-            return self.spark.createDataFrame([], "item_id string, tag_ids array<int>, top array<struct<category_id:int,score:double>>")
-        if items is not None:
-            photos = photos.join(items, "item_id", "left_semi")
+            scores = self.static_top.join(items, "item_id", "left_semi")
+        else:
+            scores = current(self.scores, ["item_id"], ["scored_at", "model"])
         joined = photos.select("item_id").join(tags.where(F.size("tag_ids") > 0).select("item_id", "tag_ids"), "item_id")
         return joined.join(scores.select("item_id", "top"), "item_id")
 
 
-def _replace_items(table: VersionedTable, touched: DataFrame, rows: DataFrame, batch_id: int) -> None:
-    current = table.current()
-    kept = rows if current is None else current.join(touched, "item_id", "left_anti").unionByName(rows)
-    table.commit(kept, batch_id)
+def _log_items(out: BatchLog, touched: DataFrame, rows: DataFrame, batch_id: int) -> None:
+    # every touched item gets its new rows, or one tombstone row (null payload) when it has none now
+    payload = [c for c in rows.columns if c != "item_id"]
+    tombstones = touched.join(rows.select("item_id"), "item_id", "left_anti").select(
+        "item_id", *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in payload]
+    )
+    out.write(rows.withColumn("_live", F.lit(True)).unionByName(tombstones.withColumn("_live", F.lit(False))), batch_id)
+
+
+def _current_items(out: BatchLog) -> DataFrame:
+    # the rows of each item's latest batch, without tombstones
+    log = out.read()
+    last = log.groupBy("item_id").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(last, ["item_id", "batch_id"]).where(F.col("_live")).drop("batch_id", "_live")
 
 
 def photo_scoring(
@@ -195,14 +223,14 @@ def photo_scoring(
 ) -> DataFrame:
     """Scored items (item_id, tag_ids, top) kept current as photo, tag and score events arrive."""
     state = ItemState(spark, out_dir, vocabulary, static_top)
-    out = VersionedTable(spark, f"{out_dir}/scored_items")
+    out = BatchLog(spark, f"{out_dir}/scored_items", f"item_id string, tag_ids array<int>, top {_TOP}, _live boolean")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = state.apply(batch, batch_id)
-        _replace_items(out, touched, state.scored(touched), batch_id)
+        _log_items(out, touched, state.scored(touched, batch_id), batch_id)
 
     run_available(events, process, checkpoint)
-    return out.current()
+    return _current_items(out)
 
 
 def confident_pairs(
@@ -210,13 +238,16 @@ def confident_pairs(
 ) -> DataFrame:
     """Confident tag/category pairs kept current; pairs of superseded tag files and scores are retracted."""
     state = ItemState(spark, out_dir, vocabulary)
-    out = VersionedTable(spark, f"{out_dir}/confident_pairs")
+    out = BatchLog(
+        spark,
+        f"{out_dir}/confident_pairs",
+        "item_id string, tag_pos int, tag_id int, category_id int, score double, _live boolean",
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = state.apply(batch, batch_id)
-        pairs = assoc.tag_category_pairs(state.scored(touched), min_score)
-        _replace_items(out, touched, pairs, batch_id)
+        pairs = assoc.tag_category_pairs(state.scored(touched, batch_id), min_score)
+        _log_items(out, touched, pairs, batch_id)
 
     run_available(events, process, checkpoint)
-    return out.current()
-
+    return _current_items(out)
