@@ -396,3 +396,110 @@ SELECT a.month, """ + _SHOW.format("a.tag") + r""" AS tag, a.rank, a.n, b.rank A
 FROM r a LEFT JOIN r b ON b.month = a.month - INTERVAL 1 MONTH AND b.tag = a.tag
 WHERE a.rank <= 100
 """
+
+# Lines of every distinct tags*.txt delivery (not only the latest), with the delivery's time.
+_DELIVERY_LINES = r"""
+d AS (
+  SELECT DISTINCT ON (path, modification_time) path, modification_time, content,
+         substr(split_part(regexp_extract(path, '[^/]*$'), '.', 1), 5) AS item_id
+  FROM tag_files WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '^tags.*\.txt$')
+),
+dl AS (
+  SELECT path, modification_time, item_id,
+         CASE WHEN a[len(a)] = '' THEN a[1:len(a) - 1] ELSE a END AS lines
+  FROM (
+    SELECT path, modification_time, item_id,
+           string_split(replace(replace(replace(regexp_replace(hex(content), '(..)', '\1 ', 'g'),
+                        '0D 0A ', '|'), '0A ', '|'), '0D ', '|'), '|') AS a
+    FROM d
+  )
+),
+dtags AS (
+  SELECT path, modification_time, item_id, pos, unhex(replace(piece, ' ', '')) AS tag
+  FROM (SELECT path, modification_time, item_id, unnest(generate_series(0, len(lines) - 1)) AS pos,
+               unnest(lines) AS piece FROM dl)
+)
+"""
+
+STREAMING_DAILY_TAG_COUNTS = "WITH" + _DELIVERY_LINES + r"""
+SELECT (modification_time AT TIME ZONE 'UTC')::DATE AS day, """ + _SHOW.format("tag") + r""" AS tag, count(*) AS n
+FROM dtags GROUP BY 1, tag
+"""
+
+NEW_TAGS_BY_MONTH = "WITH" + _DELIVERY_LINES + r"""
+, first AS (SELECT tag, min(modification_time) AS first_seen FROM dtags GROUP BY tag),
+m AS (SELECT date_trunc('month', first_seen AT TIME ZONE 'UTC')::DATE AS month, count(*) AS n_new FROM first GROUP BY 1)
+SELECT month, n_new, sum(n_new) OVER (ORDER BY month)::BIGINT AS n_total FROM m
+"""
+
+TAG_FILE_UPSERT = "WITH" + _DELIVERY_LINES + r"""
+, latest AS (SELECT * FROM dl QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY modification_time DESC) = 1)
+SELECT item_id, modification_time,
+       list_transform(lines, lambda p: """ + _SHOW.format("unhex(replace(p, ' ', ''))") + r""") AS tags
+FROM latest
+"""
+
+STREAMING_TAG_INGEST = "WITH" + _DELIVERY_LINES + r"""
+SELECT item_id, pos::INTEGER AS pos, """ + _SHOW.format("tag") + r""" AS tag
+FROM dtags WHERE (path, modification_time) IN (
+  SELECT (path, modification_time) FROM d QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY modification_time DESC) = 1)
+"""
+
+STREAMING_HOURLY_CATEGORY_COUNTS = r"""
+WITH v AS (
+  SELECT DISTINCT ON (item_id, model, scored_at) item_id, model, scored_at, probabilities FROM class_scores
+  WHERE probabilities IS NOT NULL AND len(probabilities) = 1008
+    AND list_bool_and(list_transform(probabilities, lambda x: x IS NOT NULL AND NOT isnan(x)))
+),
+c AS (SELECT item_id, model, scored_at, unnest(generate_series(0, 1007))::INTEGER AS category_id,
+             unnest(probabilities) AS score FROM v),
+t AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY item_id, model, scored_at ORDER BY score DESC, category_id DESC) = 1)
+SELECT date_trunc('hour', scored_at AT TIME ZONE 'UTC') AS hour, model, category_id AS top1, count(*) AS n FROM t GROUP BY 1, 2, 3
+"""
+
+STREAMING_CONFIDENT_PAIRS = CONFIDENT_PAIRS
+
+APPROX_TAG_HEAVY_HITTERS = "WITH" + TAG_LINES_CTE + r"""
+SELECT """ + _SHOW.format("tag") + r""" AS tag, n AS est_n FROM counts WHERE n >= 0.001 * (SELECT sum(n) FROM counts)
+"""
+
+PHOTO_INGEST_VALIDATION = r"""
+WITH d AS (SELECT DISTINCT ON (path, modification_time) * FROM photo_files),
+n AS (
+  SELECT *, regexp_extract(path, '[^/]*$') AS base,
+         regexp_extract(regexp_extract(path, '[^/]*$'), '^im([^.]*)', 1) AS id_part,
+         max(modification_time) OVER (PARTITION BY path) AS latest
+  FROM d
+),
+c AS (
+  SELECT *, starts_with(base, 'im') AND ends_with(base, '.jpg') AND regexp_matches(id_part, '^[0-9]+$') AS good FROM n
+)
+SELECT path, modification_time, CASE WHEN good THEN id_part END AS item_id, length, sha256(content) AS sha256,
+       CASE WHEN NOT good THEN 'bad_name' WHEN length = 0 THEN 'empty'
+            WHEN substr(hex(content), 1, 6) <> 'FFD8FF' THEN 'not_jpeg'
+            WHEN modification_time < latest THEN 'superseded' END AS reason
+FROM c
+"""
+
+MODEL_VERSION_AGREEMENT = r"""
+WITH v AS (
+  SELECT * FROM class_scores
+  WHERE model IN ('clf-v3', 'clf-v4') AND probabilities IS NOT NULL AND len(probabilities) = 1008
+    AND list_bool_and(list_transform(probabilities, lambda x: x IS NOT NULL AND NOT isnan(x)))
+  QUALIFY row_number() OVER (PARTITION BY item_id, model ORDER BY scored_at DESC) = 1
+),
+c AS (SELECT item_id, model, unnest(generate_series(0, 1007))::INTEGER AS category_id,
+             unnest(probabilities)::DOUBLE AS score FROM v),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id, model ORDER BY score DESC, category_id DESC) AS rank FROM c),
+a AS (SELECT * FROM r WHERE model = 'clf-v3'),
+b AS (SELECT * FROM r WHERE model = 'clf-v4')
+SELECT a.item_id,
+       max(CASE WHEN a.rank = 1 THEN a.category_id END) AS top1_v3,
+       max(CASE WHEN b.rank = 1 THEN b.category_id END) AS top1_v4,
+       max(CASE WHEN a.rank = 1 THEN a.category_id END) = max(CASE WHEN b.rank = 1 THEN b.category_id END) AS same_top1,
+       (SELECT count(*) FROM a a2 JOIN b b2 ON a2.item_id = b2.item_id AND a2.category_id = b2.category_id
+         WHERE a2.item_id = a.item_id AND a2.rank <= 5 AND b2.rank <= 5)::INTEGER AS overlap,
+       sum(abs(a.score - b.score)) AS l1
+FROM a JOIN b ON a.item_id = b.item_id AND a.category_id = b.category_id
+GROUP BY a.item_id
+"""

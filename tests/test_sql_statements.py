@@ -45,6 +45,11 @@ CASES = {
     "tag_zipf_fit": (analytics.tag_zipf_fit, duckdb_sql.TAG_ZIPF_FIT),
     "stratified_sample_by_category": (analytics.stratified_sample_by_category, duckdb_sql.STRATIFIED_SAMPLE_BY_CATEGORY),
     "monthly_vocabulary_drift": (analytics.monthly_vocabulary_drift, duckdb_sql.MONTHLY_VOCABULARY_DRIFT),
+    "new_tags_by_month": (analytics.new_tags_by_month, duckdb_sql.NEW_TAGS_BY_MONTH),
+    "tag_file_upsert": (jobs.tag_file_upsert, duckdb_sql.TAG_FILE_UPSERT),
+    "approx_tag_heavy_hitters": (analytics.approx_tag_heavy_hitters, duckdb_sql.APPROX_TAG_HEAVY_HITTERS),
+    "photo_ingest_validation": (jobs.photo_ingest_validation, duckdb_sql.PHOTO_INGEST_VALIDATION),
+    "model_version_agreement": (scoring.model_version_agreement, duckdb_sql.MODEL_VERSION_AGREEMENT),
 }
 
 
