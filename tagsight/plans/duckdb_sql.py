@@ -503,3 +503,63 @@ SELECT a.item_id,
 FROM a JOIN b ON a.item_id = b.item_id AND a.category_id = b.category_id
 GROUP BY a.item_id
 """
+
+_EVERYTHING = "WITH" + TAG_LINES_CTE + "," + TOP5_CTE + "," + SCORED_CTE + "," + ITEMS_CTE
+
+DENSE_OBSERVATIONS = _ALL + r"""
+SELECT item_id, category_id, list_transform(range(1000), lambda i: CASE WHEN list_contains(indices, i) THEN score ELSE 0.0 END) AS features
+FROM obs
+"""
+
+LABEL_LOOKUP_LOAD = "WITH cs AS (" + CLASS_SYNSETS + "), sn AS (" + SYNSET_NAMES + r""")
+SELECT cs.category_id, cs.synset, sn.name FROM cs JOIN sn ON cs.synset = sn.synset
+"""
+
+EXPORT_ASSOCIATION_LISTS = _EVERYTHING + ", cn AS (" + CLASS_NAMES + r""")
+SELECT 'category_to_tags' AS direction, p.category_id AS key, coalesce(cn.name, '') AS label, count(*) AS n_pairs
+FROM pairs p LEFT JOIN cn ON p.category_id = cn.category_id
+WHERE p.score > 0.5 GROUP BY p.category_id, cn.name HAVING count(*) > 1
+UNION ALL
+SELECT 'tag_to_categories', p.tag_id, """ + _SHOW.format("v.tag") + r""", count(*)
+FROM pairs p JOIN vocab v ON p.tag_id = v.tag_id
+WHERE p.score > 0.2 GROUP BY p.tag_id, v.tag HAVING count(*) > 1
+"""
+
+TAG_COOCCURRENCE_COMPONENTS = "WITH RECURSIVE" + TAG_LINES_CTE + r"""
+, sets AS (SELECT DISTINCT t.path, v.tag_id FROM tags t JOIN vocab v ON t.tag = v.tag),
+pairs AS (
+  SELECT a.tag_id AS a, b.tag_id AS b FROM sets a JOIN sets b ON a.path = b.path AND a.tag_id < b.tag_id
+  GROUP BY 1, 2 HAVING count(*) >= 2
+),
+e AS (SELECT a AS src, b AS dst FROM pairs UNION SELECT b, a FROM pairs),
+reach(node, other) AS (SELECT src, src FROM e UNION SELECT e.dst, r.other FROM reach r JOIN e ON r.node = e.src),
+comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
+SELECT node AS tag_id, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""
+
+TAG_SUGGESTIONS = _EVERYTHING + r"""
+, conf AS (SELECT * FROM pairs WHERE score > 0.5),
+listed AS (SELECT category_id FROM conf GROUP BY 1 HAVING count(*) > 1),
+w AS (SELECT category_id, tag_id, count(*) AS w FROM conf WHERE category_id IN (SELECT category_id FROM listed) GROUP BY 1, 2),
+ic AS (SELECT t.item_id, t.category_id, t.score, s.tag_ids FROM top5 t JOIN scored s ON t.item_id = s.item_id WHERE t.score > 0.5),
+cand AS (
+  SELECT ic.item_id, w.tag_id, sum(ic.score * w.w) AS score FROM ic JOIN w ON ic.category_id = w.category_id
+  WHERE NOT list_contains(ic.tag_ids, w.tag_id) GROUP BY 1, 2
+)
+SELECT item_id, rank, tag_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, tag_id)::INTEGER AS rank FROM cand
+) WHERE rank <= 5
+"""
+
+CATEGORY_FROM_TAGS = _EVERYTHING + r"""
+, tc AS (
+  SELECT tag_id, category_id, score FROM pairs
+  WHERE score > 0.2 AND tag_id IN (SELECT tag_id FROM pairs WHERE score > 0.2 GROUP BY 1 HAVING count(*) > 1)
+),
+v AS (SELECT tag_id, category_id, sum(score) AS v FROM tc GROUP BY 1, 2),
+occ AS (SELECT item_id, unnest(tag_ids) AS tag_id FROM enc WHERE len(tag_ids) > 0),
+tot AS (SELECT o.item_id, v.category_id, sum(v.v) AS votes FROM occ o JOIN v ON o.tag_id = v.tag_id GROUP BY 1, 2),
+best AS (SELECT * FROM tot QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY votes DESC, category_id) = 1)
+SELECT b.item_id, b.category_id AS guessed, b.votes, t.category_id AS actual_top1
+FROM best b LEFT JOIN top5 t ON b.item_id = t.item_id AND t.rank = 1
+"""

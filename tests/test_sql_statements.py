@@ -50,6 +50,12 @@ CASES = {
     "approx_tag_heavy_hitters": (analytics.approx_tag_heavy_hitters, duckdb_sql.APPROX_TAG_HEAVY_HITTERS),
     "photo_ingest_validation": (jobs.photo_ingest_validation, duckdb_sql.PHOTO_INGEST_VALIDATION),
     "model_version_agreement": (scoring.model_version_agreement, duckdb_sql.MODEL_VERSION_AGREEMENT),
+    "dense_observations": (training.dense_observations, duckdb_sql.DENSE_OBSERVATIONS),
+    "label_lookup_load": (jobs.label_lookup_load, duckdb_sql.LABEL_LOOKUP_LOAD),
+    "export_association_lists": (jobs.export_association_lists, duckdb_sql.EXPORT_ASSOCIATION_LISTS),
+    "tag_cooccurrence_components": (analytics.tag_cooccurrence_components, duckdb_sql.TAG_COOCCURRENCE_COMPONENTS),
+    "tag_suggestions": (associations.tag_suggestions, duckdb_sql.TAG_SUGGESTIONS),
+    "category_from_tags": (associations.category_from_tags, duckdb_sql.CATEGORY_FROM_TAGS),
 }
 
 
