@@ -563,3 +563,22 @@ best AS (SELECT * FROM tot QUALIFY row_number() OVER (PARTITION BY item_id ORDER
 SELECT b.item_id, b.category_id AS guessed, b.votes, t.category_id AS actual_top1
 FROM best b LEFT JOIN top5 t ON b.item_id = t.item_id AND t.rank = 1
 """
+
+SCAN_IMAGES = r"""
+SELECT path, content FROM photo_files WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '^im.*\.jpg$')
+QUALIFY row_number() OVER (PARTITION BY path ORDER BY modification_time DESC) = 1
+"""
+
+# The stand-in model of the inference check: value b is the share of the content's bytes equal to b.
+BATCH_INFERENCE_BYTE_HISTOGRAM = _ALL + r"""
+, tagged AS (SELECT j.item_id, j.path, p.content FROM joined j JOIN photo_versions p ON j.path = p.path WHERE len(j.tag_ids) > 0),
+tok AS (
+  SELECT path, unnest(string_split(trim(regexp_replace(hex(content), '(..)', '\1 ', 'g')), ' ')) AS b
+  FROM tagged WHERE octet_length(content) > 0
+),
+cnt AS (SELECT path, b, count(*) AS c FROM tok GROUP BY 1, 2),
+m AS (SELECT path, map(list(b), list(c)) AS counts, sum(c) AS total FROM cnt GROUP BY path)
+SELECT t.item_id, t.path,
+       list_transform(range(256), lambda i: coalesce(m.counts[printf('%02X', i)] / m.total, 0.0)) AS probabilities
+FROM tagged t LEFT JOIN m ON t.path = m.path
+"""

@@ -56,10 +56,13 @@ CASES = {
     "tag_cooccurrence_components": (analytics.tag_cooccurrence_components, duckdb_sql.TAG_COOCCURRENCE_COMPONENTS),
     "tag_suggestions": (associations.tag_suggestions, duckdb_sql.TAG_SUGGESTIONS),
     "category_from_tags": (associations.category_from_tags, duckdb_sql.CATEGORY_FROM_TAGS),
+    "scan_images": (vocabulary.scan_images, duckdb_sql.SCAN_IMAGES),
 }
 
 
 def _norm(v):
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, (list, tuple)):
