@@ -20,7 +20,10 @@ def photo_ingest_validation(photo_files: DataFrame) -> DataFrame:
     'not_jpeg', 'superseded'. The latest-version test is a window per path, which holds a path's
     deliveries only (a handful each).
     """
-    rows = photo_files.dropDuplicates(["path", "modification_time"])
+    # digest and magic bytes are taken in the scan, so the image bytes never travel
+    rows = photo_files.select(
+        "path", "modification_time", "length", F.sha2("content", 256).alias("sha256"), is_jpeg().alias("_jpeg")
+    ).dropDuplicates(["path", "modification_time"])
     name = base_name("path")
     id_part = F.regexp_extract(name, r"^im([^.]*)", 1)
     good_name = name.startswith("im") & name.endswith(".jpg") & id_part.rlike(r"^[0-9]+$")
@@ -29,7 +32,7 @@ def photo_ingest_validation(photo_files: DataFrame) -> DataFrame:
     reason = (
         F.when(~good_name, F.lit("bad_name"))
         .when(F.col("length") == 0, F.lit("empty"))
-        .when(~is_jpeg(), F.lit("not_jpeg"))
+        .when(~F.col("_jpeg"), F.lit("not_jpeg"))
         .when(F.col("modification_time") < latest, F.lit("superseded"))
     )
     return rows.select(
@@ -37,7 +40,7 @@ def photo_ingest_validation(photo_files: DataFrame) -> DataFrame:
         "modification_time",
         item_id.alias("item_id"),
         "length",
-        F.sha2("content", 256).alias("sha256"),
+        "sha256",
         reason.alias("reason"),
     )
 

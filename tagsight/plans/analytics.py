@@ -124,7 +124,8 @@ def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_photo_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of photo paths whose latest content is byte-identical."""
     cat = Catalog(spark, data_dir)
-    photos = latest_versions(cat.photo_files, PHOTO_PATTERN, columns=("length", "content"))
+    digests = cat.photo_files.select("path", "modification_time", "length", F.sha2("content", 256).alias("sha256"))
+    photos = latest_versions(digests, PHOTO_PATTERN, columns=("length", "sha256"))
     return reports.duplicate_photo_content(photos)
 
 
