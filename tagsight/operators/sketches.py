@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tagsight.functions.time import utc_month
 
-# MinHash signature length and LSH banding (bands x rows = signature length).
-MINHASH_SIZE = 256
+# MinHash signature length and LSH band height (128 bands of 4 rows): a pair with Jaccard 0.6 misses every
+# band with probability (1 - 0.6**4)**128 < 2e-8, and the estimate's standard error is at most 0.022.
+MINHASH_SIZE = 512
 LSH_ROWS = 4
 
 
@@ -56,21 +57,24 @@ def similar_tags(
     """(tag_a, tag_b, est_jaccard): candidate pairs from LSH bands, kept when the estimate >= ``min_estimate``.
 
     Two tags become candidates when all ``rows`` values of some band agree, an equi-join on the band
-    hash. The estimate is the share of equal signature positions.
+    hash over small (tag, band, hash) rows. Candidate id pairs are deduplicated before the signatures
+    are attached; the signature table has one row per vocabulary tag, so it is bounded by the
+    vocabulary size. The estimate is the share of equal signature positions.
     """
     size = signatures.select(F.size("sig")).first()[0]
     n_bands = size // rows
     bands = signatures.select(
         "tag_id",
-        "sig",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(n_bands - 1)), lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))
         ).alias("band", "bh"),
     )
-    a = bands.select(F.col("tag_id").alias("tag_a"), F.col("sig").alias("sa"), "band", "bh")
-    b = bands.select(F.col("tag_id").alias("tag_b"), F.col("sig").alias("sb"), "band", "bh")
-    cand = a.join(b, ["band", "bh"]).where(F.col("tag_a") < F.col("tag_b")).select("tag_a", "tag_b", "sa", "sb")
-    cand = cand.dropDuplicates(["tag_a", "tag_b"])
+    a = bands.select(F.col("tag_id").alias("tag_a"), "band", "bh")
+    b = bands.select(F.col("tag_id").alias("tag_b"), "band", "bh")
+    cand = a.join(b, ["band", "bh"]).where(F.col("tag_a") < F.col("tag_b")).select("tag_a", "tag_b").distinct()
+    sig_a = F.broadcast(signatures.select(F.col("tag_id").alias("tag_a"), F.col("sig").alias("sa")))
+    sig_b = F.broadcast(signatures.select(F.col("tag_id").alias("tag_b"), F.col("sig").alias("sb")))
+    pairs = cand.join(sig_a, "tag_a").join(sig_b, "tag_b")
     same = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
     est = (same / F.lit(float(size))).alias("est_jaccard")
-    return cand.select("tag_a", "tag_b", est).where(F.col("est_jaccard") >= min_estimate)
+    return pairs.select("tag_a", "tag_b", est).where(F.col("est_jaccard") >= min_estimate)
