@@ -43,12 +43,16 @@ def approx_score_quantiles(exploded: DataFrame, min_rows: int = 10, accuracy: in
 def minhash_signatures(item_tags: DataFrame, size: int = MINHASH_SIZE) -> DataFrame:
     """(tag_id, sig): per tag the minimum of ``size`` independent hashes over its items.
 
-    The minima are plain aggregates, combined map-side, so a tag's item set is never materialised.
+    The minima are plain aggregates per (tag, hash index), combined map-side, so a tag's item set is
+    never materialised; each tag's signature then gathers exactly ``size`` values.
     """
-    hashes = [F.xxhash64(F.lit(k), F.col("item_id")).alias(f"h{k}") for k in range(size)]
-    hashed = item_tags.select("tag_id", *hashes)
-    mins = hashed.groupBy("tag_id").agg(*[F.min(f"h{k}").alias(f"h{k}") for k in range(size)])
-    return mins.select("tag_id", F.array(*[F.col(f"h{k}") for k in range(size)]).alias("sig"))
+    pairs = item_tags.select("tag_id", "item_id").distinct()
+    hashed = pairs.select("tag_id", F.posexplode(
+        F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda k: F.xxhash64(k, F.col("item_id")))
+    ).alias("k", "h"))
+    mins = hashed.groupBy("tag_id", "k").agg(F.min("h").alias("h"))
+    sig = mins.groupBy("tag_id").agg(F.array_sort(F.collect_list(F.struct("k", "h"))).alias("_s"))
+    return sig.select("tag_id", F.transform("_s", lambda e: e["h"]).alias("sig"))
 
 
 def similar_tags(
