@@ -582,3 +582,27 @@ SELECT t.item_id, t.path,
        list_transform(range(256), lambda i: coalesce(m.counts[printf('%02X', i)] / m.total, 0.0)) AS probabilities
 FROM tagged t LEFT JOIN m ON t.path = m.path
 """
+
+TAG_FILE_VALIDATION = r"""
+WITH d AS (SELECT DISTINCT ON (path, modification_time) path, modification_time, length, content FROM tag_files),
+l AS (
+  SELECT *, CASE WHEN a[len(a)] = '' THEN a[1:len(a) - 1] ELSE a END AS lines
+  FROM (
+    SELECT *, string_split(replace(replace(replace(regexp_replace(hex(content), '(..)', '\1 ', 'g'),
+                           '0D 0A ', '|'), '0A ', '|'), '0D ', '|'), '|') AS a
+    FROM d
+  )
+),
+c AS (
+  SELECT path, modification_time, len(lines)::INTEGER AS n_lines,
+         NOT regexp_matches(regexp_extract(path, '[^/]*$'), '^tags[0-9]+\.txt$') AS bad_name,
+         length = 0 AS empty,
+         try(decode(content)) IS NULL AS bad_utf8,
+         substr(hex(content), 1, 6) = 'EFBBBF' AS has_bom,
+         list_contains(lines, '') AS blank_line,
+         len(list_distinct(lines)) < len(lines) AS repeated_tag,
+         coalesce(list_bool_or(list_transform(lines, lambda x: length(replace(x, ' ', '')) > 510)), false) AS long_tag
+  FROM l
+)
+SELECT *, NOT (bad_name OR empty OR bad_utf8 OR has_bom OR blank_line OR repeated_tag OR long_tag) AS ok FROM c
+"""

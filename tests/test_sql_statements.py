@@ -57,6 +57,7 @@ CASES = {
     "tag_suggestions": (associations.tag_suggestions, duckdb_sql.TAG_SUGGESTIONS),
     "category_from_tags": (associations.category_from_tags, duckdb_sql.CATEGORY_FROM_TAGS),
     "scan_images": (vocabulary.scan_images, duckdb_sql.SCAN_IMAGES),
+    "tag_file_validation": (jobs.tag_file_validation, duckdb_sql.TAG_FILE_VALIDATION),
 }
 
 
