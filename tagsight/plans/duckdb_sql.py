@@ -606,3 +606,49 @@ c AS (
 )
 SELECT *, NOT (bad_name OR empty OR bad_utf8 OR has_bom OR blank_line OR repeated_tag OR long_tag) AS ok FROM c
 """
+
+TOP_K_PREDICTIONS = "WITH" + TOP5_CTE + r"""
+SELECT item_id, list(struct_pack(category_id := category_id, score := score) ORDER BY rank) AS top FROM top5 GROUP BY item_id
+"""
+
+_CATEGORY_LISTS = _EVERYTHING + r"""
+, c2t AS (
+  SELECT category_id, count(*) AS n_pairs,
+         list(struct_pack(tag_id := tag_id, score := score) ORDER BY tag_id, score) AS pairs
+  FROM pairs WHERE score > 0.5 GROUP BY category_id HAVING count(*) > 1
+),
+t2c AS (
+  SELECT tag_id, count(*) AS n_pairs,
+         list(struct_pack(category_id := category_id, score := score) ORDER BY category_id, score) AS pairs
+  FROM pairs WHERE score > 0.2 GROUP BY tag_id HAVING count(*) > 1
+)
+"""
+
+CATEGORY_TAGS = _CATEGORY_LISTS + "SELECT category_id, n_pairs, pairs FROM c2t"
+
+TAG_CATEGORIES = _CATEGORY_LISTS + "SELECT tag_id, n_pairs, pairs FROM t2c"
+
+TAG_CATEGORY_ASSOCIATIONS = _CATEGORY_LISTS + "SELECT category_id, pairs FROM c2t"
+
+TAG_CATEGORY_LISTS_JOB = _CATEGORY_LISTS + "SELECT tag_id, pairs FROM t2c"
+
+_SCORED_TOP = _ALL + r"""
+, st AS (
+  SELECT s.item_id, any_value(s.tag_ids) AS tag_ids,
+         list(struct_pack(category_id := t.category_id, score := t.score) ORDER BY t.rank) AS top,
+         list(coalesce(cn.name, '') ORDER BY t.rank) AS top_names
+  FROM scored s JOIN top5 t ON s.item_id = t.item_id LEFT JOIN (""" + CLASS_NAMES + r""") cn ON t.category_id = cn.category_id
+  GROUP BY s.item_id
+)
+"""
+
+PHOTO_SCORING_JOB = _SCORED_TOP + "SELECT item_id, tag_ids, top, top_names FROM st"
+
+STREAMING_PHOTO_SCORING = _SCORED_TOP + "SELECT item_id, tag_ids, top FROM st"
+
+CATEGORY_VECTORS = _ALL + r"""
+SELECT category_id, count(*) AS n,
+       list(struct_pack(item_id := item_id, indices := indices, "values" := list_transform(indices, lambda x: score))
+            ORDER BY item_id) AS vectors
+FROM obs GROUP BY category_id
+"""

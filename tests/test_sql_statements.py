@@ -58,10 +58,19 @@ CASES = {
     "category_from_tags": (associations.category_from_tags, duckdb_sql.CATEGORY_FROM_TAGS),
     "scan_images": (vocabulary.scan_images, duckdb_sql.SCAN_IMAGES),
     "tag_file_validation": (jobs.tag_file_validation, duckdb_sql.TAG_FILE_VALIDATION),
+    "top_k_predictions": (scoring.top_k_predictions, duckdb_sql.TOP_K_PREDICTIONS),
+    "category_tags": (associations.category_tags, duckdb_sql.CATEGORY_TAGS),
+    "tag_categories": (associations.tag_categories, duckdb_sql.TAG_CATEGORIES),
+    "tag_category_associations": (jobs.tag_category_associations, duckdb_sql.TAG_CATEGORY_ASSOCIATIONS),
+    "tag_category_lists_job": (jobs.tag_category_lists_job, duckdb_sql.TAG_CATEGORY_LISTS_JOB),
+    "photo_scoring_job": (jobs.photo_scoring_job, duckdb_sql.PHOTO_SCORING_JOB),
+    "category_vectors": (training.category_vectors, duckdb_sql.CATEGORY_VECTORS),
 }
 
 
 def _norm(v):
+    if isinstance(v, dict):  # DuckDB structs; Spark rows are tuples already
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     if isinstance(v, float):
