@@ -9,7 +9,6 @@ from tagsight.functions.paths import PHOTO_PATTERN, PHOTO_PREFIX_LEN, TAGS_PATTE
 from tagsight.functions.arrays import valid_probabilities
 from tagsight.operators import graph, reports, sketches
 from tagsight.operators import scores as score_ops
-from tagsight.operators import tags as tag_ops
 from tagsight.plans.catalog import Catalog
 from tagsight.sources.files import latest_versions
 
