@@ -99,7 +99,7 @@ def export_association_lists(spark: SparkSession, data_dir: str, out_dir: str |
     cat = Catalog(spark, data_dir)
     c2t = assoc.category_tags(assoc.tag_category_pairs(cat.scored, assoc.CATEGORY_TO_TAGS_MIN_SCORE))
     t2c = assoc.tag_categories(assoc.tag_category_pairs(cat.scored, assoc.TAG_TO_CATEGORIES_MIN_SCORE))
-    names = F.broadcast(cat.class_names.select("category_id", "name"))
+    names = cat.class_names.select("category_id", "name")
     vocab = F.broadcast(cat.vocabulary.select("tag_id", "tag"))
     c2t = c2t.join(names, "category_id", "left").select(
         F.lit("category_to_tags").alias("direction"),

@@ -48,7 +48,7 @@ def name_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's top five categories with their names ('' when unmapped)."""
     cat = Catalog(spark, data_dir)
     exploded = score_ops.explode_predictions(cat.top)
-    names = F.broadcast(cat.class_names.select("category_id", "name"))
+    names = cat.class_names.select("category_id", "name")
     return exploded.join(names, "category_id", "left").select(
         "item_id", "rank", "category_id", "score", F.coalesce("name", F.lit("")).alias("name")
     )

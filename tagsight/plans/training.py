@@ -112,7 +112,7 @@ def model_report(run: ForestRun) -> DataFrame:
     """(category_id, name, n_test, n_test_pos, area_under_pr, area_under_roc) from hard test predictions."""
     preds = run.predictions()
     areas = metrics.binary_areas(preds, ["target"], score="prediction", label="label")
-    names = F.broadcast(run.cat.class_names.select(F.col("category_id").alias("target"), "name"))
+    names = run.cat.class_names.select(F.col("category_id").alias("target"), "name")
     report = areas.join(names, "target", "left")
     n_pos = F.col("n_pos")
     zero = n_pos == 0

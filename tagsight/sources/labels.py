@@ -59,6 +59,6 @@ def class_names(synsets: DataFrame, names: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("synset")), ", ").alias("missing")
     )
     message = F.concat(F.lit("mapped synsets without a name: "), missing.scalar())
-    joined = synsets.join(F.broadcast(names), "synset", "left")
+    joined = synsets.join(names, "synset", "left")
     checked = F.when(F.col("name").isNull(), F.raise_error(message)).otherwise(F.col("name"))
     return joined.select("category_id", "synset", checked.alias("name"))
