@@ -53,14 +53,25 @@ def _cumulative(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def binary_areas(df: DataFrame, groups: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
+def _cumulative_few(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    # For scores known to take a handful of values (hard 0/1 predictions): a window per group over
+    # that handful of rows.
+    w = Window.partitionBy(*groups).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    return counts.select(*groups, "score", "pos", "neg", F.sum("pos").over(w).alias("tp"), F.sum("neg").over(w).alias("fp"))
+
+
+def binary_areas(
+    df: DataFrame, groups: Sequence[str], score: str = "score", label: str = "label", few_scores: bool = False
+) -> DataFrame:
     """(groups..., n_pos, n_neg, area_under_roc, area_under_pr) per group.
 
     ROC: starts at (0,0), ends at (1,1), ties grouped; 0.0 when a class is missing.
     PR: starts at recall 0 with the first point's precision; 0.0 without positives, 1.0 without negatives.
+    Pass ``few_scores`` only when the score takes a bounded handful of values, such as hard predictions.
     """
     groups = list(groups)
-    cum = _cumulative(score_counts(df, groups, score, label), groups)
+    counts = score_counts(df, groups, score, label)
+    cum = _cumulative_few(counts, groups) if few_scores else _cumulative(counts, groups)
     tp, fp, pos, neg = F.col("tp"), F.col("fp"), F.col("pos"), F.col("neg")
     prev_tp, prev_fp = tp - pos, fp - neg
     precision = tp / (tp + fp)

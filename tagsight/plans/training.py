@@ -111,7 +111,8 @@ def area_under_pr(spark: SparkSession, data_dir: str, targets: Sequence[int] = f
 def model_report(run: ForestRun) -> DataFrame:
     """(category_id, name, n_test, n_test_pos, area_under_pr, area_under_roc) from hard test predictions."""
     preds = run.predictions()
-    areas = metrics.binary_areas(preds, ["target"], score="prediction", label="label")
+    # hard predictions take two values, so the curves have at most two points per target
+    areas = metrics.binary_areas(preds, ["target"], score="prediction", label="label", few_scores=True)
     names = run.cat.class_names.select(F.col("category_id").alias("target"), "name")
     report = areas.join(names, "target", "left")
     n_pos = F.col("n_pos")

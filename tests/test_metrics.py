@@ -21,6 +21,9 @@ def test_hard_predictions(spark):
     assert r.area_under_pr == pytest.approx(11 / 14)
     assert r.area_under_roc == pytest.approx(25 / 36)
     assert (r.n_pos, r.n_neg) == (12, 9)
+    df = spark.createDataFrame([(1, p, y) for p, y in PAIRS], "g int, score double, label double")
+    few = binary_areas(df, ["g"], few_scores=True).first()
+    assert (few.area_under_pr, few.area_under_roc) == pytest.approx((11 / 14, 25 / 36))
 
 
 def test_one_class_and_constant_cases(spark):
