@@ -79,3 +79,16 @@ def category_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of categories sharing a scored photo's top five."""
     return assoc.category_cooccurrence(Catalog(spark, data_dir).top)
+
+
+def category_tag_pairs_long(
+    spark: SparkSession, data_dir: str, min_score: float = assoc.CATEGORY_TO_TAGS_MIN_SCORE, min_pairs: int = assoc.MIN_PAIRS
+) -> DataFrame:
+    """The pairs behind ``category_tags`` in long form: (category_id, tag_id, score, item_id, tag_pos).
+
+    Same content as the lists, one row per pair, for categories with more than ``min_pairs`` pairs;
+    no category is ever gathered into a single row, however hot it is.
+    """
+    pairs = assoc.tag_category_pairs(Catalog(spark, data_dir).scored, min_score)
+    listed = assoc.pairs_of_frequent_keys(pairs, "category_id", min_pairs)
+    return listed.select("category_id", "tag_id", "score", "item_id", "tag_pos")

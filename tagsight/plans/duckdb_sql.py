@@ -652,3 +652,8 @@ SELECT category_id, count(*) AS n,
             ORDER BY item_id) AS vectors
 FROM obs GROUP BY category_id
 """
+
+CATEGORY_TAG_PAIRS_LONG = _EVERYTHING + r"""
+SELECT category_id, tag_id, score, item_id, tag_pos FROM pairs
+WHERE score > 0.5 AND category_id IN (SELECT category_id FROM pairs WHERE score > 0.5 GROUP BY 1 HAVING count(*) > 1)
+"""

@@ -65,6 +65,7 @@ CASES = {
     "tag_category_lists_job": (jobs.tag_category_lists_job, duckdb_sql.TAG_CATEGORY_LISTS_JOB),
     "photo_scoring_job": (jobs.photo_scoring_job, duckdb_sql.PHOTO_SCORING_JOB),
     "category_vectors": (training.category_vectors, duckdb_sql.CATEGORY_VECTORS),
+    "category_tag_pairs_long": (associations.category_tag_pairs_long, duckdb_sql.CATEGORY_TAG_PAIRS_LONG),
 }
 
 
