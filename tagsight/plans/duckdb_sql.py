@@ -110,7 +110,7 @@ LATEST_SCORES = "WITH" + TOP5_CTE + r"""
     AND list_bool_and(list_transform(probabilities, lambda x: x IS NOT NULL AND NOT isnan(x)))
   GROUP BY item_id
 )
-SELECT cs.item_id, cs.model, cs.scored_at, t.category_id AS top1, t.score AS top1_score, r.n_runs
+SELECT cs.item_id, cs.model, cs.scored_at AT TIME ZONE 'UTC' AS scored_at, t.category_id AS top1, t.score AS top1_score, r.n_runs
 FROM cs JOIN top5 t ON cs.item_id = t.item_id AND t.rank = 1 JOIN runs r ON r.item_id = cs.item_id
 """
 
@@ -352,7 +352,7 @@ FROM p WHERE length > 0 GROUP BY content, length HAVING count(*) >= 2
 """
 
 SCORE_VALIDATION = r"""
-SELECT item_id, model, scored_at, any_value(len(probabilities))::INTEGER AS n_values,
+SELECT item_id, model, scored_at AT TIME ZONE 'UTC' AS scored_at, any_value(len(probabilities))::INTEGER AS n_values,
        any_value(CASE WHEN probabilities IS NULL THEN 'null_array'
                       WHEN len(probabilities) <> 1008 THEN 'wrong_length'
                       WHEN list_bool_or(list_transform(probabilities, lambda x: x IS NULL)) THEN 'null_value'
@@ -361,11 +361,11 @@ SELECT item_id, model, scored_at, any_value(len(probabilities))::INTEGER AS n_va
                        AND list_bool_and(list_transform(probabilities, lambda x: x IS NOT NULL AND NOT isnan(x)))
                       THEN list_sum(list_transform(probabilities, lambda x: x::DOUBLE)) END) AS total,
        count(*) AS duplicate_rows
-FROM class_scores GROUP BY 1, 2, 3
+FROM class_scores GROUP BY item_id, model, class_scores.scored_at
 """
 
 SCORE_UPSERT = "WITH" + TOP5_CTE + r"""
-SELECT cs.item_id, cs.model, cs.scored_at, t.category_id AS top1, t.score AS top1_score
+SELECT cs.item_id, cs.model, cs.scored_at AT TIME ZONE 'UTC' AS scored_at, t.category_id AS top1, t.score AS top1_score
 FROM cs JOIN top5 t ON cs.item_id = t.item_id AND t.rank = 1
 """
 
@@ -434,7 +434,7 @@ SELECT month, n_new, sum(n_new) OVER (ORDER BY month)::BIGINT AS n_total FROM m
 
 TAG_FILE_UPSERT = "WITH" + _DELIVERY_LINES + r"""
 , latest AS (SELECT * FROM dl QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY modification_time DESC) = 1)
-SELECT item_id, modification_time,
+SELECT item_id, modification_time AT TIME ZONE 'UTC' AS modification_time,
        list_transform(lines, lambda p: """ + _SHOW.format("unhex(replace(p, ' ', ''))") + r""") AS tags
 FROM latest
 """
@@ -474,7 +474,7 @@ n AS (
 c AS (
   SELECT *, starts_with(base, 'im') AND ends_with(base, '.jpg') AND regexp_matches(id_part, '^[0-9]+$') AS good FROM n
 )
-SELECT path, modification_time, CASE WHEN good THEN id_part END AS item_id, length, sha256(content) AS sha256,
+SELECT path, modification_time AT TIME ZONE 'UTC' AS modification_time, CASE WHEN good THEN id_part END AS item_id, length, sha256(content) AS sha256,
        CASE WHEN NOT good THEN 'bad_name' WHEN length = 0 THEN 'empty'
             WHEN substr(hex(content), 1, 6) <> 'FFD8FF' THEN 'not_jpeg'
             WHEN modification_time < latest THEN 'superseded' END AS reason
@@ -594,7 +594,7 @@ l AS (
   )
 ),
 c AS (
-  SELECT path, modification_time, len(lines)::INTEGER AS n_lines,
+  SELECT path, modification_time AT TIME ZONE 'UTC' AS modification_time, len(lines)::INTEGER AS n_lines,
          NOT regexp_matches(regexp_extract(path, '[^/]*$'), '^tags[0-9]+\.txt$') AS bad_name,
          length = 0 AS empty,
          try(decode(content)) IS NULL AS bad_utf8,

@@ -1,5 +1,7 @@
 """Spark queries against the DuckDB SQL that states what they return, on the sf0.01 tables."""
 
+import datetime as dt
+
 import duckdb
 import pytest
 
@@ -78,8 +80,10 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "isoformat"):
-        return str(v)[:26]
+        return v
     return v
 
 
