@@ -78,22 +78,58 @@ class BatchLog:
     """Append-only table with one folder per micro-batch, ``<root>/batch_id=<n>``.
 
     A batch writes only its own rows, and writing a batch again (a replay after a failure or restart)
-    overwrites that batch's folder, so the log stays exact. Readers take all batches, or those before a
+    overwrites that batch's folder, so the log stays exact. Readers take all batches, or those up to a
     given id, which is how a replayed batch sees the same state as its first attempt.
+
+    With ``merge`` (a function that collapses log rows without changing what readers derive from them,
+    such as keeping the latest row per key), ``compact(upto)`` writes the merged rows of every batch up
+    to ``upto`` as a snapshot under ``<root>_snapshots/upto=<n>``; readers then take the newest snapshot
+    at or below their batch id plus the batch folders after it, so reading cost stops growing with the
+    stream's history. Nothing is deleted; older folders are skipped by partition pruning.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str, merge=None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.snapshots = f"{self.root}_snapshots"
         self.schema = f"{schema}, batch_id bigint"
+        self.merge = merge
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/batch_id={int(batch_id)}")
 
-    def read(self, upto: int | None = None) -> DataFrame:
-        """Rows of every batch with id <= ``upto`` (all batches when None)."""
+    def _read_folder(self, root: str, schema: str) -> DataFrame | None:
         try:
-            df = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(self.root)
+            return self.spark.read.schema(schema).option("basePath", root).parquet(root)
         except Exception:  # nothing written yet
-            return self.spark.createDataFrame([], self.schema)
-        return df if upto is None else df.where(F.col("batch_id") <= int(upto))
+            return None
+
+    def _snapshot(self, upto: int | None) -> tuple[int, DataFrame | None]:
+        snaps = self._read_folder(self.snapshots, f"{self.schema}, upto bigint")
+        if snaps is None:
+            return -1, None
+        marks = snaps.select("upto").distinct()
+        if upto is not None:
+            marks = marks.where(F.col("upto") <= int(upto))
+        newest = marks.agg(F.max("upto")).first()[0]
+        if newest is None:
+            return -1, None
+        return int(newest), snaps.where(F.col("upto") == int(newest)).drop("upto")
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """Rows of every batch with id <= ``upto`` (all batches when None)."""
+        since, snapshot = self._snapshot(upto)
+        batches = self._read_folder(self.root, self.schema)
+        if batches is None:
+            batches = self.spark.createDataFrame([], self.schema)
+        batches = batches.where(F.col("batch_id") > since)
+        if upto is not None:
+            batches = batches.where(F.col("batch_id") <= int(upto))
+        return batches if snapshot is None else snapshot.unionByName(batches)
+
+    def compact(self, upto: int) -> None:
+        """Write the merged rows of batches up to ``upto`` as a snapshot (idempotent)."""
+        if self.merge is None:
+            return
+        merged = self.merge(self.read(upto))
+        merged.write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(upto)}")

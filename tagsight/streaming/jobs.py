@@ -29,6 +29,19 @@ from tagsight.operators import associations as assoc
 from tagsight.operators.tags import encode_tags, explode_tags
 from tagsight.plans.tables import BatchLog, latest_by_key
 
+# Micro-batches between compactions of a job's logs.
+COMPACT_EVERY = 50
+
+
+def _latest_merge(key: list[str], order: list[str]):
+    return lambda df: latest_by_key(df, key, [*order, "batch_id"])
+
+
+def _maybe_compact(batch_id: int, every: int, *logs: BatchLog) -> None:
+    if every and batch_id > 0 and batch_id % every == 0:
+        for log in logs:
+            log.compact(batch_id)
+
 
 def run_available(stream: DataFrame, process, checkpoint: str, name: str | None = None) -> None:
     """Process everything available now in micro-batches, then stop; progress goes to ``checkpoint``."""
@@ -51,15 +64,18 @@ def _tag_lines(files: DataFrame) -> DataFrame:
 _TAG_FILE = "item_id string, modification_time timestamp, content binary"
 
 
-def tag_ingest(spark: SparkSession, tag_files: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def tag_ingest(
+    spark: SparkSession, tag_files: DataFrame, out_dir: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Keep each item's latest tag file; returns the long table (item_id, pos, tag) of current tags."""
-    log = BatchLog(spark, f"{out_dir}/tag_file_log", _TAG_FILE)
+    log = BatchLog(spark, f"{out_dir}/tag_file_log", _TAG_FILE, _latest_merge(["item_id"], ["modification_time"]))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         files = batch.where(base_name_matches("path", TAGS_PATTERN)).select(
             item_id_from_path("path", TAGS_PREFIX_LEN).alias("item_id"), "modification_time", "content"
         )
         log.write(files, batch_id)
+        _maybe_compact(batch_id, compact_every, log)
 
     run_available(tag_files, process, checkpoint)
     current = latest_by_key(log.read().drop("batch_id"), ["item_id"], ["modification_time"])
@@ -69,38 +85,53 @@ def tag_ingest(spark: SparkSession, tag_files: DataFrame, out_dir: str, checkpoi
 
 # counts of new deliveries -----------------------------------------------------------------------
 
+def _count_logs(out_dir: str, spark: SparkSession, keys: list[str], key_schema: str, groups: list[str], group_schema: str):
+    seen = BatchLog(spark, f"{out_dir}/seen", key_schema, lambda df: df.dropDuplicates(keys))
+    deltas = BatchLog(
+        spark,
+        f"{out_dir}/deltas",
+        f"{group_schema}, n bigint",
+        lambda df: df.groupBy(*groups).agg(F.sum("n").alias("n"), F.max("batch_id").alias("batch_id")),
+    )
+    return seen, deltas
+
+
 def _count_new(
     spark: SparkSession, out_dir: str, keys: list[str], key_schema: str, groups: list[str], group_schema: str,
-    batch_id: int, rows: DataFrame,
+    batch_id: int, rows: DataFrame, compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Log the counts per ``groups`` of deliveries not seen in earlier batches (by ``keys``)."""
-    seen = BatchLog(spark, f"{out_dir}/seen", key_schema)
-    deltas = BatchLog(spark, f"{out_dir}/deltas", f"{group_schema}, n bigint")
+    seen, deltas = _count_logs(out_dir, spark, keys, key_schema, groups, group_schema)
     earlier = seen.read(batch_id - 1).select(*keys)
     new = rows.join(earlier, keys, "left_anti")
     seen.write(new.select(*keys).distinct(), batch_id)
     deltas.write(new.groupBy(*groups).agg(F.count(F.lit(1)).alias("n")), batch_id)
+    _maybe_compact(batch_id, compact_every, seen, deltas)
 
 
 def _counts(spark: SparkSession, out_dir: str, groups: list[str], group_schema: str) -> DataFrame:
-    deltas = BatchLog(spark, f"{out_dir}/deltas", f"{group_schema}, n bigint").read()
-    return deltas.groupBy(*groups).agg(F.sum("n").alias("n"))
+    _, deltas = _count_logs(out_dir, spark, [], "", groups, group_schema)
+    return deltas.read().groupBy(*groups).agg(F.sum("n").alias("n"))
 
 
-def daily_tag_counts(spark: SparkSession, tag_files: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def daily_tag_counts(
+    spark: SparkSession, tag_files: DataFrame, out_dir: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Tag occurrences per UTC day of delivery; every distinct delivery counts once, late ones too."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         files = batch.where(base_name_matches("path", TAGS_PATTERN)).dropDuplicates(["path", "modification_time"])
         lines = _tag_lines(files).withColumn("day", utc_day("modification_time"))
         _count_new(spark, out_dir, ["path", "modification_time"], "path string, modification_time timestamp",
-                   ["day", "tag"], "day date, tag string", batch_id, lines)
+                   ["day", "tag"], "day date, tag string", batch_id, lines, compact_every)
 
     run_available(tag_files, process, checkpoint)
     return _counts(spark, out_dir, ["day", "tag"], "day date, tag string")
 
 
-def hourly_category_counts(spark: SparkSession, class_scores: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def hourly_category_counts(
+    spark: SparkSession, class_scores: DataFrame, out_dir: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Distinct valid classifier rows per UTC hour, model and best category."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -113,7 +144,7 @@ def hourly_category_counts(spark: SparkSession, class_scores: DataFrame, out_dir
             argmax_struct("probabilities")["category_id"].alias("top1"),
         )
         _count_new(spark, out_dir, ["item_id", "model", "scored_at"], "item_id string, model string, scored_at timestamp",
-                   ["hour", "model", "top1"], "hour timestamp, model string, top1 int", batch_id, rows)
+                   ["hour", "model", "top1"], "hour timestamp, model string, top1 int", batch_id, rows, compact_every)
 
     run_available(class_scores, process, checkpoint)
     return _counts(spark, out_dir, ["hour", "model", "top1"], "hour timestamp, model string, top1 int")
@@ -158,11 +189,18 @@ class ItemState:
 
     def __init__(self, spark: SparkSession, out_dir: str, vocabulary: DataFrame, static_top: DataFrame | None = None):
         self.spark = spark
-        self.photos = BatchLog(spark, f"{out_dir}/state_photos", "item_id string, path string, modification_time timestamp")
+        self.photos = BatchLog(
+            spark, f"{out_dir}/state_photos", "item_id string, path string, modification_time timestamp",
+            _latest_merge(["path"], ["modification_time"]),
+        )
         self.tags = BatchLog(
-            spark, f"{out_dir}/state_tags", "item_id string, path string, modification_time timestamp, tag_ids array<int>"
+            spark, f"{out_dir}/state_tags", "item_id string, path string, modification_time timestamp, tag_ids array<int>",
+            _latest_merge(["path"], ["modification_time"]),
+        )
+        self.scores = BatchLog(
+            spark, f"{out_dir}/state_scores", f"item_id string, model string, scored_at timestamp, top {_TOP}",
+            _latest_merge(["item_id"], ["scored_at", "model"]),
         )
-        self.scores = BatchLog(spark, f"{out_dir}/state_scores", f"item_id string, model string, scored_at timestamp, top {_TOP}")
         self.vocabulary = vocabulary
         self.static_top = static_top
 
@@ -202,6 +240,12 @@ class ItemState:
         return joined.join(scores.select("item_id", "top"), "item_id")
 
 
+def _latest_batch_rows(df: DataFrame) -> DataFrame:
+    # the rows of each item's latest batch (tombstones included)
+    last = df.groupBy("item_id").agg(F.max("batch_id").alias("batch_id"))
+    return df.join(last, ["item_id", "batch_id"])
+
+
 def _log_items(out: BatchLog, touched: DataFrame, rows: DataFrame, batch_id: int) -> None:
     # every touched item gets its new rows, or one tombstone row (null payload) when it has none now
     payload = [c for c in rows.columns if c != "item_id"]
@@ -213,28 +257,31 @@ def _log_items(out: BatchLog, touched: DataFrame, rows: DataFrame, batch_id: int
 
 def _current_items(out: BatchLog) -> DataFrame:
     # the rows of each item's latest batch, without tombstones
-    log = out.read()
-    last = log.groupBy("item_id").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(last, ["item_id", "batch_id"]).where(F.col("_live")).drop("batch_id", "_live")
+    return _latest_batch_rows(out.read()).where(F.col("_live")).drop("batch_id", "_live")
 
 
 def photo_scoring(
-    spark: SparkSession, events: DataFrame, vocabulary: DataFrame, out_dir: str, checkpoint: str, static_top: DataFrame | None = None
+    spark: SparkSession, events: DataFrame, vocabulary: DataFrame, out_dir: str, checkpoint: str,
+    static_top: DataFrame | None = None, compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Scored items (item_id, tag_ids, top) kept current as photo, tag and score events arrive."""
     state = ItemState(spark, out_dir, vocabulary, static_top)
-    out = BatchLog(spark, f"{out_dir}/scored_items", f"item_id string, tag_ids array<int>, top {_TOP}, _live boolean")
+    out = BatchLog(
+        spark, f"{out_dir}/scored_items", f"item_id string, tag_ids array<int>, top {_TOP}, _live boolean", _latest_batch_rows
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = state.apply(batch, batch_id)
         _log_items(out, touched, state.scored(touched, batch_id), batch_id)
+        _maybe_compact(batch_id, compact_every, state.photos, state.tags, state.scores, out)
 
     run_available(events, process, checkpoint)
     return _current_items(out)
 
 
 def confident_pairs(
-    spark: SparkSession, events: DataFrame, vocabulary: DataFrame, out_dir: str, checkpoint: str, min_score: float = 0.5
+    spark: SparkSession, events: DataFrame, vocabulary: DataFrame, out_dir: str, checkpoint: str,
+    min_score: float = 0.5, compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Confident tag/category pairs kept current; pairs of superseded tag files and scores are retracted."""
     state = ItemState(spark, out_dir, vocabulary)
@@ -242,12 +289,14 @@ def confident_pairs(
         spark,
         f"{out_dir}/confident_pairs",
         "item_id string, tag_pos int, tag_id int, category_id int, score double, _live boolean",
+        _latest_batch_rows,
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = state.apply(batch, batch_id)
         pairs = assoc.tag_category_pairs(state.scored(touched, batch_id), min_score)
         _log_items(out, touched, pairs, batch_id)
+        _maybe_compact(batch_id, compact_every, state.photos, state.tags, state.scores, out)
 
     run_available(events, process, checkpoint)
     return _current_items(out)
