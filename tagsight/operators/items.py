@@ -21,5 +21,5 @@ def filter_tagged(items: DataFrame) -> DataFrame:
 
 
 def scored_items(tagged: DataFrame, top: DataFrame) -> DataFrame:
-    """(item_id, path, modification_time?, tag_ids, top): tagged items that have a current score."""
+    """(item_id, path, length, tag_ids, top): tagged items that have a current score."""
     return tagged.join(top.select("item_id", "top"), "item_id", "inner")

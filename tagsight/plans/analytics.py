@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsight.functions.paths import PHOTO_PATTERN, PHOTO_PREFIX_LEN, TAGS_PATTERN, TAGS_PREFIX_LEN, base_name_matches, item_id_from_path
 from tagsight.functions.arrays import valid_probabilities
+from tagsight.functions.paths import (
+    PHOTO_PATTERN,
+    PHOTO_PREFIX_LEN,
+    TAGS_PATTERN,
+    TAGS_PREFIX_LEN,
+    base_name_matches,
+    item_id_from_path,
+)
+from tagsight.functions.text import from_latin1, latin1_lines
 from tagsight.operators import graph, reports, sketches
 from tagsight.operators import scores as score_ops
 from tagsight.plans.catalog import Catalog
@@ -14,13 +22,13 @@ from tagsight.sources.files import latest_versions
 
 
 def _lines_with_time(files: DataFrame) -> DataFrame:
-    from tagsight.functions.text import from_latin1, latin1_lines
-
+    """Tag lines of the given file versions, each with its file's modification_time."""
     rows = files.select("item_id", "path", "modification_time", F.posexplode(latin1_lines("content")).alias("pos", "piece"))
     return rows.select("item_id", "path", "modification_time", "pos", from_latin1("piece").alias("tag"))
 
 
 def _distinct_tag_deliveries(cat: Catalog) -> DataFrame:
+    """Every distinct tags*.txt delivery (not only the latest per path), with its item id."""
     files = cat.tag_files.where(base_name_matches("path", TAGS_PATTERN)).dropDuplicates(["path", "modification_time"])
     return files.withColumn("item_id", item_id_from_path("path", TAGS_PREFIX_LEN))
 
