@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -149,11 +152,15 @@ def cross_validated_forest(
     obs = feat.hash_split(feat.sparse_observations(Catalog(spark, data_dir).scored))
     obs = forest.with_features(obs.withColumn("fold", F.floor(F.col("u") * folds).cast("int"))).checkpoint(eager=True)
     labelled = feat.one_vs_rest_labels(obs, targets)
-    parts = []
-    for fold in range(folds):
-        train = labelled.where(F.col("fold") != fold)
-        models = forest.fit_forests(train, targets)
-        parts.append(forest.predict(models, labelled.where(F.col("fold") == fold), keep=("fold",)))
+
+    @inheritable_thread_target
+    def fold_predictions(fold: int) -> DataFrame:
+        models = forest.fit_forests(labelled.where(F.col("fold") != fold), targets)
+        return forest.predict(models, labelled.where(F.col("fold") == fold), keep=("fold",))
+
+    # the folds' fits are independent distributed jobs, submitted together
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        parts = list(pool.map(fold_predictions, range(folds)))
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
