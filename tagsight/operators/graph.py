@@ -77,6 +77,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_ite
     trans = adj.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_total")).alias("p")).checkpoint(eager=True)
     nodes = out_w.select(F.col("src").alias("node"))
     n = nodes.count()
+    if n == 0:
+        return spark.createDataFrame([], "tag_id int, rank double")
     ranks = nodes.select("node", F.lit(1.0 / n).alias("r")).checkpoint(eager=True)
     base = (1.0 - damping) / n
     done = 0
