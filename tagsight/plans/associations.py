@@ -92,3 +92,16 @@ def category_tag_pairs_long(
     pairs = assoc.tag_category_pairs(Catalog(spark, data_dir).scored, min_score)
     listed = assoc.pairs_of_frequent_keys(pairs, "category_id", min_pairs)
     return listed.select("category_id", "tag_id", "score", "item_id", "tag_pos")
+
+
+def tag_category_pairs_long(
+    spark: SparkSession, data_dir: str, min_score: float = assoc.TAG_TO_CATEGORIES_MIN_SCORE, min_pairs: int = assoc.MIN_PAIRS
+) -> DataFrame:
+    """The pairs behind ``tag_categories`` in long form: (tag_id, category_id, score, item_id, tag_pos).
+
+    Same content as the lists, one row per pair, for tags with more than ``min_pairs`` pairs; a tag on a
+    third of all photos stays spread over many rows and tasks.
+    """
+    pairs = assoc.tag_category_pairs(Catalog(spark, data_dir).scored, min_score)
+    listed = assoc.pairs_of_frequent_keys(pairs, "tag_id", min_pairs)
+    return listed.select("tag_id", "category_id", "score", "item_id", "tag_pos")

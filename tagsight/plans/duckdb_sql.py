@@ -657,3 +657,8 @@ CATEGORY_TAG_PAIRS_LONG = _EVERYTHING + r"""
 SELECT category_id, tag_id, score, item_id, tag_pos FROM pairs
 WHERE score > 0.5 AND category_id IN (SELECT category_id FROM pairs WHERE score > 0.5 GROUP BY 1 HAVING count(*) > 1)
 """
+
+TAG_CATEGORY_PAIRS_LONG = _EVERYTHING + r"""
+SELECT tag_id, category_id, score, item_id, tag_pos FROM pairs
+WHERE score > 0.2 AND tag_id IN (SELECT tag_id FROM pairs WHERE score > 0.2 GROUP BY 1 HAVING count(*) > 1)
+"""

@@ -68,6 +68,7 @@ CASES = {
     "photo_scoring_job": (jobs.photo_scoring_job, duckdb_sql.PHOTO_SCORING_JOB),
     "category_vectors": (training.category_vectors, duckdb_sql.CATEGORY_VECTORS),
     "category_tag_pairs_long": (associations.category_tag_pairs_long, duckdb_sql.CATEGORY_TAG_PAIRS_LONG),
+    "tag_category_pairs_long": (associations.tag_category_pairs_long, duckdb_sql.TAG_CATEGORY_PAIRS_LONG),
 }
 
 
