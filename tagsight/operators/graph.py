@@ -33,28 +33,32 @@ def _both_directions(edges: DataFrame, weight: str | None = None) -> DataFrame:
     return fwd.unionByName(back)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """(tag_id, component, size): component = smallest tag id reachable; nodes with an edge only.
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """(node, label): the smallest node that each node of undirected ``edges`` (src, dst) can reach.
 
-    Min-label propagation: every node takes the smallest label among itself and its neighbours until
-    no label changes (at most the graph diameter rounds).
+    Every round links each node's larger neighbours, and then its smaller ones, to the smallest node next to it. Paths
+    shrink by a constant factor, so long chains take a number of rounds that grows with the logarithm of their length.
+    The loop ends when a round changes nothing. Self-loops and repeated edges don't matter.
     """
     checkpoint_dir(edges.sparkSession)
-    adj = _both_directions(edges).checkpoint(eager=True)
-    labels = adj.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_iterations):
-        spread = adj.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("nl")
-        )
-        new = labels.join(spread, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("_c")
-        )
-        new = new.checkpoint(eager=True)
-        changed = new.where(F.col("_c")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
-            break
+    high, low = F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
+    links = edges.where(F.col("src") != F.col("dst")).select(high, low).distinct().checkpoint()
+    state = None
+    while (now := links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()) != state:
+        state = now
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        upper = both.where(F.col("v") > F.col("u")).join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lowest = upper.groupBy("u").agg(F.min("v").alias("m"))
+        moved = upper.join(lowest, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = moved.unionByName(lowest.withColumnRenamed("m", "v")).distinct().checkpoint()
+    roots = links.select(F.col("v").alias("node"), F.col("v").alias("label")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("label")).unionByName(roots)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(tag_id, component, size): component = smallest tag id reachable; nodes with an edge only."""
+    labels = smallest_reachable(edges.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"))).checkpoint()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("tag_id"), F.col("label").alias("component"), "size"

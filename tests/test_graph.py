@@ -40,6 +40,14 @@ def test_components_match_union_find(spark):
     assert got[10] == (10, 3) and got[4] == (4, 2)
 
 
+def test_components_of_long_chains_and_stars(spark):
+    chain = [(i, i + 1, 2) for i in range(300)]
+    star = [(1000, 1001 + i, 2) for i in range(50)]
+    rows = graph.connected_components(_edges(spark, chain[::-1] + star)).collect()
+    assert {(r.component, r.size) for r in rows} == {(0, 301), (1000, 51)}
+    assert len(rows) == 352
+
+
 def test_pagerank_matches_power_iteration(spark):
     pairs = [(1, 2, 3), (2, 3, 1), (3, 4, 2), (4, 1, 1), (1, 3, 5), (5, 6, 2)]
     nodes = sorted({x for a, b, _ in pairs for x in (a, b)})
