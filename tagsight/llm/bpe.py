@@ -39,7 +39,7 @@ SYMBOLS = 8
 CLOSED, LETTERS, NUMBERS, OTHERS, SPACES, PREFIX, ONE_LEFT, TWO_LEFT = range(8)
 
 BLOCK = 64
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 CACHED_PIECES = 500_000
 
 
