@@ -30,6 +30,8 @@ BATCH = 45
 PERCENT = 75
 MISS = 1e-6
 TILE = 2048
+# Up to so many ids of candidates (some 100 MB) are sent to all executors; more are joined with a shuffle.
+BROADCAST_IDS = 2_000_000
 
 _random = np.random.default_rng(20_240_229)
 WORD_FACTORS = _random.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) | np.uint64(1)
@@ -138,15 +140,19 @@ def links(keys: list, signatures: np.ndarray, sets: list[np.ndarray]) -> list[tu
     return found
 
 
-def _buckets(classes: DataFrame) -> DataFrame:
-    """(band, key, id, members) for bands that several classes share, each set of members once."""
-    banded = classes.select("key", "id", F.explode("bands").alias("band"))
-    mark = F.xxhash64("key")
-    shared = banded.groupBy("band").agg(
-        F.count("*").alias("members"), F.bit_xor(mark).alias("mark"), F.bit_xor(F.xxhash64(mark, F.lit(1))).alias("mark2")
+def _shared_bands(classes: DataFrame) -> DataFrame:
+    """(band, mark) for the bands that several classes share; ``mark`` stands for a class's key in half the width."""
+    banded = classes.select("mark", F.explode("bands").alias("band"))
+    return banded.join(banded.groupBy("band").count().where(F.col("count") > 1).select("band"), "band")
+
+
+def _buckets(shared: DataFrame) -> DataFrame:
+    """(band, mark, members), each set of members once."""
+    sets = shared.groupBy("band").agg(
+        F.count("*").alias("members"), F.bit_xor("mark").alias("a"), F.bit_xor(F.xxhash64("mark")).alias("b")
     )
-    once = shared.where(F.col("members") > 1).groupBy("members", "mark", "mark2").agg(F.min("band").alias("band"))
-    return banded.join(once.select("band", "members"), "band")
+    once = sets.groupBy("members", "a", "b").agg(F.min("band").alias("band"))
+    return shared.join(once.select("band", "members"), "band")
 
 
 def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
@@ -154,8 +160,8 @@ def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
 
     ``component_id`` is the smallest id that links reach, the own one included, and ``kept`` says whether it is the own.
     Texts that are null or have no words are linked with nothing. Rows that repeat an id and text are kept together.
-    Without an id, a row is kept only if nothing with an id is linked with it. Three tables are written below ``work``:
-    sketches of all documents, classes of equal sets, and full sets of the candidates.
+    Without an id, a row is kept only if nothing with an id is linked with it. Sketches of all documents, classes of equal
+    sets, and buckets and full sets of the candidates are written below ``work``.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -166,13 +172,16 @@ def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
 
     sketches = written(docs.select("doc_id", sketch(F.col("text")).alias("s")).select("doc_id", "s.*"), "sketches")
     sets = sketches.where(F.col("n") > 0)
-    classes = written(sets.groupBy("key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "classes")
-    buckets = written(_buckets(classes), "buckets")
+    classes = sets.groupBy("key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+    classes = written(classes.withColumn("mark", F.xxhash64("key")), "classes")
+    buckets = written(_buckets(written(_shared_bands(classes), "shared")), "buckets")
 
-    wanted = buckets.select("id").distinct()
+    wanted = classes.join(buckets.select("mark").distinct(), "mark", "left_semi").select("id").distinct()
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    full = texts.select(sketch(F.col("text"), full=True).alias("s")).select("s.key", "s.signature", "s.shingles")
-    full = written(full.dropDuplicates(["key"]), "sets")
+    full = texts.select(sketch(F.col("text"), full=True).alias("s")).where("s.n > 0").select("s.key", "s.signature", "s.shingles")
+    full = written(full.withColumn("mark", F.xxhash64("key")), "sets")
 
     edges = _linked(buckets, full).checkpoint()
     label = smallest_reachable(edges).withColumnRenamed("node", "key")
@@ -189,15 +198,15 @@ def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
 def _linked(buckets: DataFrame, full: DataFrame) -> DataFrame:
     """(src, dst) from all buckets. Members of a bucket are dealt to parts, and every two parts meet in one tile."""
     parts = F.ceil(F.col("members") / TILE).cast("int")
-    own = F.pmod(F.xxhash64("key", "band"), parts).cast("int")
+    own = F.pmod(F.xxhash64("mark", "band"), parts).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.greatest(parts - 2, F.lit(0))))
-    tiled = buckets.select("band", "key", own.alias("own"), parts.alias("parts"), other.alias("other"))
+    tiled = buckets.select("band", "mark", own.alias("own"), parts.alias("parts"), other.alias("other"))
     other = F.when(F.col("other") >= F.col("own"), F.col("other") + 1).otherwise(F.col("other"))
     pair = F.when(F.col("parts") > 1, F.array_sort(F.array("own", other))).otherwise(F.array(F.lit(0), F.lit(0)))
-    members = tiled.select("band", "key", pair.alias("tile")).join(full, "key")
+    members = tiled.select("band", "mark", pair.alias("tile")).join(full, "mark")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("key")
+        rows = rows.sort_values("key").drop_duplicates("key")
         signatures = np.stack([np.frombuffer(s, "<u2") for s in rows.signature])
         found = links(list(rows.key), signatures, [np.frombuffer(s, np.uint64) for s in rows.shingles])
         return pd.DataFrame(found, columns=["src", "dst"])
