@@ -5,8 +5,8 @@ priority queue holds the branches passed so far by their distance, and the neare
 visit is calibrated: for some sampled queries the true neighbours among all vectors are found by brute force, and
 visits are widened until the wanted share of these neighbours is reached.
 
-Vectors meet the queries that visit their leaf in one task. Full leaves and busy ones are split, so a task's size
-doesn't depend on how vectors are spread.
+Neighbouring leaves form groups, and each group's vectors meet the queries that visit one of its leaves in one task. Large
+leaves and groups with many queries are split, so a task's size doesn't depend on how vectors are spread.
 """
 
 from __future__ import annotations
@@ -178,31 +178,54 @@ def nearest_neighbours(
     stored = good.withColumn("leaf", leaf("x"))
     sizes = {r.leaf: r["count"] for r in stored.groupBy("leaf").count().collect()}
 
-    @F.pandas_udf("array<int>")
-    def visited(x: pd.Series) -> pd.Series:
-        return pd.Series([_opened(shared.value, np.asarray(q), sizes, wide, k) for q in x], dtype=object)
+    group = _grouped(sizes, task_rows)
 
-    queries = good.where(is_query).withColumn("leaf", F.explode(visited("x")))
-    busy = queries.groupBy("leaf").count().collect()
-    plan = [(r.leaf, math.ceil(sizes[r.leaf] / task_rows), math.ceil(r["count"] / task_rows)) for r in busy]
-    plan = F.broadcast(spark.createDataFrame(plan, "leaf int, parts int, batches int"))
+    @F.pandas_udf("array<struct<group: int, leaves: array<int>>>")
+    def visited(x: pd.Series) -> pd.Series:
+        found = []
+        for query in x:
+            leaves: dict[int, list[int]] = {}
+            for opened in _opened(shared.value, np.asarray(query), sizes, wide, k):
+                leaves.setdefault(group[opened], []).append(opened)
+            found.append([{"group": g, "leaves": members} for g, members in leaves.items()])
+        return pd.Series(found, dtype=object)
+
+    asking = good.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("x").alias("query"), F.inline(visited("x")))
+    busy = {r.group: r["count"] for r in asking.groupBy("group").count().collect()}
+    split = lambda n: max(1, math.ceil(n / task_rows))
+    plan = [(leaf, g, split(sizes[leaf]), split(busy[g])) for leaf, g in group.items() if g in busy]
+    plan = spark.createDataFrame(plan, "leaf int, group int, parts int, batches int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
-    left = stored.join(plan, "leaf").select("vec_id", "x", "leaf", dealt("parts").alias("part"), every("batches").alias("batch"))
-    right = queries.join(plan, "leaf").select(F.col("vec_id").alias("query_id"), F.col("x").alias("query"), "leaf", every("parts").alias("part"), dealt("batches").alias("batch"))
+    dealt = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
+    left = stored.join(F.broadcast(plan), "leaf").select("vec_id", "x", "leaf", "group", dealt("vec_id", "parts").alias("part"), every("batches").alias("batch"))
+    groups = F.broadcast(plan.groupBy("group").agg(F.max("parts").alias("parts"), F.max("batches").alias("batches")))
+    right = asking.join(groups, "group").select("query_id", "query", "leaves", "group", every("parts").alias("part"), dealt("query_id", "batches").alias("batch"))
 
-    def search(here: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+    def search(here: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
-        if len(here) and len(asking):
-            ids, x = here.vec_id.to_numpy(), np.stack(here.x)
-            found = [f for q, query in zip(asking.query_id.tolist(), asking["query"]) for f in nearest_in(ids, x, q, query, k)]
+        if len(here) and len(asked):
+            ids, x, leaf = here.vec_id.to_numpy(), np.stack(here.x), here.leaf.to_numpy()
+            for query_id, query, leaves in zip(asked.query_id.tolist(), asked["query"], asked.leaves, strict=True):
+                inside = np.isin(leaf, leaves)
+                found += nearest_in(ids[inside], x[inside], query_id, query, k)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    keys = ("leaf", "part", "batch")
+    keys = ("group", "part", "batch")
     met = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
     return _best(met, k).select("query_id", "rank", "vec_id", "score")
 
 
+def _grouped(sizes: dict[int, int], task_rows: int) -> dict[int, int]:
+    """Put leaves that follow each other in the tree into groups of about ``task_rows`` vectors; a larger leaf is alone."""
+    group, number, rows = {}, 0, 0
+    for leaf in sorted(sizes):
+        if rows and rows + sizes[leaf] > task_rows:
+            number, rows = number + 1, 0
+        group[leaf] = number
+        rows += sizes[leaf]
+    return group
+
+
 def _opened(tree: Tree, query: np.ndarray, sizes: dict[int, int], wide: int, k: int) -> list[int]:
     """The leaves to search: ``wide`` of them, and more until they hold more than ``k`` vectors."""
     found, rows = [], 0
