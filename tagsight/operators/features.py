@@ -57,7 +57,7 @@ def dense_observations(observations: DataFrame) -> DataFrame:
 
 def one_vs_rest_labels(observations: DataFrame, targets: Sequence[int] = DEFAULT_TARGETS) -> DataFrame:
     """Every observation once per target, labelled 1.0 when its category is the target."""
-    t = F.explode(F.array(*[F.lit(int(x)) for x in targets])).alias("target")
+    t = F.explode(F.array(*[F.lit(int(x)) for x in targets]).cast("array<int>")).alias("target")
     labelled = observations.select(t, "*")
     return labelled.withColumn("label", (F.col("category_id") == F.col("target")).cast("double"))
 

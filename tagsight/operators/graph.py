@@ -7,6 +7,8 @@ cut with ``checkpoint()`` in the shared checkpoint folder.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,12 +103,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_ite
         ).first()[0]
         if change * (1 - damping) / (1 - damping**check_every) < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {done} rounds")
     total = ranks.agg(F.sum("r")).first()[0]
     return ranks.select(F.col("node").alias("tag_id"), (F.col("r") / total).alias("rank"))
 
 
 def propagate_categories(
-    item_tags: DataFrame, seeds: DataFrame, max_iterations: int = 20
+    item_tags: DataFrame, seeds: DataFrame
 ) -> DataFrame:
     """Spread categories from labelled items to unlabelled ones through shared tags, to a fixed point.
 
@@ -119,7 +123,7 @@ def propagate_categories(
     checkpoint_dir(item_tags.sparkSession)
     links = item_tags.distinct().checkpoint(eager=True)
     labels = seeds.select("item_id", "category_id", F.lit(0).alias("round")).checkpoint(eager=True)
-    for r in range(1, max_iterations + 1):
+    for r in count(1):
         tag_votes = links.join(labels, "item_id").groupBy("tag_id", "category_id").agg(F.count(F.lit(1)).alias("c"))
         tag_votes = tag_votes.withColumn("share", F.col("c") / F.sum("c").over(Window.partitionBy("tag_id")))
         open_items = links.join(labels.select("item_id"), "item_id", "left_anti")

@@ -8,6 +8,7 @@ back in the output.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -19,12 +20,18 @@ ModelLoader = Callable[[], Callable[[list], "object"]]
 _MODELS: dict = {}
 
 
-def _model_for(loader: ModelLoader):
-    # one model per worker process and loader
-    key = getattr(loader, "__qualname__", repr(loader)), getattr(loader, "__module__", "")
-    if key not in _MODELS:
-        _MODELS[key] = loader()
-    return _MODELS[key]
+def _model_for(loader: ModelLoader, call: str):
+    # one model per worker process: that of the latest call
+    if call not in _MODELS:
+        _MODELS.clear()
+        _MODELS[call] = loader()
+    return _MODELS[call]
+
+
+def score_table(scored: DataFrame, model: str) -> DataFrame:
+    """Inference results in the layout of ``class_scores``, so that they can drive every query on scores."""
+    probabilities = F.col("probabilities").cast("array<float>").alias("probabilities")
+    return scored.select("item_id", F.lit(model).alias("model"), F.current_timestamp().alias("scored_at"), probabilities)
 
 
 def batch_inference(
@@ -42,8 +49,10 @@ def batch_inference(
          StructField("probabilities", ArrayType(DoubleType()))]
     )
 
+    call = uuid.uuid4().hex
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _model_for(loader)
+        model = _model_for(loader, call)
         for pdf in batches:
             probs = np.asarray(model(list(pdf[content])), dtype="float64")
             out = pdf[list(keep)].copy()

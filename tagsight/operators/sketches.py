@@ -46,7 +46,7 @@ def minhash_signatures(item_tags: DataFrame, size: int = MINHASH_SIZE) -> DataFr
     The minima are plain aggregates per (tag, hash index), combined map-side, so a tag's item set is
     never materialised; each tag's signature then gathers exactly ``size`` values.
     """
-    pairs = item_tags.select("tag_id", "item_id").distinct()
+    pairs = item_tags.select("tag_id", "item_id")
     hashed = pairs.select("tag_id", F.posexplode(
         F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda k: F.xxhash64(k, F.col("item_id")))
     ).alias("k", "h"))
@@ -56,7 +56,7 @@ def minhash_signatures(item_tags: DataFrame, size: int = MINHASH_SIZE) -> DataFr
 
 
 def similar_tags(
-    signatures: DataFrame, min_estimate: float = 0.45, rows: int = LSH_ROWS
+    signatures: DataFrame, min_estimate: float = 0.45, rows: int = LSH_ROWS, size: int = MINHASH_SIZE
 ) -> DataFrame:
     """(tag_a, tag_b, est_jaccard): candidate pairs from LSH bands, kept when the estimate >= ``min_estimate``.
 
@@ -65,7 +65,6 @@ def similar_tags(
     are attached; the signature table has one row per vocabulary tag, so it is bounded by the
     vocabulary size. The estimate is the share of equal signature positions.
     """
-    size = signatures.select(F.size("sig")).first()[0]
     n_bands = size // rows
     bands = signatures.select(
         "tag_id",

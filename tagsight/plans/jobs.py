@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagsight.functions.arrays import argmax_struct, valid_probabilities
-from tagsight.functions.hashing import unit_hash
 from tagsight.functions.paths import TAGS_PATTERN, TAGS_PREFIX_LEN, base_name_matches, item_id_from_path
 from tagsight.functions.text import split_lines
 from tagsight.operators import associations as assoc
@@ -148,28 +147,24 @@ def score_validation(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return checked
 
 
-def _replayed_batches(df: DataFrame, *key: str) -> list[tuple[int, DataFrame]]:
-    # Deliveries split into two hash batches, applied as B, A, then B again under B's batch id:
-    # the result must not depend on batch order, and replaying a batch must change nothing.
-    half = unit_hash(F.concat_ws("|", *[F.col(k).cast("string") for k in key])) < 0.5
-    return [(0, df.where(~half)), (1, df.where(half)), (0, df.where(~half))]
+def tag_file_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_id: int | None = None) -> DataFrame:
+    """Merge a delivery of tag files into a current tags table holding each item's latest tag list.
 
-
-def tag_file_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge tag-file deliveries into a current tags table holding each item's latest tag list."""
+    ``data_dir`` holds the delivery and ``out_dir`` the table. Applying a ``batch_id`` again changes nothing.
+    """
     table = VersionedTable(spark, f"{_out(spark, out_dir, 'tag_file_upsert')}/current_tags")
     files = Catalog(spark, data_dir).tag_files.where(base_name_matches("path", TAGS_PATTERN))
     deliveries = files.select(
         item_id_from_path("path", TAGS_PREFIX_LEN).alias("item_id"), "modification_time", split_lines("content").alias("tags")
     )
-    current = None
-    for batch_id, batch in _replayed_batches(deliveries, "item_id", "modification_time"):
-        current = upsert(table, batch, ["item_id"], ["modification_time"], batch_id)
-    return current
+    return upsert(table, deliveries, ["item_id"], ["modification_time"], batch_id)
 
 
-def score_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge classifier runs into a current-scores table; invalid rows go to a quarantine table."""
+def score_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_id: int | None = None) -> DataFrame:
+    """Merge a delivery of classifier runs into a current-scores table; invalid rows go to a quarantine table.
+
+    ``data_dir`` holds the delivery and ``out_dir`` the table. Applying a ``batch_id`` again changes nothing.
+    """
     out = _out(spark, out_dir, "score_upsert")
     scores = Catalog(spark, data_dir).class_scores
     valid = valid_probabilities("probabilities")
@@ -179,7 +174,4 @@ def score_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         "item_id", "model", "scored_at", best["category_id"].alias("top1"), best["score"].alias("top1_score")
     )
     table = VersionedTable(spark, f"{out}/current_scores")
-    current = None
-    for batch_id, batch in _replayed_batches(runs, "item_id", "model", "scored_at"):
-        current = upsert(table, batch, ["item_id"], ["scored_at", "model"], batch_id)
-    return current
+    return upsert(table, runs, ["item_id"], ["scored_at", "model"], batch_id)

@@ -7,7 +7,8 @@ already in the log does nothing, so replaying a batch after a failure or restart
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -23,16 +24,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def _read_if_written(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The parquet table at ``path``, or None if there is no such folder; any other error is raised."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:  # no commit yet
-            return None
+        return _read_if_written(self.spark.read.schema(_COMMIT_SCHEMA), f"{self.root}/_commits")
 
     def head(self) -> tuple[int, set[int]]:
         commits = self._commits()
@@ -66,8 +74,15 @@ def latest_by_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     return best.select(*key, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
-def upsert(table: VersionedTable, updates: DataFrame, key: list[str], order: list[str], batch_id: int) -> DataFrame:
-    """Merge ``updates`` into the table keeping the latest row per key; returns the current state."""
+def upsert(
+    table: VersionedTable, updates: DataFrame, key: list[str], order: list[str], batch_id: int | None = None
+) -> DataFrame:
+    """Merge ``updates`` into the table keeping the latest row per key; returns the current state.
+
+    A batch id that was applied before changes nothing. Without one, the updates count as a new batch.
+    """
+    if batch_id is None:
+        batch_id = max(table.head()[1], default=-1) + 1
     current = table.current()
     merged = updates if current is None else current.unionByName(updates.select(*current.columns))
     table.commit(latest_by_key(merged, key, order), batch_id)
@@ -84,7 +99,7 @@ class BatchLog:
     With ``merge`` (a function that collapses log rows without changing what readers derive from them,
     such as keeping the latest row per key), ``compact(upto)`` writes the merged rows of every batch up
     to ``upto`` as a snapshot under ``<root>_snapshots/upto=<n>``; readers then take the newest snapshot
-    at or below their batch id plus the batch folders after it, so reading cost stops growing with the
+    at or below their batch id that is listed as finished, plus the batch folders after it, so reading cost stops growing with the
     stream's history. Nothing is deleted; older folders are skipped by partition pruning.
     """
 
@@ -99,16 +114,15 @@ class BatchLog:
         df.write.mode("overwrite").parquet(f"{self.root}/batch_id={int(batch_id)}")
 
     def _read_folder(self, root: str, schema: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).option("basePath", root).parquet(root)
-        except Exception:  # nothing written yet
-            return None
+        return _read_if_written(self.spark.read.schema(schema).option("basePath", root), root)
 
     def _snapshot(self, upto: int | None) -> tuple[int, DataFrame | None]:
         snaps = self._read_folder(self.snapshots, f"{self.schema}, upto bigint")
         if snaps is None:
             return -1, None
-        marks = snaps.select("upto").distinct()
+        marks = _read_if_written(self.spark.read.schema("upto bigint"), f"{self.snapshots}_finished")
+        if marks is None:
+            return -1, None
         if upto is not None:
             marks = marks.where(F.col("upto") <= int(upto))
         newest = marks.agg(F.max("upto")).first()[0]
@@ -133,3 +147,5 @@ class BatchLog:
             return
         merged = self.merge(self.read(upto))
         merged.write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(upto)}")
+        finished = self.spark.createDataFrame([(int(upto),)], "upto bigint")
+        finished.write.mode("append").parquet(f"{self.snapshots}_finished")

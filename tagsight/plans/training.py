@@ -60,20 +60,20 @@ class ForestRun:
         self.observations = forest.with_features(obs).checkpoint(eager=True)
         labelled = feat.one_vs_rest_labels(self.observations, self.targets)
         self.train = labelled.where(F.col("part") == "train")
-        self.test = labelled.where(F.col("part") == "test")
         self._models = None
 
     @property
     def models(self):
         if self._models is None:
-            self._models = forest.fit_forests(self.train, self.targets)
+            self._models = forest.fit_forests(self.observations.where(F.col("part") == "train"), self.targets)
         return self._models
 
     def save(self, folder: str) -> dict[int, str]:
         return forest.save_models(self.models, folder)
 
     def predictions(self) -> DataFrame:
-        return forest.predict(self.models, self.test, keep=("item_id", "category_id"))
+        test = self.observations.where(F.col("part") == "test")
+        return forest.predict(self.models, test, keep=("item_id", "category_id"))
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, targets: Sequence[int] = feat.DEFAULT_TARGETS) -> DataFrame:
@@ -151,12 +151,11 @@ def cross_validated_forest(
     checkpoint_dir(spark)
     obs = feat.hash_split(feat.sparse_observations(Catalog(spark, data_dir).scored))
     obs = forest.with_features(obs.withColumn("fold", F.floor(F.col("u") * folds).cast("int"))).checkpoint(eager=True)
-    labelled = feat.one_vs_rest_labels(obs, targets)
 
     @inheritable_thread_target
     def fold_predictions(fold: int) -> DataFrame:
-        models = forest.fit_forests(labelled.where(F.col("fold") != fold), targets)
-        return forest.predict(models, labelled.where(F.col("fold") == fold), keep=("fold",))
+        models = forest.fit_forests(obs.where(F.col("fold") != fold), targets)
+        return forest.predict(models, obs.where(F.col("fold") == fold), keep=("fold",))
 
     # the folds' fits are independent distributed jobs, submitted together
     with ThreadPoolExecutor(max_workers=folds) as pool:
@@ -195,6 +194,4 @@ def forest_tag_scoring(spark: SparkSession, data_dir: str, targets: Sequence[int
         "item_id", F.lit(width).alias("size"), "indices", F.array_repeat(F.lit(1.0), F.size("indices")).alias("values")
     )
     items = forest.with_features(items)
-    t = F.explode(F.array(*[F.lit(int(x)) for x in models])).alias("target")
-    rows = items.select(t, "item_id", "features")
-    return forest.predict(models, rows, keep=("item_id",)).select("item_id", "target", "probability", "prediction")
+    return forest.predict(models, items.select("item_id", "features"), keep=("item_id",)).select("item_id", "target", "probability", "prediction")

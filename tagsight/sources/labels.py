@@ -60,5 +60,5 @@ def class_names(synsets: DataFrame, names: DataFrame) -> DataFrame:
     )
     message = F.concat(F.lit("mapped synsets without a name: "), missing.scalar())
     joined = synsets.join(names, "synset", "left")
-    checked = F.when(F.col("name").isNull(), F.raise_error(message)).otherwise(F.col("name"))
-    return joined.select("category_id", "synset", checked.alias("name"))
+    named = F.when(F.col("name").isNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    return joined.where(named).select("category_id", "synset", "name")

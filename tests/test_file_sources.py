@@ -4,7 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from tagsight.operators.inference import batch_inference, score_table
+from tagsight.plans import associations, scoring
 from tagsight.sources import files, labels
+from tagsight.sources.tables import tables_from_files
 
 
 def _write(folder, name, data: bytes):
@@ -45,3 +48,28 @@ def test_label_text_files(spark, tmp_dir):
         (1, "# synset\twords"), (2, "n00000001\tred fox, vulpes"), (3, "n00000002\tsea oak")]
     names = {r.synset: r.name for r in labels.synset_names(lines).collect()}
     assert names == {"n00000001": "red fox, vulpes", "n00000002": "sea oak"}
+
+
+def _constant_model(best: int):
+    """Loader of a made-up model that finds category ``best`` in every photo."""
+
+    def load():
+        return lambda contents: [[0.9 if i == best else 0.0 for i in range(1008)] for _ in contents]
+
+    return load
+
+
+def test_chain_from_files_with_a_supplied_model(spark, tmp_dir):
+    # made-up photos, tags and label files
+    for i in (1, 2):
+        _write(tmp_dir, f"im{i}.jpg", bytes([0xFF, 0xD8, 0xFF, i]))
+        _write(tmp_dir, f"tags{i}.txt", b"sky\nsea\n")
+    synsets = _write(tmp_dir, "synsets.txt", b"n00000001\tred fox\n")
+    classes = _write(tmp_dir, "classes.pbtxt", b'entry {\n  target_class: 7\n  target_class_string: "n00000001"\n}\n')
+    tables = tables_from_files(spark, f"{tmp_dir}/im*.jpg", f"{tmp_dir}/tags*.txt", synsets, classes)
+    photos = files.latest_versions(tables["photo_files"], "im*.jpg", prefix_len=2)
+    for best in (7, 9):
+        scored = score_table(batch_inference(photos, _constant_model(best)), "made-up")
+        rows = associations.category_tags(spark, tables | {"class_scores": scored}).collect()
+        assert [(r.category_id, r.n_pairs) for r in rows] == [(best, 4)]
+    assert [r.name for r in scoring.class_names(spark, tables).collect()] == ["red fox"]

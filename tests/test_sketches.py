@@ -49,3 +49,8 @@ def test_quantiles_within_rank_error(spark):
     r = sketches.approx_score_quantiles(df).first()
     assert r.n == 1000 and abs(r.p50 - 0.5) <= 0.01 and abs(r.p90 - 0.9) <= 0.01
     assert df.where(F.col("category_id") == 2).count() == 0
+
+
+def test_no_tags_have_no_similar_pairs(spark):
+    none = spark.createDataFrame([], "item_id string, tag_id int")
+    assert sketches.similar_tags(sketches.minhash_signatures(none)).collect() == []
