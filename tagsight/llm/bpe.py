@@ -40,7 +40,7 @@ CLOSED, LETTERS, NUMBERS, OTHERS, SPACES, PREFIX, ONE_LEFT, TWO_LEFT = range(8)
 
 BLOCK = 64
 CHUNK_CHARS = 250_000
-CACHED_PIECES = 500_000
+CACHED_PIECES = 250_000
 
 
 @lru_cache(1)

@@ -101,7 +101,7 @@ def train(texts: list[str], langs: list[str], size: int = 16, epochs: int = 6, r
     return model
 
 
-def fit(docs: DataFrame, train_on: Column, per_language: int = 1500, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
+def fit(docs: DataFrame, train_on: Column, per_language: int = 1000, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
     """Train on at most ``per_language`` texts of each language, drawn by a hash of their key.
 
     Only rows for which ``train_on`` holds and whose text and language are known count. The sample is the one thing
@@ -111,7 +111,7 @@ def fit(docs: DataFrame, train_on: Column, per_language: int = 1500, text: str =
     order = Window.partitionBy("lang").orderBy("draw", "id")
     keys = known.select(F.col(lang).alias("lang"), F.col(key).alias("id"), F.xxhash64(F.col(key), F.lit("sample")).alias("draw"))
     drawn = keys.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("id").distinct()
-    sample = known.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).join(drawn, "id", "left_semi")
+    sample = known.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).join(F.broadcast(drawn), "id", "left_semi")
     rows = sorted(map(tuple, sample.toLocalIterator()), key=lambda r: (str(r[0]), r[1]))
     if not rows:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))

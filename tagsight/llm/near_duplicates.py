@@ -51,7 +51,7 @@ def shingles(text: str | None, known: dict[bytes, int]) -> np.ndarray:
     Words are what ASCII white space separates, with A-Z in lower case.
     """
     words = (text or "").encode().lower().split()
-    if len(known) > 1_000_000:
+    if len(known) > 200_000:
         known.clear()
     for word in set(words).difference(known):
         known[word] = xxhash.xxh3_64_intdigest(word)
