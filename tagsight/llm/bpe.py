@@ -4,7 +4,7 @@ Texts are cut into pieces without a regular expression. Every code point gets a
 space, other), and every character becomes a transition function over the few states a piece can be in. Function
 composition is associative, so an array of characters is scanned in blocks: first within all blocks at once, then
 across the blocks' totals. The state before each character says whether a new piece starts there. Pieces go
-through pair merging once per worker and are looked up afterwards.
+through pair merging once per task and are looked up afterwards.
 
 Null and empty texts give no tokens. The text may be of any length; a worker needs about 20 bytes per character of
 the longest one.
@@ -15,7 +15,9 @@ from __future__ import annotations
 import base64
 import sys
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -40,7 +42,7 @@ CLOSED, LETTERS, NUMBERS, OTHERS, SPACES, PREFIX, ONE_LEFT, TWO_LEFT = range(8)
 
 BLOCK = 64
 CHUNK_CHARS = 250_000
-CACHED_PIECES = 250_000
+CACHED_PIECES = 100_000
 
 
 @lru_cache(1)
@@ -225,28 +227,9 @@ class Vocabulary:
         return self.bytes[shift + np.arange(len(shift))].tobytes()
 
 
-_loaded: dict[int, Vocabulary] = {}
-
-
-def _vocabulary(ranks) -> Vocabulary:
-    """The worker's vocabulary; one at a time is kept."""
-    if ranks.id not in _loaded:
-        _loaded.clear()
-        _loaded[ranks.id] = Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.value)})
-    return _loaded[ranks.id]
-
-
-class _Ranks:
-    """Lines of a rank file as a broadcast, with an id that workers can keep the parsed form under."""
-
-    def __init__(self, spark, path: str):
-        with open(path) as lines:
-            self.lines = spark.sparkContext.broadcast([line for line in lines if line.strip()])
-        self.id = f"{spark.sparkContext.applicationId}-{path}-{id(self.lines)}"
-
-    @property
-    def value(self) -> list[str]:
-        return self.lines.value
+def _vocabulary(lines: list[str]) -> Vocabulary:
+    """The vocabulary of a rank file's lines. Each task parses its own, so that nothing stays in an idle worker."""
+    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)})
 
 
 def _chunks(texts: pd.Series):
@@ -271,24 +254,26 @@ def encoder(spark, ranks_path: str):
     which the driver reads (a vocabulary is a few MB).
     """
     ship_package(spark)
-    ranks = _Ranks(spark, ranks_path)
+    with open(ranks_path) as lines:
+        ranks = spark.sparkContext.broadcast([line for line in lines if line.strip()])
 
     @F.pandas_udf("ids binary, offsets binary")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        vocabulary, ids, offsets = _vocabulary(ranks), [], []
-        for chunk in _chunks(texts):
-            starts = iter(piece_starts(full) if (full := [t for t in chunk if t]) else [])
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        vocabulary = _vocabulary(ranks.value)
+        for chunk in chain.from_iterable(map(_chunks, batches)):
+            starts, ids, offsets = iter(piece_starts(full) if (full := [t for t in chunk if t]) else []), [], []
             for text in chunk:
                 packed = vocabulary.encode(text, next(starts)) if text else b""
                 ids.append(packed)
                 offsets.append(vocabulary.offsets(np.frombuffer(packed, "<u4").astype(np.int64)).astype("<u4").tobytes())
-        return pd.DataFrame({"ids": ids, "offsets": offsets})
+            yield pd.DataFrame({"ids": ids, "offsets": offsets})
 
     @F.pandas_udf("binary")
-    def decode(encoded: pd.DataFrame) -> pd.Series:
-        vocabulary = _vocabulary(ranks)
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        vocabulary = _vocabulary(ranks.value)
         unpack = lambda packed: np.frombuffer(packed, "<u4").astype(np.int64)
-        return pd.Series([vocabulary.decode(unpack(i), unpack(o)) for i, o in zip(encoded.ids, encoded.offsets)], dtype=object)
+        for encoded in batches:
+            yield pd.Series([vocabulary.decode(unpack(i), unpack(o)) for i, o in zip(encoded.ids, encoded.offsets)], dtype=object)
 
     return encode, decode
 

@@ -52,7 +52,9 @@ class LanguageModel:
     least_confidence: float = 0.0
 
     def probabilities(self, buckets: np.ndarray) -> np.ndarray:
-        logits = (self.weights.take(buckets, axis=0).mean(0) if len(buckets) else 0) + self.bias
+        # long texts in parts, as each n-gram takes a row of weights
+        sums = sum(self.weights.take(buckets[i : i + 65_536], axis=0).sum(0) for i in range(0, len(buckets), 65_536))
+        logits = sums / max(1, len(buckets)) + self.bias
         logits = (logits - logits.max()) / self.temperature
         return np.exp(logits) / np.exp(logits).sum()
 
