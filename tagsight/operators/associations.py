@@ -143,31 +143,36 @@ def association_weights(confident: DataFrame) -> DataFrame:
 def tag_suggestions(scored: DataFrame, weights: DataFrame, min_score: float = CATEGORY_TO_TAGS_MIN_SCORE, k: int = 5) -> DataFrame:
     """(item_id, rank, tag_id, score): tags that go with an item's confident categories and it lacks.
 
-    The weights are bounded by vocabulary size times category count and join on category_id.
+    The weights are bounded by vocabulary size times category count and are broadcast, so each item's rows stay together
+    however many items share a category.
     """
     cats = (
         scored.select("item_id", "tag_ids", F.inline("top"))
         .where(F.col("score") > F.lit(float(min_score)))
         .select("item_id", "tag_ids", "category_id", F.col("score").alias("cat_score"))
     )
-    cand = cats.join(weights, "category_id").where(~F.array_contains("tag_ids", F.col("tag_id")))
+    cand = cats.join(F.broadcast(weights), "category_id").where(~F.array_contains("tag_ids", F.col("tag_id")))
     summed = cand.groupBy("item_id", "tag_id").agg(F.sum(F.col("cat_score") * F.col("w")).alias("score"))
     w = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc("tag_id"))
     ranked = summed.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("item_id", "rank", "tag_id", F.col("score").cast("double"))
 
 
-def category_from_tags(encoded: DataFrame, tag_lists: DataFrame, actual: DataFrame) -> DataFrame:
+def tag_votes(pairs: DataFrame, min_pairs: int = MIN_PAIRS) -> DataFrame:
+    """(tag_id, category_id, v): the summed scores of each tag and category, for tags with more than ``min_pairs`` pairs."""
+    sums = pairs.groupBy("tag_id", "category_id").agg(F.sum("score").alias("v"), F.count("*").alias("n"))
+    listed = sums.withColumn("n_pairs", F.sum("n").over(Window.partitionBy("tag_id"))).where(F.col("n_pairs") > min_pairs)
+    return listed.select("tag_id", "category_id", "v")
+
+
+def category_from_tags(encoded: DataFrame, votes: DataFrame, actual: DataFrame) -> DataFrame:
     """(item_id, guessed, votes, actual_top1): the category an item's tags vote for.
 
-    Every tag occurrence votes with the (category, score) pairs of its tag-to-categories list.
-    The votes are the long form of the lists, joined on tag_id.
+    Every tag occurrence votes with its tag's row of ``votes`` for each category. Vocabulary size times category count
+    bounds the votes; they are broadcast, so a tag on a third of all items moves none of them.
     """
-    votes_by_tag = tag_lists.select("tag_id", F.inline("pairs")).groupBy("tag_id", "category_id").agg(
-        F.sum("score").alias("v")
-    )
     occ = encoded.where(F.size("tag_ids") > 0).select("item_id", F.explode("tag_ids").alias("tag_id"))
-    totals = occ.join(votes_by_tag, "tag_id").groupBy("item_id", "category_id").agg(F.sum("v").alias("votes"))
+    totals = occ.join(F.broadcast(votes), "tag_id").groupBy("item_id", "category_id").agg(F.sum("v").alias("votes"))
     best = totals.groupBy("item_id").agg(F.max(F.struct("votes", (-F.col("category_id")).alias("neg"))).alias("_b"))
     guessed = best.select("item_id", (-F.col("_b.neg")).cast("int").alias("guessed"), F.col("_b.votes").alias("votes"))
     return guessed.join(actual.select("item_id", F.col("top1").alias("actual_top1")), "item_id", "left")

@@ -41,14 +41,16 @@ def tag_vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     return top.select(rank.cast("int").alias("tag_id"), "tag", "n")
 
 
-def encode_tags(tags: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def encode_tags(tags: DataFrame, vocabulary: DataFrame, bounded: bool = True) -> DataFrame:
     """(item_id, path, tag_ids): vocabulary ids of each file's tags in line order.
 
     Unknown tags are dropped and repeats kept; a file with no known tag gives an empty list.
     ``tags`` comes from ``explode_tags(..., keep_empty=True)``. The vocabulary is bounded by its size
-    parameter and is broadcast; the grouping reuses the item-id partitioning of the tag files.
+    parameter and is broadcast; the grouping reuses the item-id partitioning of the tag files. A vocabulary that isn't
+    ``bounded``, as with many spellings of a tag, is broadcast only if Spark finds it small.
     """
-    vocab = F.broadcast(vocabulary.select("tag", "tag_id"))
+    vocab = vocabulary.select("tag", "tag_id")
+    vocab = F.broadcast(vocab) if bounded else vocab
     known = tags.join(vocab, "tag", "left")
     entry = F.when(F.col("tag_id").isNotNull(), F.struct("pos", "tag_id"))
     grouped = known.groupBy("item_id", "path").agg(F.array_sort(F.collect_list(entry)).alias("_e"))

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagsight.operators import associations as assoc
+from tagsight.operators.rules import tag_set_rules as mine_rules
 from tagsight.plans.catalog import Catalog
+from tagsight.plans.tables import write_table
+from tagsight.session import work_path
 
 
 def tag_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +76,7 @@ def category_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
     cat = Catalog(spark, data_dir)
     pairs = assoc.tag_category_pairs(cat.scored, assoc.TAG_TO_CATEGORIES_MIN_SCORE)
-    lists = assoc.tag_categories(pairs)
-    return assoc.category_from_tags(cat.encoded, lists, latest_scores(cat.class_scores))
+    return assoc.category_from_tags(cat.encoded, assoc.tag_votes(pairs), latest_scores(cat.class_scores))
 
 
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +108,15 @@ def tag_category_pairs_long(
     pairs = assoc.tag_category_pairs(Catalog(spark, data_dir).scored, min_score)
     listed = assoc.pairs_of_frequent_keys(pairs, "tag_id", min_pairs)
     return listed.select("tag_id", "category_id", "score", "item_id", "tag_pos")
+
+
+def tag_set_rules(
+    spark: SparkSession, data_dir: str, min_support: int = 3, min_share: float = 0.001, min_confidence: float = 0.5
+) -> DataFrame:
+    """Sets of tags that together point to a category scoring above 0.2 on most of their photos."""
+    seen = F.filter("top", lambda c: c["score"] > assoc.TAG_TO_CATEGORIES_MIN_SCORE)
+    baskets = Catalog(spark, data_dir).scored.dropDuplicates(["item_id"]).select(
+        F.array_distinct("tag_ids").alias("tag_ids"), F.transform(seen, lambda c: c["category_id"]).alias("category_ids")
+    )
+    baskets = write_table(baskets, f"{work_path(spark, 'tag_set_rules')}/baskets")  # mining reads them several times
+    return mine_rules(baskets, min_support, min_share, min_confidence)

@@ -17,6 +17,8 @@ from tagsight.operators import associations as assoc
 from tagsight.operators import features as feat
 from tagsight.operators import scores as score_ops
 from tagsight.operators import validation
+from tagsight.operators.spelling import merged_spellings
+from tagsight.operators.tags import encode_tags, tag_vocabulary
 from tagsight.plans.catalog import Catalog
 from tagsight.plans.tables import VersionedTable, upsert, write_table
 from tagsight.plans.training import ForestRun, model_report
@@ -50,6 +52,23 @@ def tag_vocabulary_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(cat.vocabulary, f"{_out(spark, out_dir, 'tag_vocabulary')}/vocabulary")
 
 
+def tag_spelling_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 1000) -> DataFrame:
+    """Each distinct tag line with its merged tag's usual spelling, count and vocabulary id.
+
+    Written below ``out_dir``: the merged ``vocabulary``, every file's tags as merged ids (``encoded_tags``), and the tag
+    lines that aren't valid UTF-8 (``invalid_lines``).
+    """
+    out, cat = _out(spark, out_dir, "tag_spelling_merge"), Catalog(spark, data_dir)
+    spellings = write_table(merged_spellings(cat.tag_counts), f"{out}/spellings")
+    merged = spellings.select(F.col("canonical").alias("tag"), F.col("n_merged").alias("n")).distinct()
+    vocabulary = write_table(tag_vocabulary(merged, size), f"{out}/vocabulary")
+    ids = F.broadcast(vocabulary.select(F.col("tag").alias("canonical"), "tag_id"))
+    coded = spellings.join(ids, "canonical", "left").select("tag", "n", "canonical", "n_merged", "tag_id")
+    write_table(encode_tags(cat.tags, coded.where("tag_id IS NOT NULL"), bounded=False), f"{out}/encoded_tags")
+    write_table(cat.tags.where(~F.is_valid_utf8("tag")), f"{out}/invalid_lines")
+    return coded
+
+
 def _written_catalog(spark: SparkSession, data_dir: str, out: str) -> tuple[Catalog, DataFrame]:
     cat = Catalog(spark, data_dir)
     vocab = write_table(cat.vocabulary, f"{out}/vocabulary")

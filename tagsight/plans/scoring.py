@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagsight.functions.arrays import valid_probabilities
+from tagsight.functions.paths import PHOTO_PATTERN, PHOTO_PREFIX_LEN
 from tagsight.operators import scores as score_ops
+from tagsight.operators.reports import is_jpeg
 from tagsight.plans.catalog import Catalog
+from tagsight.sources.files import latest_versions, with_content
 
 
 def join_images_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +78,32 @@ def batch_inference(spark: SparkSession, data_dir: str, loader) -> DataFrame:
 
     Untagged photos are dropped before scoring; bytes are read only for the photos that are scored.
     """
-    from tagsight.functions.paths import PHOTO_PATTERN, PHOTO_PREFIX_LEN
     from tagsight.operators.inference import batch_inference as infer
-    from tagsight.sources.files import latest_versions
 
     cat = Catalog(spark, data_dir)
-    content = latest_versions(cat.photo_files, PHOTO_PATTERN, columns=("content",), prefix_len=PHOTO_PREFIX_LEN)
-    items = cat.tagged.select("item_id", "path").join(content.select("item_id", "path", "content"), ["item_id", "path"])
-    return infer(items, loader, keep=("item_id", "path"))
+    versions = cat.photos.select("item_id", "path", "modification_time")
+    wanted = cat.tagged.select("item_id", "path").join(versions, ["item_id", "path"])
+    return infer(with_content(wanted, cat.photo_files), loader, keep=("item_id", "path"))
+
+
+def scoring_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, item_id, reason, copy_from, needs_run) for tagged photos whose current bytes have no valid score.
+
+    ``copy_from`` is an item with the same bytes and an up-to-date score. Without one, the first path of each distinct
+    content needs a run. Bytes are hashed in the scan, and only digests are compared.
+    """
+    cat = Catalog(spark, data_dir)
+    digests = cat.photo_files.withColumn("digest", F.sha2("content", 256)).withColumn("readable", is_jpeg("content"))
+    photos = latest_versions(digests, PHOTO_PATTERN, ("digest", "readable"), PHOTO_PREFIX_LEN).where("readable")
+    valid_at = F.when(valid_probabilities("probabilities"), F.col("scored_at"))
+    runs = cat.class_scores.groupBy("item_id").agg(F.max(valid_at).alias("valid_at"), F.lit(True).alias("known"))
+    state = photos.join(runs, "item_id", "left")
+    current = F.coalesce(F.col("valid_at") >= F.col("modification_time"), F.lit(False))
+    tagged = cat.encoded.where(F.size("tag_ids") > 0).select("item_id")
+    listed = state.where(~current).join(tagged, "item_id", "left_semi")
+    sources = state.where(current).groupBy("digest").agg(F.min("item_id").alias("copy_from"))
+    firsts = listed.groupBy("digest").agg(F.min("path").alias("first_path"))
+    reason = F.when(F.col("known").isNull(), "never_scored").when(F.col("valid_at").isNull(), "invalid").otherwise("outdated")
+    needs_run = F.col("copy_from").isNull() & (F.col("path") == F.col("first_path"))
+    both = listed.join(firsts.join(sources, "digest", "left"), "digest")
+    return both.select("path", "item_id", reason.alias("reason"), "copy_from", needs_run.alias("needs_run"))

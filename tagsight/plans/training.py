@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagsight.operators import features as feat
-from tagsight.operators import forest, metrics
+from tagsight.operators import forest, metrics, tag_model
+from tagsight.operators.associations import CATEGORY_TO_TAGS_MIN_SCORE
 from tagsight.plans.catalog import Catalog
+from tagsight.plans.tables import write_table
 from tagsight.session import checkpoint_dir, work_path
 
 
@@ -195,3 +197,30 @@ def forest_tag_scoring(spark: SparkSession, data_dir: str, targets: Sequence[int
     )
     items = forest.with_features(items)
     return forest.predict(models, items.select("item_id", "features"), keep=("item_id",)).select("item_id", "target", "probability", "prediction")
+
+
+def tags_to_category_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_items: int = 3) -> DataFrame:
+    """Train one model that names a photo's category from its tags, and apply it to the test photos.
+
+    The label is an item's best category if its score is confident; labels with at most ``min_items`` items are left out.
+    The model, its categories, and the test items and right predictions of each category are written below ``out_dir``.
+    """
+    out, cat = out_dir or work_path(spark, "tags_to_category_model"), Catalog(spark, data_dir)
+    best = F.col("top")[0]
+    items = cat.scored.dropDuplicates(["item_id"]).where(best["score"] > CATEGORY_TO_TAGS_MIN_SCORE)
+    items = feat.hash_split(items.select("item_id", "tag_ids", best["category_id"].alias("category_id")), by_item=True)
+    items = write_table(items, f"{out}/items")
+    usual = items.groupBy("category_id").agg(F.count("*").alias("n")).where(F.col("n") > min_items)
+    items = tag_model.with_tag_vector(items.join(F.broadcast(usual), "category_id", "left_semi"), cat.vocabulary_size)
+    fitted = tag_model.fit_tag_model(items.where(F.col("part") == "train"))
+    if fitted is None:
+        return spark.createDataFrame([], "item_id string, category_id int, predicted int, probability double, baseline int")
+    model, categories, baseline = fitted
+    model.write().overwrite().save(f"{out}/model")
+    write_table(spark.createDataFrame(list(enumerate(categories)), "label int, category_id int"), f"{out}/categories")
+    named = tag_model.name_categories(model, categories, items.where(F.col("part") == "test"))
+    rows = named.select("item_id", "category_id", "predicted", "probability", F.lit(baseline).alias("baseline"))
+    rows = write_table(rows, f"{out}/predictions")
+    right = F.count_if(F.col("predicted") == F.col("category_id"))
+    write_table(rows.groupBy("category_id").agg(F.count("*").alias("n_test"), right.alias("n_right")), f"{out}/report")
+    return rows

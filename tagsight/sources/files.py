@@ -60,9 +60,19 @@ def latest_versions(
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
+def with_content(versions: DataFrame, listing: DataFrame) -> DataFrame:
+    """Adds the bytes of chosen file ``versions`` (path, modification_time, ...); copies count once.
+
+    Versions are chosen from narrow columns, so the bytes of all other files are dropped at the join, which needs no
+    shuffle of the listing while the chosen versions are few enough to be broadcast.
+    """
+    key = ["path", "modification_time"]
+    return versions.join(listing.select(*key, "content"), key).dropDuplicates(key)
+
+
 def scan_files(listing: DataFrame, pattern: str) -> DataFrame:
     """Latest version of every file whose base name matches ``pattern``: (path, content)."""
-    return latest_versions(listing, pattern, columns=("content",)).select("path", "content")
+    return with_content(latest_versions(listing, pattern, columns=()), listing).select("path", "content")
 
 
 def scan_images(listing: DataFrame, pattern: str = PHOTO_PATTERN) -> DataFrame:

@@ -44,9 +44,9 @@ def test_tag_suggestions_brute_force(cat):
 
 
 def test_category_from_tags_brute_force(cat):
-    lists = assoc.tag_categories(cat.pairs)
+    lists, votes = assoc.tag_categories(cat.pairs), assoc.tag_votes(cat.pairs)
     by_tag = {r.tag_id: [(p.category_id, p.score) for p in r.pairs] for r in lists.collect()}
-    got = {r.item_id: (r.guessed, r.votes, r.actual_top1) for r in assoc.category_from_tags(cat.encoded, lists, latest_scores(cat.class_scores)).collect()}
+    got = {r.item_id: (r.guessed, r.votes, r.actual_top1) for r in assoc.category_from_tags(cat.encoded, votes, latest_scores(cat.class_scores)).collect()}
     actual = {r.item_id: r.top1 for r in latest_scores(cat.class_scores).collect()}
     expected = {}
     for r in cat.encoded.collect():
