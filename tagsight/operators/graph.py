@@ -35,19 +35,24 @@ def _both_directions(edges: DataFrame, weight: str | None = None) -> DataFrame:
     return fwd.unionByName(back)
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node of ``links`` (u, v) is either a centre ``v`` or linked to one centre only."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("up")).unionByName(links.select(F.col("v").alias("node"), F.lit(0).alias("up")))
+    roles = ends.groupBy("node").agg(F.sum("up").alias("centres"), F.min("up").alias("only_up"))
+    return roles.where((F.col("centres") > 1) | ((F.col("centres") > 0) & (F.col("only_up") == 0))).isEmpty()
+
+
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """(node, label): the smallest node that each node of undirected ``edges`` (src, dst) can reach.
 
     Every round links each node's larger neighbours, and then its smaller ones, to the smallest node next to it. Paths
     shrink by a constant factor, so long chains take a number of rounds that grows with the logarithm of their length.
-    The loop ends when a round changes nothing. Self-loops and repeated edges don't matter.
+    The loop ends when every component is a star around its smallest node. Self-loops and repeated edges don't matter.
     """
     checkpoint_dir(edges.sparkSession)
     high, low = F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
     links = edges.where(F.col("src") != F.col("dst")).select(high, low).distinct().checkpoint()
-    state = None
-    while (now := links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()) != state:
-        state = now
+    while not _are_stars(links):
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         upper = both.where(F.col("v") > F.col("u")).join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()

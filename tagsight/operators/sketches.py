@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagsight.functions.text import from_latin1
 from tagsight.functions.time import utc_month
 
 # MinHash signature length and LSH band height (128 bands of 4 rows): a pair with Jaccard 0.6 misses every
@@ -21,14 +24,19 @@ def approx_distinct_tags_monthly(tags: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
-def heavy_hitters(counts: DataFrame, share: float = 0.001) -> DataFrame:
-    """(tag, est_n): tags with at least ``share`` of all occurrences.
+def heavy_hitters(tags: DataFrame, share: float = 0.001) -> DataFrame:
+    """(tag, est_n): tags with at least ``share`` of all occurrences, from one pass with a frequent-items sketch.
 
-    Counts come from a map-side-combined aggregation, so each task holds one counter per distinct tag
-    it sees and a tag on a third of all files is one row per task; est_n is exact.
+    ``est_n`` is never below the true count and exceeds it by at most a tenth of the wanted share, so no tag with less
+    than nine tenths of that share appears. The sketch's size follows from ``share`` alone. It holds each tag's bytes
+    as Latin-1 characters, which keeps tags apart that aren't valid UTF-8.
     """
-    total = counts.agg(F.sum("n")).scalar()
-    return counts.where(F.col("n") >= F.lit(share) * total).select("tag", F.col("n").alias("est_n"))
+    # The error is at most 3.5 / tracked of all occurrences; fewer than 1.2 / share tags can reach nine tenths of it.
+    tracked, most = math.ceil(35 / share), math.ceil(1.2 / share)
+    pieces = tags.where(F.col("tag").isNotNull()).select(F.decode(F.col("tag").cast("binary"), "ISO-8859-1").alias("piece"))
+    found = pieces.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(piece, {most}, {tracked})").alias("top"))
+    counted = found.select("total", F.inline("top").alias("piece", "est_n"))
+    return counted.where(F.col("est_n") >= share * F.col("total")).select(from_latin1("piece").alias("tag"), "est_n")
 
 
 def approx_score_quantiles(exploded: DataFrame, min_rows: int = 10, accuracy: int = 10000) -> DataFrame:

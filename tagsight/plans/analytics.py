@@ -75,7 +75,7 @@ def approx_distinct_tags_monthly(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_tag_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Tags making up at least ``share`` of all occurrences."""
-    return sketches.heavy_hitters(Catalog(spark, data_dir).tag_counts, share)
+    return sketches.heavy_hitters(Catalog(spark, data_dir).tags, share)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

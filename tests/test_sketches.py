@@ -25,11 +25,18 @@ def test_similar_tags_against_exact_jaccard(spark):
                     assert (a, b) not in got
 
 
-def test_heavy_hitters_are_exact(spark):
-    counts = spark.createDataFrame([("featured", 3000), ("sky", 5), ("rare", 1)] + [(f"t{i}", 2) for i in range(500)], "tag string, n bigint")
-    total = 3000 + 5 + 1 + 1000
-    got = {r.tag: r.est_n for r in sketches.heavy_hitters(counts).collect()}
-    assert got == {t: n for t, n in [("featured", 3000), ("sky", 5)] if n >= 0.001 * total}
+def test_heavy_hitters_within_bounds(spark):
+    # made-up tags: a few frequent ones among 120,000 that occur once, more than the sketch can track
+    frequent = {"featured": 30_000, "sky": 400, "nearly": 140, "rare": 20}
+    rows = spark.createDataFrame([(t, n) for t, n in frequent.items()], "tag string, n int")
+    repeated = rows.select("tag", F.explode(F.expr("sequence(1, n)"))).select("tag")
+    once = spark.range(120_000).select(F.concat(F.lit("once"), "id").alias("tag"))
+    tags = repeated.unionByName(once).repartition(6).unionByName(spark.createDataFrame([(None,)], "tag string"))
+    total = 120_000 + sum(frequent.values())
+    got = {r.tag: r.est_n for r in sketches.heavy_hitters(tags).collect()}
+    assert {t for t, n in frequent.items() if n >= 0.001 * total} <= set(got)
+    assert all(0.0009 * total <= frequent.get(t, 1) <= n <= frequent.get(t, 1) + 0.0001 * total for t, n in got.items())
+    assert sketches.heavy_hitters(tags.limit(0)).collect() == []
 
 
 def test_approx_distinct_per_month(spark):
