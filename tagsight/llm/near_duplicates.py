@@ -183,8 +183,7 @@ def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
     full = texts.select(sketch(F.col("text"), full=True).alias("s")).select("s.key", "s.signature", "s.shingles")
     full = written(full.withColumn("mark", F.xxhash64("key")), "sets")
 
-    edges = _linked(buckets, full).checkpoint()
-    label = smallest_reachable(edges).withColumnRenamed("node", "key")
+    label = smallest_reachable(_linked(buckets, full)).withColumnRenamed("node", "key")
     ids = classes.where(F.col("copies") > 1).select("key", "id", F.col("key").alias("label"))
     grown = classes.join(label, "key").select("key", "id", "label")
     groups = ids.join(label, "key", "left_anti").unionByName(grown)
@@ -196,7 +195,7 @@ def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
 
 
 def _linked(buckets: DataFrame, full: DataFrame) -> DataFrame:
-    """(src, dst) from all buckets. Members of a bucket are dealt to parts, and every two parts meet in one tile."""
+    """(src, dst) from all buckets, some repeated. Members of a bucket are dealt to parts, and every two parts meet in one tile."""
     parts = F.ceil(F.col("members") / TILE).cast("int")
     own = F.pmod(F.xxhash64("mark", "band"), parts).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.greatest(parts - 2, F.lit(0))))
@@ -211,7 +210,7 @@ def _linked(buckets: DataFrame, full: DataFrame) -> DataFrame:
         found = links(list(rows.key), signatures, [np.frombuffer(s, np.uint64) for s in rows.shingles])
         return pd.DataFrame(found, columns=["src", "dst"])
 
-    return members.groupBy("band", "tile").applyInPandas(search, "src binary, dst binary").distinct()
+    return members.groupBy("band", "tile").applyInPandas(search, "src binary, dst binary")
 
 
 def first_of_each_group(docs: DataFrame, work: str) -> DataFrame:
