@@ -10,6 +10,7 @@ from tagsight.plans import analytics, associations, duckdb_sql, jobs, scoring, t
 CASES = {
     "tag_counts": (vocabulary.tag_counts, duckdb_sql.TAG_COUNTS),
     "tag_vocabulary": (vocabulary.tag_vocabulary, duckdb_sql.TAG_VOCABULARY),
+    "tag_vocabulary_job": (jobs.tag_vocabulary_job, duckdb_sql.TAG_VOCABULARY),
     "explode_tags": (vocabulary.explode_tags, duckdb_sql.EXPLODE_TAGS),
     "encode_tags": (vocabulary.encode_tags, duckdb_sql.ENCODE_TAGS),
     "tag_rank_frequency": (vocabulary.tag_rank_frequency, duckdb_sql.TAG_RANK_FREQUENCY),
