@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagsight.functions.paths import PHOTO_PATTERN, PHOTO_PREFIX_LEN, TAGS_PATTERN, TAGS_PREFIX_LEN
 from tagsight.operators import associations, items, scores, tags
+from tagsight.plans.tables import latest_by_key
 from tagsight.sources import labels
 from tagsight.sources.files import latest_versions
 from tagsight.sources.tables import TableSet
@@ -71,7 +72,9 @@ class Catalog:
 
     @cached_property
     def encoded(self) -> DataFrame:
-        return tags.encode_tags(self.tags, self.vocabulary)
+        """(item_id, path, tag_ids), one row per item: of several paths with one id, the latest file counts."""
+        files = latest_by_key(self.tag_file_versions, ["item_id"], ["modification_time", "path"])
+        return tags.encode_tags(tags.explode_tags(files, keep_empty=True), self.vocabulary)
 
     # photos and scores
     @cached_property

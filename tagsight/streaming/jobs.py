@@ -231,7 +231,7 @@ class ItemState:
             return latest_by_key(rows, key, order)
 
         photos = current(self.photos, ["path"], ["modification_time"])
-        tags = current(self.tags, ["path"], ["modification_time"])
+        tags = current(self.tags, ["item_id"], ["modification_time", "path"])
         if self.static_top is not None:
             scores = self.static_top.join(items, "item_id", "left_semi")
         else:

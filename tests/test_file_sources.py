@@ -1,11 +1,13 @@
 """Files written to a folder read back through the file and label readers equal their source rows."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from tagsight.operators.inference import batch_inference, score_table
 from tagsight.plans import associations, scoring
+from tagsight.plans.catalog import Catalog
 from tagsight.sources import files, labels
 from tagsight.sources.tables import tables_from_files
 
@@ -73,3 +75,14 @@ def test_chain_from_files_with_a_supplied_model(spark, tmp_dir):
         rows = associations.category_tags(spark, tables | {"class_scores": scored}).collect()
         assert [(r.category_id, r.n_pairs) for r in rows] == [(best, 4)]
     assert [r.name for r in scoring.class_names(spark, tables).collect()] == ["red fox"]
+
+
+def test_latest_of_several_tag_files_of_an_item_counts(spark):
+    rows = [
+        ("/t/tags5.txt", dt.datetime(2026, 1, 2), 4, b"a\r\nb"),
+        ("/t/tags5.old.txt", dt.datetime(2026, 1, 1), 1, b"a"),
+        ("/t/tags6.txt", dt.datetime(2026, 1, 1), 1, b"b"),
+    ]
+    catalog = Catalog(spark, "unused")
+    catalog.tag_files = spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint, content binary")
+    assert sorted((r.item_id, r.tag_ids) for r in catalog.encoded.collect()) == [("5", [0, 1]), ("6", [1])]
