@@ -29,6 +29,15 @@ class Rule:
     least: int = 1
 
 
+# A private key from its heading to its END line. If that is missing: header fields, lines of base64, and a last short
+# line unless it reads like prose. Repeated groups are possessive, as others take stack for every repetition.
+KEY_GAP = r"(?:\\[nrt]|[^\w-])*+"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----)[\s\S])*+-{5,}END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{KEY_GAP}[A-Z][A-Za-z]*-[A-Z][A-Za-z]*:\x20*[\w,-]+)*+(?:{KEY_GAP}[A-Za-z0-9+/]{{24,}}+={{0,2}})*+"
+    r"(?:(?:\\[nrt]|\s)*+(?![A-Z]?[a-z]*\x20+\w)[A-Za-z0-9+/]++={0,2})?)"
+)
+
 RULES = [
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
@@ -39,7 +48,7 @@ RULES = [
     Rule("maps", r"AIza[A-Za-z0-9_-]+", 0, 39),
     Rule("payment", r"sk_live_[A-Za-z0-9]+", 0, 24),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("private_key", PRIVATE_KEY),
 ]
 MOST_STRINGS = 64
 

@@ -53,6 +53,34 @@ def test_secret_places_and_masks(spark):
     assert secret_scan.redact_secrets(docs).columns == docs.columns
 
 
+def test_private_keys_are_masked_whole(spark):
+    # The keys are random characters, made up for this test.
+    rng = np.random.default_rng(8)
+    lines = ["".join(rng.choice(list("ABCDEFGHIJKLMabcdefghijklm0123456789+/"), n)) for n in [64] * 12 + [18]]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF\n"
+    body = "\n".join(lines) + "=="
+    keys = [
+        f"{begin}\n{body}\n{end}",
+        f"{begin}\n{fields}\n{body}\n{end}",
+        "\\n".join([begin, *lines, end]),
+        "\n-".join([begin, *lines, end]),
+        " ".join([begin, *lines, end]),
+        f"{begin}\n{body}",
+        f"{begin}\r\n{fields}\r\n{body}",
+        "\\n".join([begin, *lines]),
+        f"{begin}\n{lines[0][:9]}",
+        f"{begin}\n" + "\n".join(lines[:12] * 4000),
+        f"{begin}\n" + "\n".join(lines[:12] * 4000) + f"\n{end}",
+    ]
+    after = "\n\nThe text goes on."
+    prose = [f"A file with {begin} is a key.", f"{begin}\n{body}\n-----BEGIN CERTIFICATE-----\nabc"]
+    docs = _docs(spark, [f"Before {key}{after}" for key in keys] + [f"{keys[0]} and {keys[5]}"] + prose)
+    masked = [r.text for r in secret_scan.redact_secrets(docs).orderBy("doc_id").collect()]
+    assert masked[: len(keys)] == [f"Before [secret]{after}"] * len(keys)
+    assert masked[len(keys) :] == ["[secret] and [secret]", "A file with [secret] is a key.", "[secret]\n-----BEGIN CERTIFICATE-----\nabc"]
+
+
 def test_trigram_queries_are_mandatory():
     assert secret_scan.trigram_query("[0-9a-f]+") == []
     assert secret_scan.trigram_query("AKIA[A-Z0-9]+") == [[["aki", "kia"]]]
