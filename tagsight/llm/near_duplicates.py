@@ -163,14 +163,27 @@ def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
     Without an id, a row is kept only if nothing with an id is linked with it. Sketches of all documents, classes of equal
     sets, and buckets and full sets of the candidates are written below ``work``.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    sketches, groups = _grouped(docs.select("doc_id", "text"), work)
+    lowest = groups.groupBy("label").agg(F.min("id").alias("component"))
+    component = groups.join(lowest, "label").select("key", "component")
+    own = F.coalesce("component", "doc_id").alias("component_id")
+    joined = sketches.join(component, "key", "left").select("doc_id", F.col("n").alias("n_shingles"), own)
+    return joined.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
 
-    def written(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
+def _grouped(docs: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """Each row's sketch, with the columns of ``docs`` but the text, and (key, id, label) for the classes in groups.
 
-    sketches = written(docs.select("doc_id", sketch(F.col("text")).alias("s")).select("doc_id", "s.*"), "sketches")
+    A class is in a group if it has several rows or is linked with another class.
+    """
+    ship_package(docs.sparkSession)
+    written = lambda rows, name: _written(rows, f"{work}/{name}")
+    sketches = written(docs.withColumn("s", sketch(F.col("text"))).drop("text").select("*", "s.*").drop("s"), "sketches")
     sets = sketches.where(F.col("n") > 0)
     classes = sets.groupBy("key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     classes = written(classes.withColumn("mark", F.xxhash64("key")), "classes")
@@ -186,12 +199,7 @@ def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
     label = smallest_reachable(_linked(buckets, full)).withColumnRenamed("node", "key")
     ids = classes.where(F.col("copies") > 1).select("key", "id", F.col("key").alias("label"))
     grown = classes.join(label, "key").select("key", "id", "label")
-    groups = ids.join(label, "key", "left_anti").unionByName(grown)
-    lowest = groups.groupBy("label").agg(F.min("id").alias("component"))
-    component = groups.join(lowest, "label").select("key", "component")
-    own = F.coalesce("component", "doc_id").alias("component_id")
-    joined = sketches.join(component, "key", "left").select("doc_id", F.col("n").alias("n_shingles"), own)
-    return joined.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return sketches, ids.join(label, "key", "left_anti").unionByName(grown)
 
 
 def _linked(buckets: DataFrame, full: DataFrame) -> DataFrame:
@@ -214,6 +222,25 @@ def _linked(buckets: DataFrame, full: DataFrame) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame, work: str) -> DataFrame:
-    """``docs`` without the documents that are near-duplicates of one with a smaller id."""
-    dropped = near_duplicates(docs, work).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    """``docs`` with one row of every group of near-duplicates: one with the smallest id, or without id if none has one.
+
+    Rows are told apart by id and text, so ids may repeat or be null. Of rows that agree in both, any one stays. Texts that
+    are null or have no words are in no group and all stay.
+    """
+    digest = F.md5(F.col("text").cast("binary"))
+    sketches, groups = _grouped(docs.select("doc_id", "text", digest.alias("digest")), work)
+    row = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "digest").alias("row")
+    rows = sketches.join(groups.select("key", "label"), "key").select("label", row)
+    first = rows.groupBy("label").agg(F.min("row").alias("first"))
+    texts = rows.groupBy("label", "row").count().join(first, "label").withColumn("stays", F.col("row") == F.col("first"))
+    spare = texts.where(~F.col("stays") | (F.col("count") > 1)).select(F.col("row.doc_id").alias("spare_id"), F.col("row.digest").alias("spare_digest"), "stays")
+    spare = _written(spare, f"{work}/spare")
+
+    same = F.col("doc_id").eqNullSafe(F.col("spare_id")) & (digest == F.col("spare_digest"))
+    single = docs.join(spare, same, "left_anti")
+    repeated = spare.where("stays")
+    count = repeated.count()
+    if not count:
+        return single
+    once = docs.join(F.broadcast(repeated) if count <= BROADCAST_IDS else repeated, same)
+    return single.unionByName(once.dropDuplicates(["spare_id", "spare_digest"]).select(docs.columns))

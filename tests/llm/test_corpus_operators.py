@@ -120,6 +120,20 @@ def test_large_buckets_are_searched_in_tiles(spark, tmp_dir, words, monkeypatch)
     assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
 
 
+def test_one_row_of_each_group_stays(spark, tmp_dir, words):
+    a, b, c, d, e, f, g = (" ".join(words[i * 100 : i * 100 + 100]) for i in range(7))
+    single = [(1, a), (2, b), (5, c), (None, d), (None, e), (8, None), (8, None), (None, "")]
+    spare = [(None, a), (5, b + " end"), (9, a + " end")]
+    equal = [(7, f), (7, f), (None, g), (None, g), (None, g)]
+    docs = spark.createDataFrame([(t, i, {"k": 1}) for i, t in single + spare + equal], "text string, doc_id long, m map<string, int>")
+    got = near_duplicates.first_of_each_group(docs, f"{tmp_dir}/rows")
+    order = lambda rows: sorted(rows, key=str)
+    assert got.columns == docs.columns and order((r.doc_id, r.text) for r in got.collect()) == order([*single, (7, f), (None, g)])
+    unlike = [(None, g + " x"), (None, g + " y"), (3, f), (3, f + " x"), (4, f)]
+    got = near_duplicates.first_of_each_group(spark.createDataFrame(unlike, "doc_id long, text string"), f"{tmp_dir}/unlike").collect()
+    assert order(r.doc_id for r in got) == [3, None]
+
+
 def _vectors(spark, rows):
     return spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
 
