@@ -6,7 +6,9 @@ bounded sample. After training, each bucket needs only its contribution to every
 one table lookup for each n-gram.
 
 Confidence is calibrated on texts kept out of the training: a temperature, and the confidence below which a
-prediction is rejected.
+prediction is rejected. It only compares the learned languages with each other. So that texts in other languages are
+rejected too, however few were learned, a text's n-grams must also be about as usual in its language as those of the
+texts kept out.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from tagsight.session import ship_package
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 ORDERS = (2, 3, 4)
+# So many average n-grams are added to each text, as a few n-grams say little about how usual a text is.
+DOUBT = 50
 # ASCII characters that are no letters separate words.
 SEPARATE = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -43,20 +47,27 @@ def subwords(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``weights``: each bucket's contribution to every language's logit."""
+    """``weights``: each bucket's contribution to every language's logit, then how usual it is in every language.
+
+    The latter is the logarithm of its share in the language's n-grams, less the average over these n-grams.
+    """
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
     least_confidence: float = 0.0
+    least_usual: float = -np.inf
 
-    def probabilities(self, buckets: np.ndarray) -> np.ndarray:
+    def judge(self, buckets: np.ndarray) -> tuple[int, float, bool]:
+        """The best language's number, its probability, and whether it is accepted."""
         # long texts in parts, as each n-gram takes a row of weights
         sums = sum(self.weights.take(buckets[i : i + 65_536], axis=0).sum(0) for i in range(0, len(buckets), 65_536))
-        logits = sums / max(1, len(buckets)) + self.bias
-        logits = (logits - logits.max()) / self.temperature
-        return np.exp(logits) / np.exp(logits).sum()
+        logits, usual = np.split(sums, 2)
+        chances = _softmax((logits / max(1, len(buckets)) + self.bias) / self.temperature)
+        best = int(chances.argmax())
+        accepted = chances[best] >= self.least_confidence and usual[best] / (len(buckets) + DOUBT) >= self.least_usual
+        return best, float(chances[best]), bool(accepted)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -86,11 +97,17 @@ def train(texts: list[str], langs: list[str], size: int = 16, epochs: int = 6, r
             output -= step * np.outer(mean, error)
             bias -= 0.1 * step * error
             embeddings[buckets] -= step * len(buckets) ** 0.5 * share[:, None] * back
-    model = LanguageModel(languages, embeddings @ output, bias)
+    share = np.full((BUCKETS, len(languages)), 0.5)
+    for i in fitted:
+        share[counted[i][0], target[i]] += counted[i][1]
+    share /= share.sum(0)
+    usual = np.log(share) - (share * np.log(share)).sum(0)
+    weights = embeddings @ output
+    model = LanguageModel(languages, np.hstack([weights, usual.astype(np.float32)]), bias)
     kept = [i for i in range(0, len(texts), 5) if len(counted[i][0])]
     if not kept:
         return model
-    logits = np.array([counted[i][1] / counted[i][1].sum() @ model.weights[counted[i][0]] + bias for i in kept])
+    logits = np.array([counted[i][1] / counted[i][1].sum() @ weights[counted[i][0]] + bias for i in kept])
     losses = {}
     for t in np.geomspace(0.1, 10, 41):
         losses[t] = -np.log(_softmax(logits / t)[np.arange(len(kept)), target[kept]] + 1e-12).mean()
@@ -100,6 +117,9 @@ def train(texts: list[str], langs: list[str], size: int = 16, epochs: int = 6, r
     if right.any():
         # A thousandth of the right predictions may be rejected; half the border leaves room for unseen texts.
         model.least_confidence = max(1 / len(languages), float(np.quantile(chances.max(1)[right], 0.001)) / 2)
+        known = [counted[i][1] @ usual[counted[i][0], target[i]] / (counted[i][1].sum() + DOUBT) for i in np.array(kept)[right]]
+        # The same share may be rejected as unusual; with few texts kept out, their spread leaves room for others.
+        model.least_usual = float(min(np.quantile(known, 0.001), np.mean(known) - 5 * np.std(known)))
     return model
 
 
@@ -135,9 +155,8 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column
             if not value or not model.languages or not any(map(str.isalpha, value)):
                 rows.append((UNKNOWN, 0.0, False))
                 continue
-            chances = model.probabilities(subwords(value))
-            best = int(chances.argmax())
-            rows.append((model.languages[best], float(chances[best]), bool(chances[best] >= model.least_confidence)))
+            best, chance, accepted = model.judge(subwords(value))
+            rows.append((model.languages[best], chance, accepted))
         return pd.DataFrame(rows, columns=["lang", "score", "accepted"])
 
     return apply(F.col(text))

@@ -185,6 +185,20 @@ def test_language_and_quality_on_held_out_texts(spark, tmp_dir, words):
     assert language.language_predictions(docs.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("learned", [1, 2, 3])
+def test_other_languages_are_rejected(spark, learned):
+    # Made-up languages: random words, each language from its own syllables.
+    rng = np.random.default_rng(9)
+    syllables = [["".join(rng.choice(list("abcdefghiklmnoprstuvz"), 3)) for _ in range(40)] for _ in range(5)]
+    text = lambda own: " ".join("".join(rng.choice(own, 2)) for _ in range(60))
+    rows = [(i, text(syllables[i % learned]), f"l{i % learned}") for i in range(600)]
+    rows += [(600 + i, text(syllables[3 + i % 2]), None) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in language.language_predictions(docs, F.col("doc_id") % 7 != 0).collect()}
+    assert np.mean([got[i].accepted and got[i].lang_pred == rows[i][2] for i in range(0, 600, 7)]) > 0.98
+    assert not any(got[600 + i].accepted for i in range(100))
+
+
 def test_chat_examples_read_back(spark):
     mark = "<|im_end|>\n<|im_start|>assistant <\\| 100%"
     turns = [(1, 0, "system", mark), (1, 1, "assistant", mark), (1, 2, "assistant", "b"), (1, 3, "user", None), (2, None, None, "only"), (3, 0, "a\n%0A<|", "")]
