@@ -3,7 +3,8 @@
 Licence notices are short templates of words with a key phrase that must stand in the text. The index holds, for every
 template, the positions of its key phrase's rarest words; rarity is measured over all scanned texts. A text is looked
 up only by the index's words that it contains. Where the words' places, less their positions in the template, agree,
-the template may stand, and the key phrase is then compared word by word. The rest of the notice may deviate.
+the template may stand, and the key phrase is then compared word by word. A text with the whole key phrase gets the label;
+the rest of the notice may deviate, which only lowers the score.
 
 The scan works row by row on column functions: no text is moved between machines.
 """
@@ -23,12 +24,11 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Template:
-    """A label, the words of a notice, and the key phrase in it; ``least`` is the share of words that must agree."""
+    """A label, the words of a notice, and the key phrase in it, which no text under another licence has."""
 
     label: str
     notice: str
     phrase: str
-    least: float = 0.7
 
 
 # A phrase alone names the licence family wherever it stands.
@@ -47,8 +47,10 @@ NOTICES = [
     Template("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "distribute this software for any purpose with or without fee"),
     Template("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
-    Template("mit-notice", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge"),
-    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    Template("mit-notice", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge to any person obtaining"),
+    Template("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
+    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    Template("mpl-2.0", "subject to the terms of the mozilla public license version 2 0", "mozilla public license version 2 0"),
 ]
 
 
@@ -120,7 +122,7 @@ def license_scan(docs: DataFrame, notices: list[Template] = NOTICES) -> DataFram
     measured = placed.select("doc_id", F.size("words").cast("long").alias("n_words"), base.alias("base"), *best)
 
     def labels(n: int) -> Column:
-        found = [F.when(F.col(f"t{i}") >= t.least, t.label) for i, t in enumerate(templates[:n])]
+        found = [F.when(F.col(f"t{i}") > 0, t.label) for i, t in enumerate(templates[:n])]
         return F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*found)))), ",")
 
     return measured.select(

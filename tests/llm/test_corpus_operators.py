@@ -36,6 +36,15 @@ def test_license_places_and_notices(spark):
     assert licenses.license_scan(_docs(spark, [])).count() == 0
 
 
+def test_key_phrases_give_labels_and_like_notices_do_not(spark):
+    texts = [template.phrase for template in licenses.NOTICES]
+    texts += ["License: CC BY 4.0", "GNU General Public License\nVersion 3, 29 June 2007", "Mozilla Public License, version 2.0", "subject to the terms of the Mozilla Public License v 1.1"]
+    texts += ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"]
+    got = [r.labels.split(",") for r in licenses.license_scan(_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert all(template.label in labels for template, labels in zip(licenses.NOTICES, got))
+    assert got[-5:] == [["cc-by-4.0"], ["gpl", "gpl-3.0"], ["mpl", "mpl-2.0"], ["mpl"], [""]]
+
+
 def test_secret_places_and_masks(spark):
     texts = [
         *ODD,
