@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsight.llm import bpe, inner_products, language, licenses, mixture, near_duplicates, neighbours, quality, secret_scan
+from tagsight.llm import bpe, inner_products, language, licenses, mixture, near_duplicates, neighbours, quality, secret_scan, token_counts
 from tagsight.session import work_path
 from tagsight.sources.tables import TableSet
 
@@ -66,3 +66,9 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's tokens and of the bytes decoded from them."""
     return bpe.round_trip_digests(TableSet(spark, data_dir).table("documents"), byte_bpe_ranks())
+
+
+def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a context of 1,024 tokens."""
+    definition = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.token_counts(TableSet(spark, data_dir).table("documents"), definition)
