@@ -35,6 +35,12 @@ def current_top_k(class_scores: DataFrame, k: int = TOP_K, width: int = N_CATEGO
     return latest.select("item_id", "_v.model", "_v.scored_at", "_v.top")
 
 
+def current_probabilities(class_scores: DataFrame, width: int = N_CATEGORIES) -> DataFrame:
+    """(item_id, probabilities): the whole current valid score of every item (see :func:`current_top_k`)."""
+    valid = class_scores.where(valid_probabilities("probabilities", width))
+    return valid.groupBy("item_id").agg(F.max_by("probabilities", F.struct("scored_at", "model")).alias("probabilities"))
+
+
 def top_k_predictions(class_scores: DataFrame, k: int = TOP_K) -> DataFrame:
     """(item_id, top): the k most probable categories of each item's current score, best first."""
     return current_top_k(class_scores, k).select("item_id", "top")
