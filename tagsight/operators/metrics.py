@@ -65,7 +65,7 @@ def binary_areas(
 ) -> DataFrame:
     """(groups..., n_pos, n_neg, area_under_roc, area_under_pr) per group.
 
-    ROC: starts at (0,0), ends at (1,1), ties grouped; 0.0 when a class is missing.
+    ROC: starts at (0,0), ends at (1,1), ties grouped; 0.0 without positives, 1.0 without negatives.
     PR: starts at recall 0 with the first point's precision; 0.0 without positives, 1.0 without negatives.
     Pass ``few_scores`` only when the score takes a bounded handful of values, such as hard predictions.
     """
@@ -87,7 +87,7 @@ def binary_areas(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"), F.sum("_roc").alias("_roc"), F.sum("_pr").alias("_pr")
     )
     n_pos, n_neg = F.col("n_pos"), F.col("n_neg")
-    roc = F.when((n_pos == 0) | (n_neg == 0), F.lit(0.0)).otherwise(F.col("_roc") / (n_pos * n_neg))
+    roc = F.when(n_pos == 0, F.lit(0.0)).when(n_neg == 0, F.lit(1.0)).otherwise(F.col("_roc") / (n_pos * n_neg))
     pr = F.when(n_pos == 0, F.lit(0.0)).when(n_neg == 0, F.lit(1.0)).otherwise(F.col("_pr") / n_pos)
     return sums.select(*groups, "n_pos", "n_neg", roc.cast("double").alias("area_under_roc"), pr.cast("double").alias("area_under_pr"))
 

@@ -6,6 +6,7 @@ Every plan function starts from a ``Catalog`` over a folder holding ``photo_file
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,19 +15,29 @@ from tagsight.functions.paths import PHOTO_PATTERN, PHOTO_PREFIX_LEN, TAGS_PATTE
 from tagsight.operators import associations, items, scores, tags
 from tagsight.plans.tables import latest_by_key
 from tagsight.sources import labels
-from tagsight.sources.files import latest_versions
+from tagsight.sources.files import latest_versions, with_addresses
 from tagsight.sources.tables import TableSet
 
 
 class Catalog:
     """Lazily built intermediates; each property is a DataFrame (nothing runs until an action)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, vocabulary_size: int = tags.VOCABULARY_SIZE, k: int = scores.TOP_K):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str | Mapping[str, DataFrame],
+        vocabulary_size: int = tags.VOCABULARY_SIZE,
+        k: int = scores.TOP_K,
+        built: Mapping[str, DataFrame] | None = None,
+    ):
+        """``built`` gives intermediates that exist already, such as written tables, by the names of their properties."""
         self.spark = spark
         self.data_dir = data_dir
         self.tables = TableSet(spark, data_dir)
         self.vocabulary_size = vocabulary_size
         self.k = k
+        for name, table in (built or {}).items():
+            setattr(self, name, table)
 
     # raw tables
     @cached_property
@@ -84,6 +95,11 @@ class Catalog:
             self.photo_files, PHOTO_PATTERN, columns=("modification_time", "length"), prefix_len=PHOTO_PREFIX_LEN
         )
 
+    @cached_property
+    def photo_addresses(self) -> DataFrame:
+        """(item_id, path, modification_time, address) of every photo's latest version, to fetch its bytes with."""
+        return latest_versions(with_addresses(self.photo_files), PHOTO_PATTERN, ("address",), PHOTO_PREFIX_LEN)
+
     @cached_property
     def current(self) -> DataFrame:
         """(item_id, model, scored_at, top) of every item's current valid score."""

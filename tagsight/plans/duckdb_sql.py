@@ -283,7 +283,7 @@ agg AS (
 """
 
 AREA_UNDER_ROC = _AREAS + r"""
-SELECT target, n_pos, n_neg, CASE WHEN n_pos = 0 OR n_neg = 0 THEN 0.0 ELSE roc / (n_pos * n_neg) END AS area_under_roc FROM agg
+SELECT target, n_pos, n_neg, CASE WHEN n_pos = 0 THEN 0.0 WHEN n_neg = 0 THEN 1.0 ELSE roc / (n_pos * n_neg) END AS area_under_roc FROM agg
 """
 
 AREA_UNDER_PR = _AREAS + r"""

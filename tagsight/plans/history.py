@@ -12,7 +12,7 @@ from tagsight.functions.arrays import valid_probabilities
 from tagsight.functions.text import split_lines
 from tagsight.operators import associations as assoc
 from tagsight.plans.catalog import Catalog
-from tagsight.plans.tables import VersionedTable, upsert
+from tagsight.plans.tables import VersionedTable, latest_by_key, upsert
 from tagsight.session import work_path
 from tagsight.sources.tables import TableSet
 
@@ -88,7 +88,8 @@ def association_backtest(spark: SparkSession, data_dir: str, cut: datetime = CUT
     usual = used.groupBy("tag").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "tag").limit(k).agg(F.collect_list("tag")).scalar()
 
     later = _categorised(now).where(F.col("category_id").isNotNull()).join(past.scored.select("item_id"), "item_id", "left_anti")
-    lines = now.tag_file_versions.dropDuplicates(["item_id"]).select("item_id", split_lines("content").alias("lines"))
+    files = latest_by_key(now.tag_file_versions, ["item_id"], ["modification_time", "path"])
+    lines = files.select("item_id", split_lines("content").alias("lines"))
     tested = later.join(lines, "item_id").join(F.broadcast(guesses), "category_id", "left")
     hits = lambda tags: F.coalesce(F.size(F.array_intersect("lines", tags)), F.lit(0))
     guessed = F.coalesce("guess", F.array().cast("array<string>"))

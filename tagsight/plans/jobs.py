@@ -70,9 +70,8 @@ def tag_spelling_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _written_catalog(spark: SparkSession, data_dir: str, out: str) -> tuple[Catalog, DataFrame]:
-    cat = Catalog(spark, data_dir)
-    vocab = write_table(cat.vocabulary, f"{out}/vocabulary")
-    cat.__dict__["vocabulary"] = vocab
+    vocabulary = write_table(Catalog(spark, data_dir).vocabulary, f"{out}/vocabulary")
+    cat = Catalog(spark, data_dir, built={"vocabulary": vocabulary})
     scored = write_table(cat.scored.select("item_id", "tag_ids", "top"), f"{out}/scored_items")
     return cat, scored
 

@@ -17,7 +17,7 @@ from tagsight.plans.catalog import Catalog
 from tagsight.plans.tables import write_table
 from tagsight.plans.training import ForestRun, model_report
 from tagsight.session import work_path
-from tagsight.sources.files import latest_versions, with_content
+from tagsight.sources.files import latest_versions, with_addresses, with_content
 
 
 def byte_share_loader(weights: bytes) -> ModelLoader:
@@ -56,8 +56,8 @@ def model_scored_associations(
     out, cat = out_dir or work_path(spark, "model_scored_associations"), Catalog(spark, data_dir)
     # a model file is about 1 MB, whatever the number of photos
     weights = cat.tables.table("model_files").agg(F.max_by("content", F.struct("modification_time", "path"))).first()[0]
-    checked = cat.photo_files.withColumn("readable", is_jpeg("content"))
-    versions = latest_versions(checked, PHOTO_PATTERN, ("readable",), PHOTO_PREFIX_LEN)
+    checked = with_addresses(cat.photo_files).withColumn("readable", is_jpeg("content"))
+    versions = latest_versions(checked, PHOTO_PATTERN, ("readable", "address"), PHOTO_PREFIX_LEN)
     tagged = write_table(cat.tagged.join(versions, ["item_id", "path"]), f"{out}/tagged")
     write_table(tagged.where(~F.col("readable")).select("item_id", "path", "length"), f"{out}/unreadable")
 
@@ -66,8 +66,7 @@ def model_scored_associations(
     scored = probabilities.select("item_id", "path", "tag_ids", top_k_struct("probabilities", cat.k).alias("top"))
     scored = write_table(scored, f"{out}/scored_items")
     write_table(assoc.tag_categories(assoc.tag_category_pairs(scored, assoc.TAG_TO_CATEGORIES_MIN_SCORE)), f"{out}/tag_categories")
-    own = Catalog(spark, data_dir)
-    own.__dict__["scored"] = scored
+    own = Catalog(spark, data_dir, built={"scored": scored})
     if not scored.isEmpty():
         run = ForestRun(own, targets)
         run.save(f"{out}/models")

@@ -76,13 +76,12 @@ def class_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_inference(spark: SparkSession, data_dir: str, loader) -> DataFrame:
     """Score every tagged photo's bytes with the model ``loader`` returns: (item_id, path, probabilities).
 
-    Untagged photos are dropped before scoring; bytes are read only for the photos that are scored.
+    Untagged photos are dropped before scoring. The model runs where the photos are read, and only its results leave there.
     """
     from tagsight.operators.inference import batch_inference as infer
 
     cat = Catalog(spark, data_dir)
-    versions = cat.photos.select("item_id", "path", "modification_time")
-    wanted = cat.tagged.select("item_id", "path").join(versions, ["item_id", "path"])
+    wanted = cat.tagged.select("item_id", "path").join(cat.photo_addresses, ["item_id", "path"])
     return infer(with_content(wanted, cat.photo_files), loader, keep=("item_id", "path"))
 
 

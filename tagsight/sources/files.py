@@ -3,12 +3,17 @@
 A listing has the columns ``path, modification_time, length, content`` - the layout of Spark's
 ``binaryFile`` reader (with ``modificationTime`` renamed). The same path can be delivered several
 times; the latest ``modification_time`` wins and rows equal in (path, modification_time) are copies.
+
+File bytes are wide, so they are never sorted to find the latest version, and hardly ever shuffled. The wanted rows are
+chosen from narrow columns, among them each row's address in its data file; a second scan then takes the bytes of just
+these rows (:func:`with_addresses`, :func:`with_content`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +24,10 @@ from tagsight.functions.paths import (
     item_id_from_path,
 )
 from tagsight.functions.text import from_latin1
+from tagsight.session import work_path
+
+# Up to so many addresses (some 200 MB) are sent to all executors, so that file bytes stay where they are read.
+BROADCAST_ROWS = 1_000_000
 
 
 def read_file_listing(spark: SparkSession, glob: str, recursive: bool = False) -> DataFrame:
@@ -60,19 +69,41 @@ def latest_versions(
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
-def with_content(versions: DataFrame, listing: DataFrame) -> DataFrame:
-    """Adds the bytes of chosen file ``versions`` (path, modification_time, ...); copies count once.
+def _has_row_index(listing: DataFrame) -> bool:
+    try:
+        return "row_index" in listing.select("_metadata").schema["_metadata"].dataType.names
+    except AnalysisException:
+        return False
+
+
+def with_addresses(listing: DataFrame) -> DataFrame:
+    """Adds ``address``: where a row stands, which tells even copies apart.
+
+    Parquet tables know each row's file and number. Rows of other sources go by path and time, which copies share.
+    """
+    columns = ("_metadata.file_path", "_metadata.row_index") if _has_row_index(listing) else ("path", "modification_time")
+    return listing.withColumn("address", F.struct(*columns))
+
+
+def with_content(versions: DataFrame, listing: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Adds the bytes of chosen file ``versions``, which carry the ``address`` of their row in ``listing``.
 
-    Versions are chosen from narrow columns, so the bytes of all other files are dropped at the join, which needs no
-    shuffle of the listing while the chosen versions are few enough to be broadcast.
+    The chosen rows are written to the work folder and counted. Up to ``most`` are broadcast, and the bytes aren't shuffled at
+    all; more are joined by hash, so that bytes are shuffled once and never sorted.
     """
-    key = ["path", "modification_time"]
-    return versions.join(listing.select(*key, "content"), key).dropDuplicates(key)
+    spark = versions.sparkSession
+    folder = work_path(spark, "chosen-files")
+    versions.write.parquet(folder)
+    chosen = spark.read.parquet(folder)
+    chosen = F.broadcast(chosen) if chosen.count() <= most else chosen.hint("shuffle_hash")
+    stored = with_addresses(listing).select("address", "content")
+    found = stored.join(chosen, "address").select(*versions.columns, "content")
+    return (found if _has_row_index(listing) else found.dropDuplicates(["address"])).drop("address")
 
 
 def scan_files(listing: DataFrame, pattern: str) -> DataFrame:
     """Latest version of every file whose base name matches ``pattern``: (path, content)."""
-    return with_content(latest_versions(listing, pattern, columns=()), listing).select("path", "content")
+    return with_content(latest_versions(with_addresses(listing), pattern, ("address",)), listing).select("path", "content")
 
 
 def scan_images(listing: DataFrame, pattern: str = PHOTO_PATTERN) -> DataFrame:

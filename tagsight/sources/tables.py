@@ -27,13 +27,23 @@ class TableSet:
 
 
 def tables_from_files(
-    spark: SparkSession, photos: str, tags: str, synsets: str, class_map: str, scores: DataFrame | None = None
+    spark: SparkSession,
+    photos: str,
+    tags: str,
+    synsets: str,
+    class_map: str,
+    scores: DataFrame | None = None,
+    models: str | None = None,
 ) -> dict[str, DataFrame]:
-    """The input tables from delivered files: globs of photos and tag files, and the two label files' paths."""
+    """The input tables from delivered files: globs of photos, tag files and model files, and the two label files' paths."""
     tables = {
         "photo_files": read_file_listing(spark, photos),
         "tag_files": read_file_listing(spark, tags),
         "synset_lines": read_label_file(spark, synsets),
         "class_map_lines": read_label_file(spark, class_map),
     }
-    return tables if scores is None else tables | {"class_scores": scores}
+    if scores is not None:
+        tables["class_scores"] = scores
+    if models is not None:
+        tables["model_files"] = read_file_listing(spark, models)
+    return tables

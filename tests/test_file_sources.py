@@ -3,10 +3,11 @@
 import datetime as dt
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tagsight.operators.inference import batch_inference, score_table
-from tagsight.plans import associations, scoring
+from tagsight.plans import associations, model_scoring, scoring
 from tagsight.plans.catalog import Catalog
 from tagsight.sources import files, labels
 from tagsight.sources.tables import tables_from_files
@@ -86,3 +87,23 @@ def test_latest_of_several_tag_files_of_an_item_counts(spark):
     catalog = Catalog(spark, "unused")
     catalog.tag_files = spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint, content binary")
     assert sorted((r.item_id, r.tag_ids) for r in catalog.encoded.collect()) == [("5", [0, 1]), ("6", [1])]
+
+
+def test_model_job_starts_from_paths(spark, tmp_dir):
+    # made-up photos, tags, label files and models; the newer model finds category 7 in every photo
+    for i in (1, 2):
+        _write(tmp_dir, f"im{i}.jpg", bytes([0xFF, 0xD8, 0xFF, i]))
+        _write(tmp_dir, f"tags{i}.txt", b"sky\nsea\n")
+    _write(tmp_dir, "im3.jpg", b"<html>")
+    _write(tmp_dir, "tags3.txt", b"sky\n")
+    synsets = _write(tmp_dir, "synsets.txt", b"n00000001\tred fox\n")
+    classes = _write(tmp_dir, "classes.pbtxt", b'entry {\n  target_class: 7\n  target_class_string: "n00000001"\n}\n')
+    for name, best, day in (("a.bin", 7, 2), ("b.bin", 9, 1)):
+        weights = np.zeros((1008, 257), "<f4")
+        weights[best, 0] = 20
+        path = _write(tmp_dir, name, weights.tobytes())
+        os.utime(path, (day * 86_400, day * 86_400))
+    tables = tables_from_files(spark, f"{tmp_dir}/im*.jpg", f"{tmp_dir}/tags*.txt", synsets, classes, models=f"{tmp_dir}/*.bin")
+    rows = model_scoring.model_scored_associations(spark, tables, f"{tmp_dir}/out").collect()
+    assert sorted((r.category_id, r.name, r.tag, r.n_pairs) for r in rows) == [(7, "red fox", "sea", 2), (7, "red fox", "sky", 2)]
+    assert [r.item_id for r in spark.read.parquet(f"{tmp_dir}/out/unreadable").collect()] == ["3"]

@@ -1,9 +1,12 @@
 """Results do not depend on how the input is split into files; hot keys are combined before shuffles."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tagsight.plans import associations, scoring, training, vocabulary
+from tagsight.sources import files
 
 TABLES = ["photo_files", "tag_files", "class_scores", "synset_lines", "class_map_lines"]
 QUERIES = [
@@ -59,3 +62,34 @@ def test_photo_checks_shuffle_digests_not_bytes(spark, sf01):
     for df in (analytics.duplicate_photo_content(spark, sf01), photo_ingest_validation(photo_files)):
         exchanges = _exchange_inputs(df)
         assert exchanges and all("content" not in b for b in exchanges)
+
+
+def _wide_steps(df):
+    """Exchanges and sorts through which file bytes go."""
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    blocks = [b.strip() for b in text.split("\n\n") if b.strip()]
+    return [b for b in blocks if any(f") {step}" in b.splitlines()[0] for step in ("Exchange", "Sort")) and "content" in b]
+
+
+def _first_byte_model():
+    # defined inside so that it travels to the workers by value
+    return lambda contents: [[float(c[0]) if len(c) else -1.0] for c in contents]
+
+
+def test_photo_bytes_stay_where_they_are_read(spark, sf01):
+    photos = spark.read.parquet(f"{sf01}/photo_files.parquet")
+    scans = [vocabulary.scan_images(spark, sf01), scoring.batch_inference(spark, sf01, lambda: _first_byte_model())]
+    assert all(_wide_steps(df) == [] for df in scans)
+    chosen = files.latest_versions(files.with_addresses(photos), "im*.jpg", ("address",))
+    many = files.with_content(chosen, photos, most=10)
+    assert all("Sort" not in b.splitlines()[0] for b in _wide_steps(many)) and _wide_steps(many)
+    assert _rows(many.select("path", "content")) == _rows(scans[0])
+
+
+def test_one_row_of_copies_is_fetched(spark, tmp_dir):
+    # made-up photos, delivered twice and with an older version
+    rows = [("/p/im1.jpg", dt.datetime(2026, 1, d), 1, bytes([d])) for d in (1, 2, 2)] + [("/p/im2.jpg", dt.datetime(2026, 1, 1), 0, b"")] * 2
+    listing = spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint, content binary")
+    listing.repartition(3).write.parquet(f"{tmp_dir}/listing")
+    for source in (listing, spark.read.parquet(f"{tmp_dir}/listing")):
+        assert sorted((r.path, bytes(r.content)) for r in files.scan_images(source).collect()) == [("/p/im1.jpg", b"\x02"), ("/p/im2.jpg", b"")]

@@ -32,7 +32,7 @@ def test_one_class_and_constant_cases(spark):
     no_pos = _areas(spark, [(0.0, 0.0)] * 5)
     assert (no_pos.area_under_pr, no_pos.area_under_roc) == (0.0, 0.0)
     no_neg = _areas(spark, [(1.0, 1.0)] * 3 + [(0.0, 1.0)] * 2)
-    assert no_neg.area_under_pr == 1.0 and no_neg.area_under_roc == 0.0
+    assert no_neg.area_under_pr == 1.0 and no_neg.area_under_roc == 1.0
 
 
 def test_matches_evaluator_on_many_groups(spark):
