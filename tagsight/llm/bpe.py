@@ -17,6 +17,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -245,6 +246,21 @@ def _chunks(texts: pd.Series):
         yield chunk
 
 
+def _encoded(vocabulary: Vocabulary, chunk: list[str]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """For each text its packed ids, the ids, and their offsets."""
+    starts = iter(piece_starts(full) if (full := [text for text in chunk if text]) else [])
+    for text in chunk:
+        packed = vocabulary.encode(text, next(starts)) if text else b""
+        ids = np.frombuffer(packed, "<u4").astype(np.int64)
+        yield packed, ids, vocabulary.offsets(ids)
+
+
+def _shared_ranks(spark, ranks_path: str):
+    ship_package(spark)
+    with open(ranks_path) as lines:
+        return spark.sparkContext.broadcast([line for line in lines if line.strip()])
+
+
 def encoder(spark, ranks_path: str):
     """Two column functions: ``encode(text)`` and ``decode(encoded)``.
 
@@ -253,20 +269,14 @@ def encoder(spark, ranks_path: str):
     ``decode`` gives the bytes back. ``ranks_path`` names a file with a base64 token and its rank on each line,
     which the driver reads (a vocabulary is a few MB).
     """
-    ship_package(spark)
-    with open(ranks_path) as lines:
-        ranks = spark.sparkContext.broadcast([line for line in lines if line.strip()])
+    ranks = _shared_ranks(spark, ranks_path)
 
     @F.pandas_udf("ids binary, offsets binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocabulary = _vocabulary(ranks.value)
         for chunk in chain.from_iterable(map(_chunks, batches)):
-            starts, ids, offsets = iter(piece_starts(full) if (full := [t for t in chunk if t]) else []), [], []
-            for text in chunk:
-                packed = vocabulary.encode(text, next(starts)) if text else b""
-                ids.append(packed)
-                offsets.append(vocabulary.offsets(np.frombuffer(packed, "<u4").astype(np.int64)).astype("<u4").tobytes())
-            yield pd.DataFrame({"ids": ids, "offsets": offsets})
+            encoded = [(packed, offsets.astype("<u4").tobytes()) for packed, _, offsets in _encoded(vocabulary, chunk)]
+            yield pd.DataFrame(encoded, columns=["ids", "offsets"])
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
@@ -287,14 +297,16 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str | Column = "text")
 def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Per document: number of tokens, digest of the packed ids and digest of the bytes decoded from them.
 
-    Each input row gives one row, repeated ids included; a null text counts as empty.
+    Each input row gives one row, repeated ids included; a null text counts as empty. A task encodes and decodes in one worker
+    with one vocabulary.
     """
-    encode, decode = encoder(docs.sparkSession, ranks_path)
-    encoded = docs.select("doc_id", encode("text").alias("encoded"))
-    decoded = encoded.select("doc_id", F.col("encoded.ids").alias("ids"), decode("encoded").alias("decoded"))
-    return decoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    ranks = _shared_ranks(docs.sparkSession, ranks_path)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        vocabulary = _vocabulary(ranks.value)
+        for chunk in chain.from_iterable(map(_chunks, batches)):
+            rows = [(len(ids), sha256(packed).hexdigest(), sha256(vocabulary.decode(ids, offsets)).hexdigest()) for packed, ids, offsets in _encoded(vocabulary, chunk)]
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
