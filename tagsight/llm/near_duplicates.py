@@ -8,11 +8,15 @@ In a bucket, signatures are compared in batches. After each batch, the agreement
 similarity, and pairs that reach the border with less than ``MISS`` probability are dropped. The rest is verified on the
 full sets. Classes that are linked already, directly or over others, need no comparison, so a large group of copies costs
 little more than one comparison for each. Large buckets are searched in tiles of bounded size.
+
+At first, every class goes to its largest bucket only. That links most near-duplicates, and of the other buckets just those
+remain whose members aren't all in one group yet. So full sets are moved little more than once.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -142,7 +146,8 @@ def links(keys: list, signatures: np.ndarray, sets: list[np.ndarray]) -> list[tu
 
 def _shared_bands(classes: DataFrame) -> DataFrame:
     """(band, mark) for the bands that several classes share; ``mark`` stands for a class's key in half the width."""
-    banded = classes.select("mark", F.explode("bands").alias("band"))
+    # dealt by band once, for the count and for the join
+    banded = classes.select("mark", F.explode("bands").alias("band")).repartition("band")
     return banded.join(banded.groupBy("band").count().where(F.col("count") > 1).select("band"), "band")
 
 
@@ -190,18 +195,40 @@ def _grouped(docs: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
     buckets = written(_buckets(written(_shared_bands(classes), "shared")), "buckets")
 
     wanted = classes.join(buckets.select("mark").distinct(), "mark", "left_semi").select("id").distinct()
-    if wanted.count() <= BROADCAST_IDS:
+    candidates = wanted.count()
+    if candidates <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
     full = texts.select(sketch(F.col("text"), full=True).alias("s")).select("s.key", "s.signature", "s.shingles")
     full = written(full.withColumn("mark", F.xxhash64("key")), "sets")
+    if full.count() > candidates:  # ids that are null or repeat bring in further rows
+        full = written(full.dropDuplicates(["key"]), "distinct-sets")
 
-    label = smallest_reachable(_linked(buckets, full)).withColumnRenamed("node", "key")
+    label = _labels(buckets, full, written)
     ids = classes.where(F.col("copies") > 1).select("key", "id", F.col("key").alias("label"))
     grown = classes.join(label, "key").select("key", "id", "label")
     return sketches, ids.join(label, "key", "left_anti").unionByName(grown)
 
 
+def _labels(buckets: DataFrame, full: DataFrame, written: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """(key, label) for all classes with links; classes of one group share a label."""
+    largest = buckets.groupBy("mark").agg(F.max(F.struct("members", "band")).alias("b")).select("mark", "b.*")
+    first = written(smallest_reachable(_linked(largest, full)).withColumnRenamed("node", "key"), "first-labels")
+
+    grouped = buckets.join(first.select(F.xxhash64("key").alias("mark"), F.xxhash64("label").alias("group")), "mark", "left")
+    group = F.coalesce("group", "mark")
+    open_ = grouped.groupBy("band").agg(F.min(group).alias("a"), F.max(group).alias("b")).where(F.col("a") != F.col("b"))
+    links = written(_linked(buckets.join(open_.select("band"), "band", "left_semi"), full), "late-links")
+
+    of = first.select(F.col("key").alias("node"), "label")
+    ends = links.join(of.toDF("src", "from"), "src", "left").join(of.toDF("dst", "to"), "dst", "left")
+    between = ends.select(F.coalesce("from", "src").alias("src"), F.coalesce("to", "dst").alias("dst"))
+    merged = written(smallest_reachable(between).toDF("label", "last"), "merged-labels")
+    known = first.join(merged, "label", "left").select("key", F.coalesce("last", "label").alias("label"))
+    late = merged.join(first.select(F.col("key").alias("label")), "label", "left_anti").select(F.col("label").alias("key"), F.col("last").alias("label"))
+    return known.unionByName(late)
+
+
 def _linked(buckets: DataFrame, full: DataFrame) -> DataFrame:
     """(src, dst) from all buckets, some repeated. Members of a bucket are dealt to parts, and every two parts meet in one tile."""
     parts = F.ceil(F.col("members") / TILE).cast("int")
@@ -235,12 +262,13 @@ def first_of_each_group(docs: DataFrame, work: str) -> DataFrame:
     texts = rows.groupBy("label", "row").count().join(first, "label").withColumn("stays", F.col("row") == F.col("first"))
     spare = texts.where(~F.col("stays") | (F.col("count") > 1)).select(F.col("row.doc_id").alias("spare_id"), F.col("row.digest").alias("spare_digest"), "stays")
     spare = _written(spare, f"{work}/spare")
+    few = lambda rows, count: F.broadcast(rows) if count <= BROADCAST_IDS else rows
 
     same = F.col("doc_id").eqNullSafe(F.col("spare_id")) & (digest == F.col("spare_digest"))
-    single = docs.join(spare, same, "left_anti")
+    single = docs.join(few(spare, spare.count()), same, "left_anti")
     repeated = spare.where("stays")
     count = repeated.count()
     if not count:
         return single
-    once = docs.join(F.broadcast(repeated) if count <= BROADCAST_IDS else repeated, same)
+    once = docs.join(few(repeated, count), same)
     return single.unionByName(once.dropDuplicates(["spare_id", "spare_digest"]).select(docs.columns))
