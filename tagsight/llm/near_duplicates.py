@@ -16,7 +16,7 @@ remain whose members aren't all in one group yet. So full sets are moved little
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,6 +34,8 @@ BATCH = 45
 PERCENT = 75
 MISS = 1e-6
 TILE = 2048
+SKETCHED_ROWS = 250
+CACHED_WORDS = 100_000
 # Up to so many ids of candidates (some 100 MB) are sent to all executors; more are joined with a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -55,7 +57,7 @@ def shingles(text: str | None, known: dict[bytes, int]) -> np.ndarray:
     Words are what ASCII white space separates, with A-Z in lower case.
     """
     words = (text or "").encode().lower().split()
-    if len(known) > 200_000:
+    if len(known) > CACHED_WORDS:
         known.clear()
     for word in set(words).difference(known):
         known[word] = xxhash.xxh3_64_intdigest(word)
@@ -84,22 +86,23 @@ def sketch(text: Column, full: bool = False) -> Column:
     With ``full``, ``signature`` and ``shingles`` come instead of the bands.
     """
     last = "signature binary, shingles binary" if full else "bands array<long>"
+    columns = ["n", "key", "signature", "shingles"] if full else ["n", "key", "bands"]
+
+    def row(found: np.ndarray) -> tuple:
+        if not len(found):
+            return (0, None, None, None)[: len(columns)]
+        key, least = xxhash.xxh3_128_digest(found.tobytes()), signature(found)
+        if full:
+            return len(found), key, least.astype("<u2").tobytes(), found.tobytes()
+        return len(found), key, _mixed((least.reshape(BANDS, ROWS) * BAND_FACTORS).sum(1)).view(np.int64)
 
     @F.pandas_udf(f"n long, key binary, {last}")
-    def apply(texts: pd.Series) -> pd.DataFrame:
-        known, rows = {}, []
-        for value in texts:
-            found = shingles(value, known)
-            if not len(found):
-                rows.append((0, None, None, None)[: 4 if full else 3])
-                continue
-            key = xxhash.xxh3_128_digest(found.tobytes())
-            least = signature(found)
-            if full:
-                rows.append((len(found), key, least.astype("<u2").tobytes(), found.tobytes()))
-            else:
-                rows.append((len(found), key, _mixed((least.reshape(BANDS, ROWS) * BAND_FACTORS).sum(1)).view(np.int64)))
-        return pd.DataFrame(rows, columns=["n", "key", "signature", "shingles"] if full else ["n", "key", "bands"])
+    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = {}
+        for texts in batches:
+            # sets are as large as their texts, so they leave in small batches
+            for i in range(0, len(texts), SKETCHED_ROWS):
+                yield pd.DataFrame([row(shingles(text, known)) for text in texts.iloc[i : i + SKETCHED_ROWS]], columns=columns)
 
     return apply(text)
 

@@ -26,7 +26,8 @@ from tagsight.llm.bpe import piece_starts
 from tagsight.session import ship_package
 
 # The most frequent words of all texts, found with a sketch that tracks a few times as many in each task.
-FREQUENT_WORDS, TRACKED_WORDS = 10_000, 40_000
+FREQUENT_WORDS, TRACKED_WORDS = 10_000, 30_000
+MERGERS = 200
 LONGEST_WORD = 30
 SLOT_BITS = 17
 CHUNK_CHARS = 500_000
@@ -137,11 +138,14 @@ def special_tokens(definition: str) -> list[str]:
 def frequent_words(docs: DataFrame) -> dict[str, int]:
     """Words between blanks that are frequent in all texts, with estimated counts.
 
-    Each task keeps a sketch of bounded size, and only sketches are moved.
+    Each task keeps a sketch of bounded size, and only sketches are moved. They are merged in two steps, so that the last one has
+    no more than ``MERGERS`` to read.
     """
-    words = docs.select(F.explode(F.split("text", " ")).alias("word")).where(F.char_length("word").between(1, LONGEST_WORD))
-    top = words.agg(F.expr(f"approx_top_k(word, {FREQUENT_WORDS}, {TRACKED_WORDS})").alias("top")).first().top
-    return {word: n for word, n in top or []}
+    words = docs.select(F.spark_partition_id().alias("task"), F.explode(F.split("text", " ")).alias("word")).where(F.char_length("word").between(1, LONGEST_WORD))
+    sketch = F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS})").alias("sketch")
+    merged = words.groupBy(F.pmod("task", F.lit(MERGERS)).alias("task")).agg(sketch)
+    found = merged.groupBy(F.lit(0).alias("all")).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_WORDS}), {FREQUENT_WORDS})").alias("top")).first()
+    return {word: n for word, n in found.top} if found else {}
 
 
 def length_table(words: dict[str, int], definition: str) -> LengthTable:
