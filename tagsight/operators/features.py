@@ -17,6 +17,9 @@ DEFAULT_TARGETS = (330, 364)
 TRAIN_WEIGHT = 0.7
 SPLIT_SEED = 42
 
+# Observation vectors on one page of a category.
+PAGE_SIZE = 10_000
+
 _VECTOR_SCHEMA = StructType([StructField("v", VectorUDT())])
 
 
@@ -85,10 +88,21 @@ def leak_free_split(observations: DataFrame, seed: int = SPLIT_SEED, train_weigh
     return split.select("item_id", "part", "n_rows")
 
 
-def category_vectors(observations: DataFrame) -> DataFrame:
-    """(category_id, n, vectors): every observation vector of a category, sorted by item_id."""
-    entry = F.struct("item_id", "indices", "values")
-    grouped = observations.groupBy("category_id").agg(
-        F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list(entry)).alias("vectors")
-    )
-    return grouped
+def category_vector_pages(observations: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """(category_id, page, n, vectors): a category's observation vectors on pages of about ``page_size``, pages from 0.
+
+    Items are dealt to pages by a hash, so a hot category is gathered by many tasks, and no row grows with it. Vectors
+    are sorted by item_id on each page. The page counts are one number for each category, at most as many as the classifier has.
+    """
+    sizes = observations.groupBy("category_id").agg(F.ceil(F.count("*") / page_size).alias("pages"))
+    dealt = observations.join(F.broadcast(sizes), "category_id")
+    page = F.pmod(F.xxhash64("item_id"), "pages").cast("int").alias("page")
+    vectors = F.array_sort(F.collect_list(F.struct("item_id", "indices", "values"))).alias("vectors")
+    return dealt.groupBy("category_id", page).agg(F.count("*").alias("n"), vectors)
+
+
+def category_vectors(observations: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """(category_id, n, vectors): every observation vector of a category, sorted by item_id, put together from its pages."""
+    pages = category_vector_pages(observations, page_size)
+    whole = pages.groupBy("category_id").agg(F.sum("n").alias("n"), F.flatten(F.collect_list("vectors")).alias("vectors"))
+    return whole.select("category_id", "n", F.array_sort("vectors").alias("vectors"))

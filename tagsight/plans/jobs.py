@@ -21,7 +21,7 @@ from tagsight.operators.spelling import merged_spellings
 from tagsight.operators.tags import encode_tags, tag_vocabulary
 from tagsight.plans.catalog import Catalog
 from tagsight.plans.tables import VersionedTable, upsert, write_table
-from tagsight.plans.training import ForestRun, model_report
+from tagsight.plans.training import report_in_steps
 from tagsight.session import work_path
 
 
@@ -101,13 +101,12 @@ def label_lookup_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 def category_model_training(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, targets: Sequence[int] = feat.DEFAULT_TARGETS
 ) -> DataFrame:
-    """Files to saved per-category forests and their evaluation report."""
+    """Files to saved per-category forests and their evaluation report.
+
+    Below ``out_dir`` are the observations, the models and the report. A job that was stopped goes on with the same folder.
+    """
     out = _out(spark, out_dir, "category_model_training")
-    cat = Catalog(spark, data_dir)
-    run = ForestRun(cat, targets)
-    write_table(run.observations.drop("features"), f"{out}/observations")
-    run.save(f"{out}/models")
-    return write_table(model_report(run), f"{out}/report")
+    return write_table(report_in_steps(Catalog(spark, data_dir), targets, out), f"{out}/report")
 
 
 def export_association_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def _read_if_written(reader: DataFrameReader, path: str) -> DataFrame | None:
+def read_if_written(reader: DataFrameReader, path: str) -> DataFrame | None:
     """The parquet table at ``path``, or None if there is no such folder; any other error is raised."""
     try:
         return reader.parquet(path)
@@ -40,7 +40,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        return _read_if_written(self.spark.read.schema(_COMMIT_SCHEMA), f"{self.root}/_commits")
+        return read_if_written(self.spark.read.schema(_COMMIT_SCHEMA), f"{self.root}/_commits")
 
     def head(self) -> tuple[int, set[int]]:
         commits = self._commits()
@@ -114,13 +114,13 @@ class BatchLog:
         df.write.mode("overwrite").parquet(f"{self.root}/batch_id={int(batch_id)}")
 
     def _read_folder(self, root: str, schema: str) -> DataFrame | None:
-        return _read_if_written(self.spark.read.schema(schema).option("basePath", root), root)
+        return read_if_written(self.spark.read.schema(schema).option("basePath", root), root)
 
     def _snapshot(self, upto: int | None) -> tuple[int, DataFrame | None]:
         snaps = self._read_folder(self.snapshots, f"{self.schema}, upto bigint")
         if snaps is None:
             return -1, None
-        marks = _read_if_written(self.spark.read.schema("upto bigint"), f"{self.snapshots}_finished")
+        marks = read_if_written(self.spark.read.schema("upto bigint"), f"{self.snapshots}_finished")
         if marks is None:
             return -1, None
         if upto is not None:

@@ -14,7 +14,7 @@ from tagsight.operators import features as feat
 from tagsight.operators import forest, metrics, tag_model
 from tagsight.operators.associations import CATEGORY_TO_TAGS_MIN_SCORE
 from tagsight.plans.catalog import Catalog
-from tagsight.plans.tables import write_table
+from tagsight.plans.tables import VersionedTable, read_if_written, write_table
 from tagsight.session import checkpoint_dir, work_path
 
 
@@ -50,16 +50,28 @@ def category_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.category_vectors(feat.sparse_observations(Catalog(spark, data_dir).scored))
 
 
+def category_vector_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation vectors of each category on pages of bounded size."""
+    return feat.category_vector_pages(feat.sparse_observations(Catalog(spark, data_dir).scored))
+
+
+def split_observations(cat: Catalog, by_item: bool = False) -> DataFrame:
+    """Observations with their feature vectors and their part of the split."""
+    return forest.with_features(feat.hash_split(feat.sparse_observations(cat.scored), by_item=by_item))
+
+
 class ForestRun:
     """Observations built once (materialised), split, labelled per target, and one forest per target."""
 
-    def __init__(self, cat: Catalog, targets: Sequence[int] = feat.DEFAULT_TARGETS, by_item: bool = False):
+    def __init__(
+        self, cat: Catalog, targets: Sequence[int] = feat.DEFAULT_TARGETS, by_item: bool = False, observations: DataFrame | None = None
+    ):
+        """``observations`` are those of an earlier run (see :func:`split_observations`)."""
         self.cat = cat
         self.spark = cat.spark
         self.targets = [int(t) for t in targets]
         checkpoint_dir(self.spark)
-        obs = feat.hash_split(feat.sparse_observations(cat.scored), by_item=by_item)
-        self.observations = forest.with_features(obs).checkpoint(eager=True)
+        self.observations = observations or split_observations(cat, by_item).checkpoint(eager=True)
         labelled = feat.one_vs_rest_labels(self.observations, self.targets)
         self.train = labelled.where(F.col("part") == "train")
         self._models = None
@@ -132,18 +144,42 @@ def model_report(run: ForestRun) -> DataFrame:
     )
 
 
-def category_model_report(spark: SparkSession, data_dir: str, targets: Sequence[int] | None = feat.DEFAULT_TARGETS) -> DataFrame:
+def report_in_steps(cat: Catalog, targets: Sequence[int], out: str, step: int = 8) -> DataFrame:
+    """Fit, save and report ``step`` targets at a time, and note below ``out`` which are finished.
+
+    A run that was stopped goes on where it was: over the same folder, finished targets aren't fitted again, and the others
+    see the observations of the first run.
+    """
+    spark = cat.spark
+    stored = VersionedTable(spark, f"{out}/observations")
+    if stored.current() is None:
+        stored.commit(split_observations(cat), 0)
+    schema = "category_id int, name string, n_test long, n_test_pos long, area_under_pr double, area_under_roc double"
+    finished = read_if_written(spark.read.schema(schema), f"{out}/finished")
+    known = set() if finished is None else {r.category_id for r in finished.select("category_id").collect()}
+    left = [t for t in dict.fromkeys(int(t) for t in targets) if t not in known]
+    for i in range(0, len(left), step):
+        run = ForestRun(cat, left[i : i + step], observations=stored.current())
+        run.save(f"{out}/models")
+        model_report(run).coalesce(1).write.mode("append").parquet(f"{out}/finished")
+    finished = read_if_written(spark.read.schema(schema), f"{out}/finished")
+    if finished is None:
+        return spark.createDataFrame([], schema)
+    return finished.where(F.col("category_id").isin([int(t) for t in targets]))
+
+
+def category_model_report(
+    spark: SparkSession, data_dir: str, targets: Sequence[int] | None = feat.DEFAULT_TARGETS, out_dir: str | None = None
+) -> DataFrame:
     """Train, test and score one forest per target; targets default to categories 330 and 364, or pass None
-    to train every frequent category."""
+    to train every frequent category. With the same ``out_dir``, a run that was stopped goes on."""
     cat = Catalog(spark, data_dir)
     if targets is None:
         from tagsight.operators.associations import frequent_categories
 
         # the list of categories drives one fit each; it is bounded by the number of categories
         targets = [r[0] for r in frequent_categories(cat.scored).orderBy("category_id").collect()]
-    run = ForestRun(cat, targets)
-    run.save(work_path(spark, "forests"))
-    return model_report(run)
+    return report_in_steps(cat, targets, out_dir or work_path(spark, "category_model_report"))
 
 
 def cross_validated_forest(
