@@ -17,11 +17,17 @@ from tagsight.sources.tables import TableSet
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _with_small_batches(spark: SparkSession) -> None:
+    """Send whole texts to Python workers in batches of 8 MB, since a worker needs several times a batch's size."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told; ``lang`` becomes the predicted one.
 
     The model learns from the documents that state a language.
     """
+    _with_small_batches(spark)
     model = language.fit(docs, F.lit(True))
     seen = docs.select(*COLUMNS, language.predict(docs, model).alias("predicted")).where("predicted.accepted")
     return seen.withColumn("lang", F.col("predicted.lang")).select(*COLUMNS)
@@ -29,6 +35,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of near-duplicates."""
+    _with_small_batches(spark)
     return near_duplicates.first_of_each_group(docs.select(*COLUMNS), work_path(spark, "near-duplicates"))
 
 
@@ -45,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids (packed 32-bit integers) and their places in the text."""
+    _with_small_batches(spark)
     encoded = bpe.encode_texts(docs.select(*COLUMNS), byte_bpe_ranks())
     count = (F.octet_length("encoded.ids") / 4).cast("long")
     return encoded.select("doc_id", "lang", "source", count.alias("n_tokens"), "encoded.ids", "encoded.offsets")
