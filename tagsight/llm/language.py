@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tagsight.session import ship_package
 
 UNKNOWN = "und"
+PARTS = 64
 BUCKETS = 1 << 16
 ORDERS = (2, 3, 4)
 # So many average n-grams are added to each text, as a few n-grams say little about how usual a text is.
@@ -124,17 +125,23 @@ def train(texts: list[str], langs: list[str], size: int = 16, epochs: int = 6, r
 
 
 def fit(docs: DataFrame, train_on: Column, per_language: int = 1500, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
-    """Train on at most ``per_language`` texts of each language, drawn by a hash of their key.
+    """Train on at most ``per_language`` texts of each language, drawn by a hash of key and text.
 
-    Only rows for which ``train_on`` holds and whose text and language are known count. The sample is the one thing
-    that goes to the driver. Without any such row the model knows no language, and every text is ``und``.
+    Only rows for which ``train_on`` holds and whose text and language are known count; a key may be null or repeat, and
+    rows that agree in key and text count once. The sample is the one thing that goes to the driver. Without any such row
+    the model knows no language, and every text is ``und``.
     """
+    draw = F.xxhash64(F.col(key), F.col(text), F.lit("sample"))
     known = docs.where(train_on & F.col(lang).isNotNull() & F.col(text).isNotNull())
-    order = Window.partitionBy("lang").orderBy("draw", "id")
-    keys = known.select(F.col(lang).alias("lang"), F.col(key).alias("id"), F.xxhash64(F.col(key), F.lit("sample")).alias("draw"))
-    drawn = keys.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("id").distinct()
-    sample = known.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).join(F.broadcast(drawn), "id", "left_semi")
-    rows = sorted(map(tuple, sample.toLocalIterator()), key=lambda r: (str(r[0]), r[1]))
+    known = known.select(F.col(lang).alias("lang"), F.col(text).alias("text"), draw.alias("draw"))
+    # the lowest draws in every part of a language first, so that no task sorts a whole language
+    lowest = known.select("lang", "draw").distinct().withColumn("part", F.pmod("draw", F.lit(PARTS)))
+    for group in (("lang", "part"), ("lang",)):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        lowest = lowest.withColumn("place", place).where(F.col("place") <= per_language)
+    border = F.broadcast(lowest.groupBy("lang").agg(F.max("draw").alias("last")))
+    sample = known.join(border, "lang").where(F.col("draw") <= F.col("last")).dropDuplicates(["lang", "draw"])
+    rows = sorted((r.draw, r.text, r.lang) for r in sample.select("draw", "text", "lang").toLocalIterator())
     if not rows:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
     return train([r[1] for r in rows], [r[2] for r in rows])
