@@ -25,10 +25,12 @@ def _with_small_batches(spark: SparkSession) -> None:
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told; ``lang`` becomes the predicted one.
 
-    The model learns from the documents that state a language.
+    The model learns from the documents that state a language. If none does, nothing can be told apart, and all stay as they are.
     """
     _with_small_batches(spark)
     model = language.fit(docs, F.lit(True))
+    if not model.languages:
+        return docs.select(*COLUMNS)
     seen = docs.select(*COLUMNS, language.predict(docs, model).alias("predicted")).where("predicted.accepted")
     return seen.withColumn("lang", F.col("predicted.lang")).select(*COLUMNS)
 
