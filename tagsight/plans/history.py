@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagsight.functions.arrays import valid_probabilities
 from tagsight.functions.text import split_lines
 from tagsight.operators import associations as assoc
 from tagsight.plans.catalog import Catalog
-from tagsight.plans.tables import VersionedTable, latest_by_key, upsert
+from tagsight.plans.tables import latest_by_key
+from tagsight.plans.upkeep import KeptCounts
 from tagsight.session import work_path
 from tagsight.sources.tables import TableSet
 
@@ -25,44 +25,12 @@ def rows_timed(tables: TableSet, keep: Callable[[Column], Column]) -> dict[str,
     return {name: tables.table(name).where(keep(F.col(time))) for name, time in _TIMES.items()}
 
 
-def association_counts(cat: Catalog) -> DataFrame:
-    """(category_id, tag, n): the confident pairs of each category and tag, the tag as text."""
-    pairs = assoc.association_weights(assoc.tag_category_pairs(cat.scored, assoc.CATEGORY_TO_TAGS_MIN_SCORE))
-    named = pairs.join(F.broadcast(cat.vocabulary.select("tag_id", "tag")), "tag_id")
-    return named.select("category_id", "tag", F.col("w").alias("n"))
-
-
-def apply_delivery(spark: SparkSession, delivery: str | Mapping[str, DataFrame], out_dir: str) -> DataFrame:
-    """Merge a delivery into the tables below ``out_dir`` and return the association counts that it changed.
-
-    The tables keep the latest row of every path and every item's latest valid score, so deliveries may come in any
-    order, and rows delivered again change nothing. Photo bytes aren't kept. Counts are compared as text, because a
-    tag's id moves when the vocabulary changes.
-    """
-    new = Catalog(spark, delivery)
-    valid = new.class_scores.where(valid_probabilities("probabilities"))
-    updates = {
-        "photo_files": (new.photo_files.select("path", "modification_time", "length"), ["path"], ["modification_time"]),
-        "tag_files": (new.tag_files.select("path", "modification_time", "length", "content"), ["path"], ["modification_time"]),
-        "class_scores": (valid.select("item_id", "model", "scored_at", "probabilities"), ["item_id"], ["scored_at", "model"]),
-    }
-    state = {name: upsert(VersionedTable(spark, f"{out_dir}/{name}"), *update) for name, update in updates.items()}
-
-    counts = VersionedTable(spark, f"{out_dir}/association_counts")
-    before = counts.current()
-    counts.commit(association_counts(Catalog(spark, state)), counts.head()[0])
-    after = counts.current()
-    before = after.limit(0) if before is None else before
-    both = before.withColumnRenamed("n", "n_before").join(after.withColumnRenamed("n", "n_after"), ["category_id", "tag"], "full")
-    both = both.fillna(0, ["n_before", "n_after"])
-    return both.where(F.col("n_before") != F.col("n_after")).select("category_id", "tag", "n_before", "n_after")
-
-
 def association_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, cut: datetime = CUT) -> DataFrame:
     """What the rows timed from ``cut`` on change in the association counts of the rows before it."""
     out, tables = out_dir or work_path(spark, "association_refresh"), TableSet(spark, data_dir)
-    apply_delivery(spark, rows_timed(tables, lambda time: time < cut), out)
-    return apply_delivery(spark, rows_timed(tables, lambda time: time >= cut), out)
+    counts = KeptCounts(spark, out)
+    counts.apply(rows_timed(tables, lambda time: time < cut))
+    return counts.apply(rows_timed(tables, lambda time: time >= cut))
 
 
 def _categorised(cat: Catalog) -> DataFrame:

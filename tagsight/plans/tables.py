@@ -7,13 +7,18 @@ already in the log does nothing, so replaying a batch after a failure or restart
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 _COMMIT_SCHEMA = StructType([StructField("version", LongType()), StructField("batch_id", LongType())])
 
+# Folders that a split log's rows are dealt to. Take so many that a part of the whole state has some 100 MB.
+N_PARTS = 32
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as parquet at ``path`` and return the table read back."""
@@ -101,23 +106,50 @@ class BatchLog:
     to ``upto`` as a snapshot under ``<root>_snapshots/upto=<n>``; readers then take the newest snapshot
     at or below their batch id that is listed as finished, plus the batch folders after it, so reading cost stops growing with the
     stream's history. Nothing is deleted; older folders are skipped by partition pruning.
+
+    With ``split_by`` the rows lie in ``n_parts`` folders by a hash of those columns. ``parts_of`` names the parts that
+    given keys fall into, and ``read`` then opens only these, so looking up a few keys doesn't read the whole log.
+    A log keeps the number of parts that it was begun with.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, merge=None):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, merge=None, split_by: Sequence[str] = (), n_parts: int = N_PARTS
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.snapshots = f"{self.root}_snapshots"
         self.schema = f"{schema}, batch_id bigint"
         self.merge = merge
+        self.split_by = tuple(split_by)
+        self.n_parts = n_parts
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(*self.split_by), F.lit(self.n_parts)).cast("int")
+
+    def parts_of(self, keys: DataFrame) -> list[int]:
+        """The parts that hold the rows of ``keys``, a table with the columns of ``split_by``; at most ``n_parts`` numbers."""
+        return sorted(row[0] for row in keys.select(self._part()).distinct().collect())
+
+    def _save(self, df: DataFrame, path: str) -> None:
+        if not self.split_by:
+            df.write.mode("overwrite").parquet(path)
+            return
+        # rebalancing gives a part one file, and more only where it is large
+        split = df.withColumn("_part", self._part()).hint("rebalance", F.col("_part"))
+        split.write.mode("overwrite").partitionBy("_part").parquet(path)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch_id={int(batch_id)}")
+        self._save(df, f"{self.root}/batch_id={int(batch_id)}")
 
-    def _read_folder(self, root: str, schema: str) -> DataFrame | None:
-        return read_if_written(self.spark.read.schema(schema).option("basePath", root), root)
+    def _read_folder(self, root: str, schema: str, parts: Sequence[int] | None = None) -> DataFrame | None:
+        schema = f"{schema}, _part int" if self.split_by else schema
+        rows = read_if_written(self.spark.read.schema(schema).option("basePath", root), root)
+        if rows is None or not self.split_by:
+            return rows
+        return (rows if parts is None else rows.where(F.col("_part").isin(list(parts)))).drop("_part")
 
-    def _snapshot(self, upto: int | None) -> tuple[int, DataFrame | None]:
-        snaps = self._read_folder(self.snapshots, f"{self.schema}, upto bigint")
+    def _snapshot(self, upto: int | None, parts: Sequence[int] | None) -> tuple[int, DataFrame | None]:
+        snaps = self._read_folder(self.snapshots, f"{self.schema}, upto bigint", parts)
         if snaps is None:
             return -1, None
         marks = read_if_written(self.spark.read.schema("upto bigint"), f"{self.snapshots}_finished")
@@ -130,10 +162,10 @@ class BatchLog:
             return -1, None
         return int(newest), snaps.where(F.col("upto") == int(newest)).drop("upto")
 
-    def read(self, upto: int | None = None) -> DataFrame:
-        """Rows of every batch with id <= ``upto`` (all batches when None)."""
-        since, snapshot = self._snapshot(upto)
-        batches = self._read_folder(self.root, self.schema)
+    def read(self, upto: int | None = None, parts: Sequence[int] | None = None) -> DataFrame:
+        """Rows of every batch with id <= ``upto`` (all batches when None), of all parts or only those given."""
+        since, snapshot = self._snapshot(upto, parts)
+        batches = self._read_folder(self.root, self.schema, parts)
         if batches is None:
             batches = self.spark.createDataFrame([], self.schema)
         batches = batches.where(F.col("batch_id") > since)
@@ -141,11 +173,15 @@ class BatchLog:
             batches = batches.where(F.col("batch_id") <= int(upto))
         return batches if snapshot is None else snapshot.unionByName(batches)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._read_folder(self.root, self.schema).where(F.col("batch_id") == int(batch_id))
+
     def compact(self, upto: int) -> None:
         """Write the merged rows of batches up to ``upto`` as a snapshot (idempotent)."""
         if self.merge is None:
             return
         merged = self.merge(self.read(upto))
-        merged.write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(upto)}")
+        self._save(merged, f"{self.snapshots}/upto={int(upto)}")
         finished = self.spark.createDataFrame([(int(upto),)], "upto bigint")
         finished.write.mode("append").parquet(f"{self.snapshots}_finished")

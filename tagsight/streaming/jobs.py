@@ -3,7 +3,7 @@
 Every job reads streaming DataFrames the caller opens (any file or message source with the listing
 or score layout) and processes each micro-batch with ``foreachBatch``. Results and state live in
 append-only batch logs (``tagsight.plans.tables.BatchLog``): a micro-batch writes only its own rows,
-so the cost of a batch grows with the batch, not with the history. A micro-batch replayed after a
+and it looks up earlier rows only in the parts of the state that its own keys fall into. A micro-batch replayed after a
 failure or restart overwrites its own folder and reads state as of its own batch id, and the
 stream's checkpoint records progress, so a restart neither repeats nor loses rows. Current tables
 are read by merging the log (latest row per key); late rows land in their own day, hour or item.
@@ -86,7 +86,7 @@ def tag_ingest(
 # counts of new deliveries -----------------------------------------------------------------------
 
 def _count_logs(out_dir: str, spark: SparkSession, keys: list[str], key_schema: str, groups: list[str], group_schema: str):
-    seen = BatchLog(spark, f"{out_dir}/seen", key_schema, lambda df: df.dropDuplicates(keys))
+    seen = BatchLog(spark, f"{out_dir}/seen", key_schema, lambda df: df.dropDuplicates(keys), split_by=keys)
     deltas = BatchLog(
         spark,
         f"{out_dir}/deltas",
@@ -102,7 +102,7 @@ def _count_new(
 ) -> None:
     """Log the counts per ``groups`` of deliveries not seen in earlier batches (by ``keys``)."""
     seen, deltas = _count_logs(out_dir, spark, keys, key_schema, groups, group_schema)
-    earlier = seen.read(batch_id - 1).select(*keys)
+    earlier = seen.read(batch_id - 1, seen.parts_of(rows)).select(*keys)
     new = rows.join(earlier, keys, "left_anti")
     seen.write(new.select(*keys).distinct(), batch_id)
     deltas.write(new.groupBy(*groups).agg(F.count(F.lit(1)).alias("n")), batch_id)
@@ -185,21 +185,24 @@ _TOP = "array<struct<category_id:int,score:double>>"
 
 
 class ItemState:
-    """Logs of photo versions, encoded tag-file versions and valid scores, merged on read per item."""
+    """Logs of photo versions, encoded tag-file versions and valid scores, merged on read per item.
+
+    All three are split by item, and a micro-batch reads only the parts that its items fall into.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str, vocabulary: DataFrame, static_top: DataFrame | None = None):
         self.spark = spark
         self.photos = BatchLog(
             spark, f"{out_dir}/state_photos", "item_id string, path string, modification_time timestamp",
-            _latest_merge(["path"], ["modification_time"]),
+            _latest_merge(["path"], ["modification_time"]), ["item_id"],
         )
         self.tags = BatchLog(
             spark, f"{out_dir}/state_tags", "item_id string, path string, modification_time timestamp, tag_ids array<int>",
-            _latest_merge(["path"], ["modification_time"]),
+            _latest_merge(["path"], ["modification_time"]), ["item_id"],
         )
         self.scores = BatchLog(
             spark, f"{out_dir}/state_scores", f"item_id string, model string, scored_at timestamp, top {_TOP}",
-            _latest_merge(["item_id"], ["scored_at", "model"]),
+            _latest_merge(["item_id"], ["scored_at", "model"]), ["item_id"],
         )
         self.vocabulary = vocabulary
         self.static_top = static_top
@@ -226,8 +229,10 @@ class ItemState:
     def scored(self, items: DataFrame, batch_id: int) -> DataFrame:
         """(item_id, tag_ids, top) of the scored items among ``items``, as of ``batch_id``."""
 
+        parts = self.photos.parts_of(items)
+
         def current(log: BatchLog, key: list[str], order: list[str]) -> DataFrame:
-            rows = log.read(batch_id).drop("batch_id").join(items, "item_id", "left_semi")
+            rows = log.read(batch_id, parts).drop("batch_id").join(items, "item_id", "left_semi")
             return latest_by_key(rows, key, order)
 
         photos = current(self.photos, ["path"], ["modification_time"])

@@ -15,6 +15,7 @@ from tagsight.operators.rules import tag_set_rules
 from tagsight.operators.spelling import merged_spellings
 from tagsight.plans import history, jobs, model_scoring, scoring, training
 from tagsight.plans.catalog import Catalog
+from tagsight.plans.upkeep import KeptCounts
 
 START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 LISTING = "path string, modification_time timestamp, length bigint, content binary"
@@ -42,11 +43,12 @@ def test_refresh_counts_edits_and_later_scores(spark, tmp_dir):
     photos = [(i, 0, JPEG) for i in "abc"]
     first = tables(spark, photos, [("a", 0, ["sky", "sky"]), ("b", 0, ["sea"])], [("a", 0, {7: 0.9}), ("b", 0, {7: 0.8})])
     later = tables(spark, [], [("a", 40, ["sky", "dog"]), ("c", 40, ["sea"])], [("b", 40, {8: 0.9}), ("c", 41, {7: 0.9})])
-    got = history.apply_delivery(spark, first, f"{tmp_dir}/one")
+    counts = KeptCounts(spark, f"{tmp_dir}/one")
+    got = counts.apply(first)
     assert sorted(map(tuple, got.collect())) == [(7, "sea", 0, 1), (7, "sky", 0, 2)]
     expected = [(7, "dog", 0, 1), (7, "sky", 2, 1), (8, "sea", 0, 1)]
-    assert sorted(map(tuple, history.apply_delivery(spark, later, f"{tmp_dir}/one").collect())) == expected
-    assert history.apply_delivery(spark, first, f"{tmp_dir}/one").count() == 0
+    assert sorted(map(tuple, counts.apply(later).collect())) == expected
+    assert counts.apply(first).count() == 0
     both = {name: first[name].unionByName(later[name]) for name in first}
     assert sorted(map(tuple, history.association_refresh(spark, both, f"{tmp_dir}/two").collect())) == expected
 
