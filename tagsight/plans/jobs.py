@@ -20,10 +20,15 @@ from tagsight.operators import validation
 from tagsight.operators.spelling import merged_spellings
 from tagsight.operators.tags import encode_tags, tag_vocabulary
 from tagsight.plans.catalog import Catalog
-from tagsight.plans.tables import VersionedTable, upsert, write_table
+from tagsight.plans.tables import VersionedTable, open_buckets, upsert, write_buckets, write_table
 from tagsight.plans.training import report_in_steps
 from tagsight.session import work_path
 
+# What is stored in buckets of item ids, by the names of the catalog, and the number of buckets. Take so many that a bucket
+# fits the memory of a task.
+STORED = ("photos", "encoded", "top")
+N_BUCKETS = 32
+
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/") if out_dir else work_path(spark, name)
@@ -46,6 +51,31 @@ def photo_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return scored_items_table(Catalog(spark, data_dir), _out(spark, out_dir, "photo_scoring"))
 
 
+def store_items(spark: SparkSession, data_dir: str, out_dir: str, n_buckets: int = N_BUCKETS) -> None:
+    """Write current photos, encoded tag files and scores below ``out_dir``, in buckets of item ids.
+
+    Jobs that run again and again on the same items start from ``stored_catalog`` and join these tables without a shuffle.
+    """
+    cat = Catalog(spark, data_dir)
+    vocabulary = write_table(cat.vocabulary, f"{out_dir}/vocabulary")
+    cat = Catalog(spark, data_dir, built={"vocabulary": vocabulary})
+    for name in STORED:
+        write_buckets(getattr(cat, name), f"{out_dir}/{name}", "item_id", n_buckets)
+
+
+def stored_catalog(spark: SparkSession, data_dir: str, out_dir: str, n_buckets: int = N_BUCKETS) -> Catalog:
+    """The catalog of ``data_dir`` that takes items and vocabulary from what ``store_items`` wrote below ``out_dir``."""
+    stored = {name: open_buckets(spark, f"{out_dir}/{name}", "item_id", n_buckets) for name in STORED}
+    return Catalog(spark, data_dir, built={**stored, "vocabulary": spark.read.parquet(f"{out_dir}/vocabulary")})
+
+
+def stored_confident_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The confident tag/category pairs of all scored items, joined from tables stored in buckets of item ids."""
+    out = _out(spark, out_dir, "stored_items")
+    store_items(spark, data_dir, out)
+    return assoc.confident_pairs(stored_catalog(spark, data_dir, out).pairs)
+
+
 def tag_vocabulary_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 1000) -> DataFrame:
     """Count tags over all tag files and write the vocabulary table."""
     cat = Catalog(spark, data_dir, vocabulary_size=size)

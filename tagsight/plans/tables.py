@@ -7,6 +7,7 @@ already in the log does nothing, so replaying a batch after a failure or restart
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -29,6 +30,35 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def write_buckets(df: DataFrame, path: str, key: str, n_buckets: int) -> DataFrame:
+    """Write ``df`` at ``path`` in buckets of ``key``, one file each, and return the table as ``open_buckets`` does."""
+    # the same hash as that of the buckets, so every task writes one bucket
+    split = df.repartition(n_buckets, key)
+    writer = split.write.bucketBy(n_buckets, key).sortBy(key).option("path", path).mode("overwrite")
+    writer.saveAsTable(_bucket_name(path))
+    return df.sparkSession.table(_bucket_name(path))
+
+
+def open_buckets(spark: SparkSession, path: str, key: str, n_buckets: int) -> DataFrame:
+    """The table that ``write_buckets`` wrote at ``path`` with the same key and number of buckets.
+
+    Tables with equally many buckets join on their keys, and group by them, without moving rows. Only a catalog knows about
+    buckets, so a session that doesn't know the table yet registers the folder; the files stay as they are.
+    """
+    name = _bucket_name(path)
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (path '{path}') "
+            f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {n_buckets} BUCKETS"
+        )
+    return spark.table(name)
+
+
+def _bucket_name(path: str) -> str:
+    return f"buckets_{hashlib.md5(path.rstrip('/').encode()).hexdigest()}"
+
+
 def read_if_written(reader: DataFrameReader, path: str) -> DataFrame | None:
     """The parquet table at ``path``, or None if there is no such folder; any other error is raised."""
     try:

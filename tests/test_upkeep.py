@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tagsight.operators.associations import association_weights, confident_pairs
 from tagsight.plans.catalog import Catalog
 from tagsight.plans.history import rows_timed
-from tagsight.plans.tables import BatchLog
+from tagsight.plans.jobs import store_items, stored_catalog
+from tagsight.plans.tables import BatchLog, _bucket_name
 from tagsight.plans.upkeep import KeptCounts
 from tagsight.sources.tables import TableSet
+from tagsight.streaming import jobs as streams
 
 DAYS = [dt.datetime(2026, month, 1, tzinfo=dt.timezone.utc) for month in (2, 4, 6)]
 
@@ -96,3 +98,40 @@ def test_split_logs_keep_all_rows_and_empty_batches(spark, tmp_dir):
     assert rows(log.read().select("k", "v")) == {(None, 1): 1, ("a", 1): 1, ("b", 1): 1, ("a", 2): 1}
     own = log.parts_of(spark.createDataFrame([(None,), ("a",)], "k string"))
     assert {(None, 1), ("a", 1), ("a", 2)} <= set(rows(log.read(None, own).select("k", "v")))
+
+
+def test_a_micro_batch_reads_only_the_parts_of_its_items(spark, tmp_dir):
+    def arrive(items, day, tag):
+        for name, df in delivery(spark, items, day, tag).items():
+            df.coalesce(1).write.mode("append").parquet(f"{tmp_dir}/{name}")
+
+    def run():
+        names = ("photo_files", "tag_files", "class_scores")
+        opened = [spark.readStream.schema(spark.read.parquet(f"{tmp_dir}/{n}").schema).parquet(f"{tmp_dir}/{n}") for n in names]
+        vocabulary = spark.createDataFrame([("sky", 0), ("sea", 1)], "tag string, tag_id int")
+        return streams.photo_scoring(spark, streams.item_events(*opened), vocabulary, f"{tmp_dir}/out", f"{tmp_dir}/checkpoint")
+
+    arrive(range(40), 1, b"sky")
+    assert run().count() == 40
+    state = streams.ItemState(spark, f"{tmp_dir}/out", None)
+    parts = state.tags.parts_of(spark.createDataFrame([("7",)], "item_id string"))
+    assert all(spoil(f"{tmp_dir}/out/{name}", parts) for name in ("state_photos", "state_tags", "state_scores"))
+    arrive([7], 2, b"sea\nsky")
+    got = {r.item_id: r.tag_ids for r in run().collect()}
+    assert got == {str(i): [1, 0] if i == 7 else [0] for i in range(40)}
+
+
+def test_stored_items_join_without_moving_rows(spark, sf01, tmp_dir):
+    store_items(spark, sf01, tmp_dir, 4)
+    for name in ("photos", "encoded", "top"):  # as in a new session, whose catalog doesn't know the tables
+        spark.sql(f"DROP TABLE {_bucket_name(f'{tmp_dir}/{name}')}")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = stored_catalog(spark, sf01, tmp_dir, 4).scored
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan
+        columns = ["item_id", "path", "length", F.col("tag_ids").cast("string"), F.col("top").cast("string")]
+        assert rows(scored.select(*columns)) == rows(Catalog(spark, sf01).scored.select(*columns))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
