@@ -4,7 +4,7 @@ From every rule's regular expression follows which trigrams a matching text must
 index lists, for the trigrams in these queries, the documents that contain them. Each rule's postings are intersected,
 and only documents that remain are searched with its expression. Rules without mandatory trigrams search every text.
 
-The index moves trigrams and ids between machines; texts move once, to meet the rules they are candidates for. The
+The index moves trigrams and ids between machines. Texts move only if the candidates are too many to be sent to them. The
 operators use column functions only.
 """
 
@@ -18,6 +18,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagsight.plans.tables import write_table
+from tagsight.session import work_path
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -149,10 +152,14 @@ def find_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
 
     Rows keep their number and columns; null texts have no spans. Ids may repeat or be null: candidates are then found
     for all rows of the id together, and each text is searched by itself.
+
+    The candidates are written to the shared work folder first. Spark then knows their size: while they are small, it
+    sends them to the texts, which stay where they are read.
     """
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     trigrams = sorted({t for query in queries.values() for options in query for option in options for t in option})
-    found = candidates(trigram_index(docs, trigrams), queries).withColumnsRenamed({"doc_id": "__id", "kinds": "__kinds"})
+    found = write_table(candidates(trigram_index(docs, trigrams), queries), work_path(docs.sparkSession, "secret_candidates"))
+    found = found.withColumnsRenamed({"doc_id": "__id", "kinds": "__kinds"})
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found["__id"]), "left")
     return _verified(joined, rules, queries).drop("__id", "__kinds")
 
