@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tagsight.session import ship_package
 
 BLOCK = 128
+# Doubles multiply faster than whole numbers and are exact up to here.
+EXACT_IN_DOUBLES = 2**53
 
 
 def integer_weights(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -46,7 +48,7 @@ def best_in_group(ids: np.ndarray, weights: np.ndarray, query_ids: np.ndarray, q
     bounds = np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ least.T
     found = []
     for query_id, query, bound in zip(query_ids.tolist(), queries, bounds, strict=True):
-        best_scores, best_ids = np.zeros(0), np.zeros(0, np.int64)
+        best_scores, best_ids = np.zeros(0, weights.dtype), np.zeros(0, np.int64)
         for block in np.argsort(-bound, kind="stable"):
             if len(best_ids) == k and bound[block] < best_scores[-1]:
                 break
@@ -66,6 +68,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, group_rows: int
     Both tables hold ``(vec_id, weights)``; a query never finds the row with its own id. A task holds about
     ``group_rows`` vectors and ``query_rows`` queries, whatever the tables' sizes. Vectors whose length differs from a
     query's are no candidates. Ids are taken as unique; of a repeated id, every row counts.
+    Scores are exact as long as they fit 64 bits.
     """
     ship_package(vectors.sparkSession)
     sizes = vectors.select(F.count("*").alias("n")).crossJoin(queries.select(F.count("*").alias("q"))).first()
@@ -79,11 +82,13 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, group_rows: int
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(left) and len(right):
-            unpack = lambda f: (f.vec_id.to_numpy(), np.stack(f.weights).astype(float))
-            rows = best_in_group(*unpack(left), *unpack(right), k)
+            weights, asked = np.stack(left.weights), np.stack(right.weights)
+            largest = lambda a: max(int(a.max(initial=0)), -int(a.min(initial=0)))
+            if largest(weights) * largest(asked) * weights.shape[1] <= EXACT_IN_DOUBLES:
+                weights, asked = weights.astype(float), asked.astype(float)
+            rows = best_in_group(left.vec_id.to_numpy(), weights, right.vec_id.to_numpy(), asked, k)
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 
-    # Doubles hold the products and sums exactly, up to 2 ** 53.
     keys = ("g", "b", "width")
     found = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
