@@ -197,7 +197,7 @@ WHERE NOT (has_photo AND has_tags AND has_score)
 """
 
 # Tag text for display: valid UTF-8 as is; invalid bytes shown as U+FFFD, as Spark's strings show them.
-_SHOW = "coalesce(try(decode({0})), replace(decode({0}, 'replace'), '?', chr(65533)))"
+TAG_TEXT = "coalesce(try(decode({0})), replace(decode({0}, 'replace'), '?', chr(65533)))"
 
 # Encoded tag lists per latest tag file, latest photos, scored items and their observations.
 ITEMS_CTE = r"""
@@ -305,7 +305,7 @@ r AS (
   SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY n_pairs DESC, tag_id)::INTEGER AS rank FROM c
   QUALIFY rank <= 10
 )
-SELECT r.category_id, r.rank, r.tag_id, """ + _SHOW.format("v.tag") + r""" AS tag, r.n_pairs
+SELECT r.category_id, r.rank, r.tag_id, """ + TAG_TEXT.format("v.tag") + r""" AS tag, r.n_pairs
 FROM r JOIN vocab v ON r.tag_id = v.tag_id
 """
 
@@ -392,7 +392,7 @@ MONTHLY_VOCABULARY_DRIFT = "WITH" + TAG_LINES_CTE + r"""
 ),
 c AS (SELECT month, tag, count(*) AS n FROM lines GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY n DESC, tag)::INTEGER AS rank FROM c)
-SELECT a.month, """ + _SHOW.format("a.tag") + r""" AS tag, a.rank, a.n, b.rank AS prev_rank
+SELECT a.month, """ + TAG_TEXT.format("a.tag") + r""" AS tag, a.rank, a.n, b.rank AS prev_rank
 FROM r a LEFT JOIN r b ON b.month = a.month - INTERVAL 1 MONTH AND b.tag = a.tag
 WHERE a.rank <= 100
 """
@@ -422,7 +422,7 @@ dtags AS (
 """
 
 STREAMING_DAILY_TAG_COUNTS = "WITH" + _DELIVERY_LINES + r"""
-SELECT (modification_time AT TIME ZONE 'UTC')::DATE AS day, """ + _SHOW.format("tag") + r""" AS tag, count(*) AS n
+SELECT (modification_time AT TIME ZONE 'UTC')::DATE AS day, """ + TAG_TEXT.format("tag") + r""" AS tag, count(*) AS n
 FROM dtags GROUP BY 1, tag
 """
 
@@ -435,12 +435,12 @@ SELECT month, n_new, sum(n_new) OVER (ORDER BY month)::BIGINT AS n_total FROM m
 TAG_FILE_UPSERT = "WITH" + _DELIVERY_LINES + r"""
 , latest AS (SELECT * FROM dl QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY modification_time DESC) = 1)
 SELECT item_id, modification_time AT TIME ZONE 'UTC' AS modification_time,
-       list_transform(lines, lambda p: """ + _SHOW.format("unhex(replace(p, ' ', ''))") + r""") AS tags
+       list_transform(lines, lambda p: """ + TAG_TEXT.format("unhex(replace(p, ' ', ''))") + r""") AS tags
 FROM latest
 """
 
 STREAMING_TAG_INGEST = "WITH" + _DELIVERY_LINES + r"""
-SELECT item_id, pos::INTEGER AS pos, """ + _SHOW.format("tag") + r""" AS tag
+SELECT item_id, pos::INTEGER AS pos, """ + TAG_TEXT.format("tag") + r""" AS tag
 FROM dtags WHERE (path, modification_time) IN (
   SELECT (path, modification_time) FROM d QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY modification_time DESC) = 1)
 """
@@ -460,7 +460,7 @@ SELECT date_trunc('hour', scored_at AT TIME ZONE 'UTC') AS hour, model, category
 STREAMING_CONFIDENT_PAIRS = CONFIDENT_PAIRS
 
 APPROX_TAG_HEAVY_HITTERS = "WITH" + TAG_LINES_CTE + r"""
-SELECT """ + _SHOW.format("tag") + r""" AS tag, n AS est_n FROM counts WHERE n >= 0.001 * (SELECT sum(n) FROM counts)
+SELECT """ + TAG_TEXT.format("tag") + r""" AS tag, n AS est_n FROM counts WHERE n >= 0.001 * (SELECT sum(n) FROM counts)
 """
 
 PHOTO_INGEST_VALIDATION = r"""
@@ -520,7 +520,7 @@ SELECT 'category_to_tags' AS direction, p.category_id AS key, coalesce(cn.name,
 FROM pairs p LEFT JOIN cn ON p.category_id = cn.category_id
 WHERE p.score > 0.5 GROUP BY p.category_id, cn.name HAVING count(*) > 1
 UNION ALL
-SELECT 'tag_to_categories', p.tag_id, """ + _SHOW.format("v.tag") + r""", count(*)
+SELECT 'tag_to_categories', p.tag_id, """ + TAG_TEXT.format("v.tag") + r""", count(*)
 FROM pairs p JOIN vocab v ON p.tag_id = v.tag_id
 WHERE p.score > 0.2 GROUP BY p.tag_id, v.tag HAVING count(*) > 1
 """

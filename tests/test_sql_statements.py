@@ -5,7 +5,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from tagsight.plans import analytics, associations, duckdb_sql, jobs, scoring, training, vocabulary
+from tagsight.plans import analytics, associations, duckdb_sql, jobs, photo_history, scoring, training, vocabulary
 
 CASES = {
     "tag_counts": (vocabulary.tag_counts, duckdb_sql.TAG_COUNTS),
@@ -45,6 +45,7 @@ CASES = {
     "duplicate_photo_content": (analytics.duplicate_photo_content, duckdb_sql.DUPLICATE_PHOTO_CONTENT),
     "score_validation": (jobs.score_validation, duckdb_sql.SCORE_VALIDATION),
     "score_upsert": (jobs.score_upsert, duckdb_sql.SCORE_UPSERT),
+    "photo_history": (photo_history.photo_history, photo_history.PHOTO_HISTORY),
     "tag_zipf_fit": (analytics.tag_zipf_fit, duckdb_sql.TAG_ZIPF_FIT),
     "stratified_sample_by_category": (analytics.stratified_sample_by_category, duckdb_sql.STRATIFIED_SAMPLE_BY_CATEGORY),
     "monthly_vocabulary_drift": (analytics.monthly_vocabulary_drift, duckdb_sql.MONTHLY_VOCABULARY_DRIFT),
