@@ -11,7 +11,7 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -30,6 +30,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def write_numbered(df: DataFrame, order: list[str], path: str, name: str = "rank") -> DataFrame:
+    """Write ``df`` below ``path`` with its rows numbered from 1 by ``order``, and return the table read back.
+
+    No task sorts the whole table: each numbers its own range, and starts where the ranges before it end. ``order`` should
+    tell rows apart, so that ranges are about equal.
+    """
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = write_table(ranges, f"{path}/ranges")
+    starts, total = [], 0
+    for row in ranges.groupBy("_range").count().orderBy("_range").collect():
+        starts.append((row["_range"], total))
+        total += row["count"]
+    before = F.broadcast(df.sparkSession.createDataFrame(starts, "_range int, _before long"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) + F.col("_before")
+    return write_table(ranges.join(before, "_range").select(*df.columns, place.alias(name)), f"{path}/numbered")
+
+
 def write_buckets(df: DataFrame, path: str, key: str, n_buckets: int) -> DataFrame:
     """Write ``df`` at ``path`` in buckets of ``key``, one file each, and return the table as ``open_buckets`` does."""
     # the same hash as that of the buckets, so every task writes one bucket
