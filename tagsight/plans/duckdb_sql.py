@@ -504,7 +504,7 @@ FROM a JOIN b ON a.item_id = b.item_id AND a.category_id = b.category_id
 GROUP BY a.item_id
 """
 
-_EVERYTHING = "WITH" + TAG_LINES_CTE + "," + TOP5_CTE + "," + SCORED_CTE + "," + ITEMS_CTE
+EVERYTHING = "WITH" + TAG_LINES_CTE + "," + TOP5_CTE + "," + SCORED_CTE + "," + ITEMS_CTE
 
 DENSE_OBSERVATIONS = _ALL + r"""
 SELECT item_id, category_id, list_transform(range(1000), lambda i: CASE WHEN list_contains(indices, i) THEN score ELSE 0.0 END) AS features
@@ -515,7 +515,7 @@ LABEL_LOOKUP_LOAD = "WITH cs AS (" + CLASS_SYNSETS + "), sn AS (" + SYNSET_NAMES
 SELECT cs.category_id, cs.synset, sn.name FROM cs JOIN sn ON cs.synset = sn.synset
 """
 
-EXPORT_ASSOCIATION_LISTS = _EVERYTHING + ", cn AS (" + CLASS_NAMES + r""")
+EXPORT_ASSOCIATION_LISTS = EVERYTHING + ", cn AS (" + CLASS_NAMES + r""")
 SELECT 'category_to_tags' AS direction, p.category_id AS key, coalesce(cn.name, '') AS label, count(*) AS n_pairs
 FROM pairs p LEFT JOIN cn ON p.category_id = cn.category_id
 WHERE p.score > 0.5 GROUP BY p.category_id, cn.name HAVING count(*) > 1
@@ -537,7 +537,7 @@ comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
 SELECT node AS tag_id, component, count(*) OVER (PARTITION BY component) AS size FROM comp
 """
 
-TAG_SUGGESTIONS = _EVERYTHING + r"""
+TAG_SUGGESTIONS = EVERYTHING + r"""
 , conf AS (SELECT * FROM pairs WHERE score > 0.5),
 listed AS (SELECT category_id FROM conf GROUP BY 1 HAVING count(*) > 1),
 w AS (SELECT category_id, tag_id, count(*) AS w FROM conf WHERE category_id IN (SELECT category_id FROM listed) GROUP BY 1, 2),
@@ -551,7 +551,7 @@ SELECT item_id, rank, tag_id, score FROM (
 ) WHERE rank <= 5
 """
 
-CATEGORY_FROM_TAGS = _EVERYTHING + r"""
+CATEGORY_FROM_TAGS = EVERYTHING + r"""
 , tc AS (
   SELECT tag_id, category_id, score FROM pairs
   WHERE score > 0.2 AND tag_id IN (SELECT tag_id FROM pairs WHERE score > 0.2 GROUP BY 1 HAVING count(*) > 1)
@@ -611,7 +611,7 @@ TOP_K_PREDICTIONS = "WITH" + TOP5_CTE + r"""
 SELECT item_id, list(struct_pack(category_id := category_id, score := score) ORDER BY rank) AS top FROM top5 GROUP BY item_id
 """
 
-_CATEGORY_LISTS = _EVERYTHING + r"""
+_CATEGORY_LISTS = EVERYTHING + r"""
 , c2t AS (
   SELECT category_id, count(*) AS n_pairs,
          list(struct_pack(tag_id := tag_id, score := score) ORDER BY tag_id, score) AS pairs
@@ -653,12 +653,12 @@ SELECT category_id, count(*) AS n,
 FROM obs GROUP BY category_id
 """
 
-CATEGORY_TAG_PAIRS_LONG = _EVERYTHING + r"""
+CATEGORY_TAG_PAIRS_LONG = EVERYTHING + r"""
 SELECT category_id, tag_id, score, item_id, tag_pos FROM pairs
 WHERE score > 0.5 AND category_id IN (SELECT category_id FROM pairs WHERE score > 0.5 GROUP BY 1 HAVING count(*) > 1)
 """
 
-TAG_CATEGORY_PAIRS_LONG = _EVERYTHING + r"""
+TAG_CATEGORY_PAIRS_LONG = EVERYTHING + r"""
 SELECT tag_id, category_id, score, item_id, tag_pos FROM pairs
 WHERE score > 0.2 AND tag_id IN (SELECT tag_id FROM pairs WHERE score > 0.2 GROUP BY 1 HAVING count(*) > 1)
 """

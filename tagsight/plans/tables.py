@@ -47,16 +47,19 @@ def write_numbered(df: DataFrame, order: list[str], path: str, name: str = "rank
     return write_table(ranges.join(before, "_range").select(*df.columns, place.alias(name)), f"{path}/numbered")
 
 
-def write_buckets(df: DataFrame, path: str, key: str, n_buckets: int) -> DataFrame:
-    """Write ``df`` at ``path`` in buckets of ``key``, one file each, and return the table as ``open_buckets`` does."""
+def write_buckets(df: DataFrame, path: str, key: str, n_buckets: int, order: str | None = None) -> DataFrame:
+    """Write ``df`` at ``path`` in buckets of ``key``, one file each, and return the table as ``open_buckets`` does.
+
+    Buckets are sorted by ``order``, by default the key. ``open_buckets`` needs to be given the same.
+    """
     # the same hash as that of the buckets, so every task writes one bucket
     split = df.repartition(n_buckets, key)
-    writer = split.write.bucketBy(n_buckets, key).sortBy(key).option("path", path).mode("overwrite")
+    writer = split.write.bucketBy(n_buckets, key).sortBy(order or key).option("path", path).mode("overwrite")
     writer.saveAsTable(_bucket_name(path))
     return df.sparkSession.table(_bucket_name(path))
 
 
-def open_buckets(spark: SparkSession, path: str, key: str, n_buckets: int) -> DataFrame:
+def open_buckets(spark: SparkSession, path: str, key: str, n_buckets: int, order: str | None = None) -> DataFrame:
     """The table that ``write_buckets`` wrote at ``path`` with the same key and number of buckets.
 
     Tables with equally many buckets join on their keys, and group by them, without moving rows. Only a catalog knows about
@@ -67,7 +70,7 @@ def open_buckets(spark: SparkSession, path: str, key: str, n_buckets: int) -> Da
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
         spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (path '{path}') "
-            f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {n_buckets} BUCKETS"
+            f"CLUSTERED BY (`{key}`) SORTED BY (`{order or key}`) INTO {n_buckets} BUCKETS"
         )
     return spark.table(name)
 

@@ -5,7 +5,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from tagsight.plans import analytics, associations, duckdb_sql, jobs, photo_history, scoring, training, vocabulary
+from tagsight.plans import analytics, associations, duckdb_sql, jobs, photo_history, scoring, search, tagging, training, vocabulary
 
 CASES = {
     "tag_counts": (vocabulary.tag_counts, duckdb_sql.TAG_COUNTS),
@@ -46,6 +46,8 @@ CASES = {
     "score_validation": (jobs.score_validation, duckdb_sql.SCORE_VALIDATION),
     "score_upsert": (jobs.score_upsert, duckdb_sql.SCORE_UPSERT),
     "photo_history": (photo_history.photo_history, photo_history.PHOTO_HISTORY),
+    "photo_search": (search.photo_search, search.PHOTO_SEARCH),
+    "tag_synonyms": (tagging.tag_synonyms, tagging.TAG_SYNONYMS),
     "tag_zipf_fit": (analytics.tag_zipf_fit, duckdb_sql.TAG_ZIPF_FIT),
     "stratified_sample_by_category": (analytics.stratified_sample_by_category, duckdb_sql.STRATIFIED_SAMPLE_BY_CATEGORY),
     "monthly_vocabulary_drift": (analytics.monthly_vocabulary_drift, duckdb_sql.MONTHLY_VOCABULARY_DRIFT),
