@@ -3,7 +3,7 @@
 The model is given as a *loader*: a picklable function returning a callable that maps a list of
 ``bytes`` to a 2-D array of probabilities. Each Python worker calls the loader once and keeps the
 model for every batch it scores; rows travel to Python as Arrow batches, and the bytes do not come
-back in the output.
+back in the output. Scores are wide, so a worker scores and returns few items at a time, however many arrive together.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 
 ModelLoader = Callable[[], Callable[[list], "object"]]
 
+SCORED_ROWS = 250
+
 _MODELS: dict = {}
 
 
@@ -35,11 +37,15 @@ def score_table(scored: DataFrame, model: str) -> DataFrame:
 
 
 def batch_inference(
-    items: DataFrame, loader: ModelLoader, keep: tuple[str, ...] = ("item_id", "path"), content: str = "content"
+    items: DataFrame,
+    loader: ModelLoader,
+    keep: tuple[str, ...] = ("item_id", "path"),
+    content: str = "content",
+    rows: int = SCORED_ROWS,
 ) -> DataFrame:
-    """(keep..., probabilities array<double>) for every row of ``items``, scored from its bytes."""
+    """(keep..., probabilities array<double>) for every row of ``items``, scored from its bytes, at most ``rows`` in one call."""
     import numpy as np
-    import pandas as pd
+    import pyarrow as pa
 
     from tagsight.session import ship_package
 
@@ -51,12 +57,14 @@ def batch_inference(
 
     call = uuid.uuid4().hex
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model_for(loader, call)
-        for pdf in batches:
-            probs = np.asarray(model(list(pdf[content])), dtype="float64")
-            out = pdf[list(keep)].copy()
-            out["probabilities"] = list(probs)
-            yield out
-
-    return items.select(*keep, F.col(content)).mapInPandas(score, out_schema)
+        for batch in batches:
+            for begin in range(0, batch.num_rows, rows):
+                some = batch.slice(begin, rows)
+                found = np.asarray(model(some.column(content).to_pylist()), dtype="float64")
+                ends = pa.array(np.arange(len(found) + 1, dtype="int32") * found.shape[1])
+                scores = pa.ListArray.from_arrays(ends, pa.array(found.ravel()))
+                yield pa.RecordBatch.from_arrays([*(some.column(c) for c in keep), scores], [*keep, "probabilities"])
+
+    return items.select(*keep, F.col(content)).mapInArrow(score, out_schema)

@@ -93,3 +93,15 @@ def test_one_row_of_copies_is_fetched(spark, tmp_dir):
     listing.repartition(3).write.parquet(f"{tmp_dir}/listing")
     for source in (listing, spark.read.parquet(f"{tmp_dir}/listing")):
         assert sorted((r.path, bytes(r.content)) for r in files.scan_images(source).collect()) == [("/p/im1.jpg", b"\x02"), ("/p/im2.jpg", b"")]
+
+
+def test_models_get_few_photos_at_a_time(spark):
+    from tagsight.operators.inference import batch_inference
+
+    def load():
+        return lambda contents: [[float(len(contents)), float(contents[0][0])] for _ in contents]
+
+    photos = spark.range(900).coalesce(1).selectExpr("id", "array(id, null) AS tags", "cast('a' AS binary) AS content")
+    got = batch_inference(photos, load, keep=("id", "tags")).collect()
+    assert sorted((r.id, r.tags) for r in got) == [(i, [i, None]) for i in range(900)]
+    assert max(r.probabilities[0] for r in got) <= 250 and {r.probabilities[1] for r in got} == {97.0}
