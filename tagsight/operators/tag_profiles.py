@@ -17,7 +17,8 @@ from tagsight.functions.arrays import N_CATEGORIES
 from tagsight.session import ship_package
 
 BLOCK = 28
-SPREAD = 64  # tasks that first add up one block
+# Tasks that first add up one block. Each may have a sum for every pair of tags, so more of them mean more to shuffle.
+SPREAD = 4
 ALL = -1  # stands for all items, whatever their tags
 # Chances and scores are whole numbers of this size while they are added up, so that no order of sums changes a result.
 UNIT = 1 << 20
@@ -26,13 +27,17 @@ DOUBT = 1.0
 
 
 def score_sums(items: DataFrame, keys: Column, values: Column, width: int = N_CATEGORIES) -> DataFrame:
-    """(key, first, n, sums): for each of the items' ``keys`` the sum of their ``values``, in blocks that begin at ``first``."""
+    """(key, first, n, sums): for each of the items' ``keys`` the sum of their ``values``, in blocks that begin at ``first``.
+
+    ``keys`` come from ``tag_ids``. An item's pairs of tags are many more than its tags, so keys are made where they are counted.
+    """
     starts = F.array(*[F.lit(i) for i in range(0, width, BLOCK)])
     blocks = F.transform(starts, lambda at: F.struct(at.alias("first"), F.slice("_values", at + 1, BLOCK).alias("part")))
-    dealt = items.select("item_id", keys.alias("_keys"), values.alias("_values")).select("item_id", "_keys", F.inline(blocks))
-    dealt = dealt.repartition("first", F.pmod(F.xxhash64("item_id"), F.lit(SPREAD)))
+    dealt = items.select("item_id", "tag_ids", values.alias("_values")).select("item_id", "tag_ids", F.inline(blocks))
+    # with a fixed number of tasks, none gets several blocks and the sums of them all
+    dealt = dealt.repartition(-(-width // BLOCK) * SPREAD, "first", F.pmod(F.xxhash64("item_id"), F.lit(SPREAD)))
     sums = [F.sum(F.try_element_at("part", F.lit(i + 1))) for i in range(BLOCK)]
-    return dealt.select("first", "part", F.explode("_keys").alias("key")).groupBy("key", "first").agg(
+    return dealt.select("first", "part", F.explode(keys).alias("key")).groupBy("key", "first").agg(
         F.count("*").alias("n"), F.array_compact(F.array(*sums)).alias("sums")
     )
 
@@ -48,11 +53,11 @@ def _matrix(rows: pd.DataFrame, place: pd.Series, width: int = N_CATEGORIES) ->
 def tag_pair_sums(items: DataFrame, usual: list[int]) -> DataFrame:
     """(a, b, first, n, sums) of the items with both tags, a <= b, for pairs of ``usual`` tags; (ALL, ALL) covers all items."""
     tags = F.array_sort(F.array_intersect("tag_ids", F.array(*map(F.lit, usual)).cast("array<int>")))
-    rows = items.withColumn("_tags", tags)
+    rows = items.withColumn("tag_ids", tags)
     pair = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
-    onward = lambda a, i: F.transform(F.slice("_tags", i + 1, F.size("_tags")), lambda b: pair(a, b))
-    pairs = F.concat(F.array(pair(F.lit(ALL), F.lit(ALL))), F.flatten(F.transform("_tags", onward)))
-    return score_sums(rows, pairs, F.col("probabilities").cast("array<double>")).select("key.*", "first", "n", "sums")
+    onward = lambda a, i: F.transform(F.slice("tag_ids", i + 1, F.size("tag_ids")), lambda b: pair(a, b))
+    pairs = F.concat(F.array(pair(F.lit(ALL), F.lit(ALL))), F.flatten(F.transform("tag_ids", onward)))
+    return score_sums(rows, pairs, F.col("probabilities")).select("key.*", "first", "n", "sums")
 
 
 def alike_tags(pair_sums: DataFrame, k: int = 5, min_items: int = 3) -> DataFrame:

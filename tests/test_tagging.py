@@ -33,3 +33,15 @@ def test_guesses_beat_the_most_frequent_tags(spark, data_root, tmp_dir):
 def test_no_photos(spark):
     tables = {name: table.limit(0) for name, table in photo_tables(spark, [("1", ["a"], {1: 0.9})]).items()}
     assert photo_auto_tagging(spark, tables).count() == 0 and tag_synonyms(spark, tables).count() == 0
+
+
+def test_pairs_of_tags_are_made_where_they_are_counted(spark):
+    from tagsight.operators.tag_profiles import tag_pair_sums
+
+    items = spark.createDataFrame([("a", [1, 2, 3], [0.5] * 1008), ("b", [2, 3], [0.25] * 1008)], "item_id string, tag_ids array<int>, probabilities array<float>")
+    sums = tag_pair_sums(items, [1, 2, 3])
+    dealt = sums._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert "flatten" not in dealt and int(dealt.splitlines()[0].rsplit(",", 1)[1]) <= 4 * 36
+    assert {(r.a, r.b, r.n, sum(r.sums)) for r in sums.where("first = 0").collect()} == {
+        (-1, -1, 2, 21.0), (1, 1, 1, 14.0), (1, 2, 1, 14.0), (1, 3, 1, 14.0), (2, 2, 2, 21.0), (2, 3, 2, 21.0), (3, 3, 2, 21.0)
+    }
