@@ -6,7 +6,7 @@ many vectors there are. Every vector then visits the lists whose centres are nea
 members there. Up to ``LIST_SIZE`` vectors need no centres, and the result is exact.
 
 Vectors that no centre can tell apart may leave a list long. It is searched in tiles, so nothing is lost and no task has to
-hold more than two tiles.
+hold more than a tile of members and one of visitors.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ BRANCHES = 32
 SAMPLE = 3_000  # vectors to which the centres of one list are fitted
 VISITS = 12
 ROUNDS = 8
+VISITORS = 4  # a tile holds so many times more visitors than members
+ROUTED = 1_000  # vectors that a task sends to their lists at a time
 
 _VISIT = "list string, id string, home boolean, nearness double"
 
@@ -56,23 +58,39 @@ def _fit(rows):
     return pd.DataFrame({"list": rows.list.iloc[0], "centres": [centres.tobytes()]})
 
 
-def _route(rows, centres):
-    """Sends visitors of a long list on to its nearest parts, and members to the nearest one."""
+def _descend(units, levels):
+    """(row, list, home, nearness): the lists that unit vectors visit once the lists in each of ``levels`` are split."""
     import numpy as np
     import pandas as pd
 
-    if rows.empty:
-        return pd.DataFrame({"list": [], "id": [], "home": [], "nearness": []})
-    units = _units(rows.vector)
-    near = units @ np.frombuffer(centres.centres.iloc[0], "<f4").reshape(-1, units.shape[1]).T
-    parts = np.argsort(-near, axis=1, kind="stable")[:, :VISITS]
-    count = parts.shape[1]
-    return pd.DataFrame({
-        "list": rows.list.iloc[0] + "." + pd.Series(parts.ravel().astype(str)),
-        "id": np.repeat(rows.id.to_numpy(), count),
-        "home": np.repeat(rows.home.to_numpy(), count) & (np.tile(np.arange(count), len(rows)) == 0),
-        "nearness": np.take_along_axis(near, parts, 1).ravel(),
-    })
+    visits = pd.DataFrame({"row": range(len(units)), "list": "0", "home": True, "nearness": 1.0})
+    for centres in levels:
+        split = visits.list.isin(list(centres))
+        parts = [visits[~split]]
+        for name, some in visits[split].groupby("list"):
+            near = units[some.row] @ centres[name].T
+            best = np.argsort(-near, axis=1, kind="stable")[:, :VISITS]
+            count = best.shape[1]
+            parts.append(pd.DataFrame({
+                "row": np.repeat(some.row.to_numpy(), count),
+                "list": name + "." + pd.Series(best.ravel().astype(str)),
+                "home": np.repeat(some.home.to_numpy(), count) & (np.tile(np.arange(count), len(some)) == 0),
+                "nearness": np.take_along_axis(near, best, 1).ravel(),
+            }))
+        visits = pd.concat([part for part in parts if len(part)]).sort_values(["row", "home", "nearness", "list"], ascending=[True, False, False, True])
+        visits = visits.groupby("row").head(VISITS)
+    return visits
+
+
+def _router(levels):
+    def route(batches):
+        for rows in batches:
+            for begin in range(0, len(rows), ROUTED):
+                some = rows.iloc[begin : begin + ROUTED]
+                visits = _descend(_units(some.vector), levels.value)
+                yield visits.assign(id=some.id.to_numpy()[visits.row])[["list", "id", "home", "nearness"]]
+
+    return route
 
 
 def _part(parts):
@@ -84,30 +102,32 @@ def _times(parts):
 
 
 def _visits(vectors: DataFrame, folder: str, list_size: int) -> DataFrame:
-    """``(list, id, home, nearness)``: the lists that each vector visits, among them the one in which it stands."""
+    """``(list, id, home, nearness)``: the lists that each vector visits, among them the one in which it stands.
+
+    Centres are sent to all executors, one for some hundred vectors, so that vectors find their lists where they are read.
+    """
+    import numpy as np
+
     spark = vectors.sparkSession
     visits = vectors.select(F.lit("0").alias("list"), "id", F.lit(True).alias("home"), F.lit(1.0).alias("nearness"))
-    nearest = Window.partitionBy("id").orderBy(F.desc("home"), F.desc("nearness"), "list")
-    level, longest = 0, None
+    levels, longest = [], None
     while True:
-        sizes = visits.groupBy("list").agg(F.count_if("home").alias("members"), F.count("*").alias("visitors"))
+        sizes = visits.where("home").groupBy("list").agg(F.count("*").alias("members"))
         long = sizes.where(F.col("members") > list_size)
         most = long.agg(F.max("members")).first()[0]
         if most is None or most == longest:  # nothing left to split, or nothing that can be
             return visits
-        longest = most
-        inside = visits.join(long, "list").join(vectors, "id")
-        drawn = inside.where(F.col("home") & (F.pmod(F.xxhash64("id", "list"), F.col("members")) < SAMPLE))
+        longest, level = most, len(levels)
+        inside = visits.where("home").join(long, "list")
+        drawn = inside.where(F.pmod(F.xxhash64("id", "list"), F.col("members")) < SAMPLE).join(vectors, "id")
         centres = drawn.select("list", "id", "vector").groupBy("list").applyInPandas(_fit, "list string, centres binary")
         centres.write.parquet(f"{folder}/centres{level}")
-        parts = F.ceil(F.col("visitors") / list_size)
-        around = spark.read.parquet(f"{folder}/centres{level}").join(long, "list").select("list", "centres", _times(parts).alias("part"))
-        going = inside.select("list", "id", "home", "vector", _part(parts).alias("part"))
-        routed = going.groupBy("list", "part").cogroup(around.groupBy("list", "part")).applyInPandas(_route, _VISIT)
-        every = visits.join(long, "list", "left_anti").select(routed.columns).unionByName(routed)
-        ranked = every.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= VISITS).drop("rank")
-        ranked.write.parquet(f"{folder}/visits{level}")
-        visits, level = spark.read.parquet(f"{folder}/visits{level}"), level + 1
+        width = vectors.select(F.max(F.size("vector"))).first()[0]
+        fitted = spark.read.parquet(f"{folder}/centres{level}").toLocalIterator()
+        levels.append({row.list: np.frombuffer(row.centres, "<f4").reshape(-1, width) for row in fitted})
+        routed = vectors.select("id", "vector").mapInPandas(_router(spark.sparkContext.broadcast(levels)), _VISIT)
+        routed.write.parquet(f"{folder}/visits{level}")
+        visits = spark.read.parquet(f"{folder}/visits{level}")
 
 
 def _searcher(k: int):
@@ -148,7 +168,8 @@ def nearest_vectors(vectors: DataFrame, folder: str, k: int = 10, list_size: int
     visits = _visits(vectors, folder, list_size)
     sizes = visits.groupBy("list").agg(F.count_if("home").alias("members"), F.count("*").alias("visitors"))
     rows = visits.join(sizes, "list").join(vectors, "id")
-    of_members, of_visitors = F.ceil(F.col("members") / list_size), F.ceil(F.col("visitors") / list_size)
+    # a list has many more visitors than members, and its members are copied to every part of the visitors
+    of_members, of_visitors = F.ceil(F.col("members") / list_size), F.ceil(F.col("visitors") / (VISITORS * list_size))
     visitors = rows.where(F.col("members") > 0).select("list", _part(of_visitors).alias("a"), _times(of_members).alias("b"), "id", "vector")
     standing = [F.col("list").alias("of"), _times(of_visitors).alias("c"), _part(of_members).alias("d")]
     members = rows.where("home").select(*standing, F.col("id").alias("member"), F.col("vector").alias("values"))

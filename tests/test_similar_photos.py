@@ -73,3 +73,13 @@ def test_split_lists_on_real_scores(spark, data_root):
     got = similar_photos(spark, {"class_scores": rows}, list_size=300).collect()
     right = [r for r in got if r.similarity >= exact[r.item_id, 10] - 1e-6]
     assert len(right) >= 0.9 * len(exact)
+
+
+def test_vectors_find_their_lists_without_moving(spark):
+    from tagsight.operators.vector_index import _descend
+
+    axes = np.eye(3)
+    visits = _descend(axes, [{"0": axes[:2]}, {"0.1": axes[1:]}])
+    homes = visits[visits.home].set_index("row").list
+    assert homes.to_dict() == {0: "0.0", 1: "0.1.0", 2: "0.0"}
+    assert sorted(visits[visits.row == 2].list) == ["0.0", "0.1.0", "0.1.1"]
