@@ -12,6 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagsight.operators.votes import elected
 from tagsight.session import checkpoint_dir
 
 
@@ -122,8 +123,7 @@ def propagate_categories(
     ``item_tags`` is (item_id, tag_id); ``seeds`` is (item_id, category_id). Each round, every tag
     holds the category counts of its labelled items (combined per tag, so a tag on a third of all
     items is one row per category); an unlabelled item takes the category with the largest summed
-    share over its tags (ties to the lower id). The counts are bounded by vocabulary and categories and are
-    broadcast. Stops when a round labels no new item.
+    share over its tags (ties to the lower id). Stops when a round labels no new item.
     Returns (item_id, category_id, round), round 0 for seeds.
     """
     checkpoint_dir(item_tags.sparkSession)
@@ -133,9 +133,9 @@ def propagate_categories(
         tag_votes = links.join(labels, "item_id").groupBy("tag_id", "category_id").agg(F.count(F.lit(1)).alias("c"))
         tag_votes = tag_votes.withColumn("share", F.col("c") / F.sum("c").over(Window.partitionBy("tag_id")))
         open_items = links.join(labels.select("item_id"), "item_id", "left_anti")
-        votes = open_items.join(F.broadcast(tag_votes), "tag_id").groupBy("item_id", "category_id").agg(F.sum("share").alias("v"))
-        best = votes.groupBy("item_id").agg(F.max(F.struct("v", (-F.col("category_id")).alias("neg"))).alias("_b"))
-        new = best.select("item_id", (-F.col("_b.neg")).cast("int").alias("category_id"), F.lit(r).alias("round"))
+        votes = tag_votes.select(F.col("tag_id").alias("voter"), F.col("category_id").alias("choice"), F.col("share").alias("v"))
+        best = elected(open_items.select("item_id", F.col("tag_id").alias("voter"), F.lit(1.0).alias("weight")), votes)
+        new = best.select("item_id", F.col("choice").alias("category_id"), F.lit(r).alias("round"))
         new = new.checkpoint(eager=True)
         if new.limit(1).count() == 0:
             break
