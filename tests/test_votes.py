@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from tagsight.operators.associations import category_from_tags
 from tagsight.operators.graph import propagate_categories
 from tagsight.operators.votes import elected
 
@@ -32,6 +33,18 @@ def test_elections_match_plain_sums(spark, made_votes, k):
     assert elected(tables[0], tables[1].limit(0), k).count() == 0
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_guesses_dont_spread_items_over_categories(spark):
+    encoded = spark.createDataFrame([("a", [1, 1, 2])], "item_id string, tag_ids array<int>")
+    votes = spark.createDataFrame([(1, 7, 0.5), (2, 8, 0.9)], "tag_id int, category_id int, v double")
+    guessed = category_from_tags(encoded, votes, spark.createDataFrame([("a", 8)], "item_id string, top1 int"))
+    assert [tuple(r) for r in guessed.collect()] == [("a", 7, 1.0, 8)]
+    assert "Aggregate [item_id" in _plan(guessed) and "category_id" not in _plan(guessed)
+
+
 def test_propagation_doesnt_spread_items_over_categories(spark, monkeypatch):
     from tagsight.operators import graph
 
