@@ -10,7 +10,8 @@ full sets. Classes that are linked already, directly or over others, need no com
 little more than one comparison for each. Large buckets are searched in tiles of bounded size.
 
 At first, every class goes to its largest bucket only. That links most near-duplicates, and of the other buckets just those
-remain whose members aren't all in one group yet. So full sets are moved little more than once.
+remain whose members aren't all in one group yet. There, signatures go ahead, and only members with a likely partner in
+another group send their full sets, once for all buckets in which they meet. So full sets are moved little more than once.
 """
 
 from __future__ import annotations
@@ -147,6 +148,28 @@ def links(keys: list, signatures: np.ndarray, sets: list[np.ndarray]) -> list[tu
     return found
 
 
+def hopeful(signatures: np.ndarray, sizes: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The circle of each member of a bucket, or -1 if it has none.
+
+    Members of different groups that may reach the border, by their signatures and set sizes, are in one circle.
+    """
+    circle, found = np.arange(len(group)), np.zeros(len(group), bool)
+    for i in range(len(group)):
+        others = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
+        others = others[100 * np.minimum(sizes[others], sizes[i]) >= PERCENT * np.maximum(sizes[others], sizes[i])]
+        equal = np.zeros(len(others), int)
+        for begin in range(0, signatures.shape[1], BATCH):
+            batch = slice(begin, begin + BATCH)
+            equal += (signatures[others, batch] == signatures[i, batch]).sum(1)
+            likely = equal >= least_agreement(min(begin + BATCH, signatures.shape[1]))
+            others, equal = others[likely], equal[likely]
+        if len(others):
+            together = np.append(others, i)
+            circle[np.isin(circle, circle[together])] = circle[i]
+            found[together] = True
+    return np.where(found, circle, -1)
+
+
 def _shared_bands(classes: DataFrame) -> DataFrame:
     """(band, mark) for the bands that several classes share; ``mark`` stands for a class's key in half the width."""
     # dealt by band once, for the count and for the join
@@ -220,8 +243,10 @@ def _labels(buckets: DataFrame, full: DataFrame, written: Callable[[DataFrame, s
 
     grouped = buckets.join(first.select(F.xxhash64("key").alias("mark"), F.xxhash64("label").alias("group")), "mark", "left")
     group = F.coalesce("group", "mark")
-    open_ = grouped.groupBy("band").agg(F.min(group).alias("a"), F.max(group).alias("b")).where(F.col("a") != F.col("b"))
-    links = written(_linked(buckets.join(open_.select("band"), "band", "left_semi"), full), "late-links")
+    grouped = grouped.select("band", "mark", "members", group.alias("group"))
+    open_ = grouped.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b")).where(F.col("a") != F.col("b"))
+    late = written(_hopeful(grouped.join(open_.select("band"), "band", "left_semi"), full), "late-buckets")
+    links = written(_linked(F.broadcast(late) if late.count() <= BROADCAST_IDS else late, full), "late-links")
 
     of = first.select(F.col("key").alias("node"), "label")
     ends = links.join(of.toDF("src", "from"), "src", "left").join(of.toDF("dst", "to"), "dst", "left")
@@ -232,15 +257,36 @@ def _labels(buckets: DataFrame, full: DataFrame, written: Callable[[DataFrame, s
     return known.unionByName(late)
 
 
-def _linked(buckets: DataFrame, full: DataFrame) -> DataFrame:
-    """(src, dst) from all buckets, some repeated. Members of a bucket are dealt to parts, and every two parts meet in one tile."""
+def _tiled(buckets: DataFrame) -> DataFrame:
+    """``buckets`` with the column ``tile``. Members of a bucket are dealt to parts, and every two parts meet in one tile."""
     parts = F.ceil(F.col("members") / TILE).cast("int")
     own = F.pmod(F.xxhash64("mark", "band"), parts).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.greatest(parts - 2, F.lit(0))))
-    tiled = buckets.select("band", "mark", own.alias("own"), parts.alias("parts"), other.alias("other"))
+    tiled = buckets.select("*", own.alias("own"), parts.alias("parts"), other.alias("other"))
     other = F.when(F.col("other") >= F.col("own"), F.col("other") + 1).otherwise(F.col("other"))
     pair = F.when(F.col("parts") > 1, F.array_sort(F.array("own", other))).otherwise(F.array(F.lit(0), F.lit(0)))
-    members = tiled.select("band", "mark", pair.alias("tile")).join(full, "mark")
+    return tiled.select(*buckets.columns, pair.alias("tile"))
+
+
+def _hopeful(buckets: DataFrame, full: DataFrame) -> DataFrame:
+    """(band, mark, members): new buckets of those whose signatures leave hope for a link with another ``group``, each once."""
+    signatures = full.select("mark", "signature", (F.length("shingles") / 8).cast("long").alias("n"))
+
+    def sift(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates("mark")
+        circle = hopeful(np.stack([np.frombuffer(s, "<u2") for s in rows.signature]), rows.n.to_numpy(), rows.group.to_numpy())
+        rows = rows.assign(circle=circle, band=_mixed(rows.mark.to_numpy().view(np.uint64)).view(np.int64))[circle >= 0]
+        # the members alone name a circle, so that it is the same one in every bucket
+        of = rows.groupby("circle").band
+        return pd.DataFrame({"band": of.transform("sum"), "mark": rows.mark, "members": of.transform("size")})
+
+    sifted = _tiled(buckets).join(signatures, "mark").groupBy("band", "tile").applyInPandas(sift, "band long, mark long, members long")
+    return sifted.distinct()
+
+
+def _linked(buckets: DataFrame, full: DataFrame) -> DataFrame:
+    """(src, dst) from all buckets, some repeated."""
+    members = _tiled(buckets).select("band", "mark", "tile").join(full, "mark")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("key").drop_duplicates("key")
